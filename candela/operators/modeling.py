@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.columns import seeded_split
+from candela.runtime import ship_package
+from candela.sources.sinks import checkpoint_root
 
 # Candidate inputs of the same-bar linear close model, in model order.
 LINEAR_FEATURES = (
@@ -57,17 +59,20 @@ def nonzero_features(df: DataFrame, features: Sequence[str] = LINEAR_FEATURES, k
     return out.withColumn("kept", F.coalesce(F.col("total") != 0, F.lit(False)))
 
 
-def _moments(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Per symbol: count, means, and packed population co-moments of features and label."""
+def _moments(use: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per symbol in one aggregation: which features have a non-zero sum over
+    all rows, and the training rows' count, means and packed population
+    co-moments of features and label."""
     cols = list(features) + [label]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.array(*[F.avg(c) for c in cols]).alias("means")]
-    cov = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            cov.append(F.covar_pop(a, b))
-    aggs.append(F.array(*cov).alias("cov"))
-    return train.groupBy("symbol").agg(*aggs)
+    tr = F.col("split") == "train"
+    x = {c: F.when(tr, F.col(c)) for c in cols}
+    cov = [F.covar_pop(x[a], x[b]) for i, a in enumerate(cols) for b in cols[i:]]
+    return use.groupBy("symbol").agg(
+        F.array(*[(F.coalesce(F.sum(f), F.lit(0.0)) != 0) for f in features]).alias("kept"),
+        F.count_if(tr).alias("n_train"),
+        F.array(*[F.avg(x[c]) for c in cols]).alias("means"),
+        F.array(*cov).alias("cov"),
+    )
 
 
 def _solve(frames: Iterator[pd.DataFrame], n_feat: int, rcond: float) -> Iterator[pd.DataFrame]:
@@ -96,7 +101,9 @@ def _solve(frames: Iterator[pd.DataFrame], n_feat: int, rcond: float) -> Iterato
                 beta[use] = (inv @ rv) / sd
             coefs.append(beta.tolist())
             icepts.append(float(m[n_feat] - beta @ m[:n_feat]))
-        yield pd.DataFrame({"symbol": pdf["symbol"], "coefficients": coefs, "intercept": icepts})
+        yield pd.DataFrame(
+            {"symbol": pdf["symbol"], "kept": pdf["kept"], "coefficients": coefs, "intercept": icepts}
+        )
 
 
 def linear_prediction(coef: str, features: Sequence[str], intercept: str = "intercept") -> Column:
@@ -121,20 +128,19 @@ def fit_linear(
     ``symbol, features, coefficients, intercept`` (kept features only) and
     metrics has ``symbol, features, n_train, n_test, test_rmse, train_r2``.
     """
+    ship_package(rows.sparkSession)
+    checkpoint_root(rows.sparkSession)
     feats = list(features)
     complete = F.col(label).isNotNull()
     for f in feats:
         complete = complete & F.col(f).isNotNull()
-    use = rows.filter(complete)
-    sums = use.groupBy("symbol").agg(F.array(*[(F.coalesce(F.sum(f), F.lit(0.0)) != 0) for f in feats]).alias("kept"))
-    mom = _moments(use.filter(F.col("split") == "train"), feats, label).join(sums, "symbol")
-    schema = "symbol string, coefficients array<double>, intercept double"
-    solved = mom.select("symbol", "means", "cov", "kept").mapInPandas(
-        lambda it: _solve(it, len(feats), rcond), schema
-    )
-    fitted = solved.join(sums, "symbol")
-    pred = linear_prediction("coefficients", feats)
-    scored = use.join(fitted, "symbol").withColumn("__pred", pred)
+    # The design rows are read twice (moments, then scoring): checkpoint them
+    # once so the feature windows behind them run a single time.
+    use = rows.filter(complete).select("symbol", "split", label, *feats).checkpoint(eager=True)
+    mom = _moments(use, feats, label).filter(F.col("n_train") >= min_train)
+    schema = "symbol string, kept array<boolean>, coefficients array<double>, intercept double"
+    fitted = mom.mapInPandas(lambda it: _solve(it, len(feats), rcond), schema).checkpoint(eager=True)
+    scored = use.join(fitted, "symbol").withColumn("__pred", linear_prediction("coefficients", feats))
     r = F.col(label) - F.col("__pred")
     is_train = F.col("split") == "train"
     metrics = scored.groupBy("symbol").agg(
@@ -143,24 +149,26 @@ def fit_linear(
         F.sqrt(F.avg(F.when(~is_train, r * r))).alias("test_rmse"),
         F.sum(F.when(is_train, r * r)).alias("__sse"),
         (F.var_pop(F.when(is_train, F.col(label))) * F.count_if(is_train)).alias("__sst"),
-        F.first("kept").alias("kept"),
-        F.first("coefficients").alias("coefficients"),
-        F.first("intercept").alias("intercept"),
-    ).filter((F.col("n_train") >= min_train) & (F.col("n_test") > 0))
+    ).filter(F.col("n_test") > 0)
     names = F.array(*[F.lit(f) for f in feats])
-    kept_names = F.filter(F.arrays_zip(names.alias("f"), F.col("kept").alias("k")), lambda z: z["k"])
-    metrics = metrics.withColumns(
-        {
-            "features": F.transform(kept_names, lambda z: z["f"]),
-            "train_r2": F.lit(1.0) - F.try_divide(F.col("__sse"), F.when(F.col("__sst") > 0, F.col("__sst"))),
-            "kept_coefficients": F.transform(
-                F.filter(F.arrays_zip(F.col("coefficients").alias("c"), F.col("kept").alias("k")), lambda z: z["k"]),
-                lambda z: z["c"],
-            ),
-        }
+    kept_names = F.transform(
+        F.filter(F.arrays_zip(names.alias("f"), F.col("kept").alias("k")), lambda z: z["k"]), lambda z: z["f"]
+    )
+    kept_coefs = F.transform(
+        F.filter(F.arrays_zip(F.col("coefficients").alias("c"), F.col("kept").alias("k")), lambda z: z["k"]),
+        lambda z: z["c"],
+    )
+    models = fitted.join(metrics.select("symbol"), "symbol").select(
+        "symbol", kept_names.alias("features"), kept_coefs.alias("coefficients"), "intercept"
+    )
+    out = metrics.join(fitted.select("symbol", kept_names.alias("features")), "symbol").select(
+        "symbol",
+        "features",
+        "n_train",
+        "n_test",
+        "test_rmse",
+        (F.lit(1.0) - F.try_divide(F.col("__sse"), F.when(F.col("__sst") > 0, F.col("__sst")))).alias("train_r2"),
     )
-    models = metrics.select("symbol", "features", F.col("kept_coefficients").alias("coefficients"), "intercept")
-    out = metrics.select("symbol", "features", "n_train", "n_test", "test_rmse", "train_r2")
     return models, out
 
 
