@@ -14,7 +14,9 @@ The sum is a running window sum within the block.  ``L`` is chosen so that
 carry into a block equals the block-local part of the previous block's end
 value to double precision, and every carry is a look-up of one earlier row.
 So the whole average is three window passes over the series, linear in its
-rows, with no Python and no joins.
+rows, with no Python and no joins.  The scan runs on ``x - x_1`` (seeded at
+0) and adds ``x_1`` back, which keeps the sums small and makes constant
+input come out exactly constant.
 """
 
 from __future__ import annotations
@@ -111,7 +113,10 @@ def with_recursive_ema(
                 tmp.append(s_col)
                 df = df.withColumn(
                     s_col,
-                    F.when(x.isNotNull(), F.sum(x * F.pow(F.lit(d), -F.col(pos))).over(wb)),
+                    F.when(
+                        x.isNotNull(),
+                        F.sum((x - F.col(x1)) * F.pow(F.lit(d), -F.col(pos))).over(wb),
+                    ),
                 )
             for span in group:
                 a = 2.0 / (span + 1.0)
@@ -132,14 +137,14 @@ def with_recursive_ema(
                     continue
                 a = 2.0 / (span + 1.0)
                 d = 1.0 - a
-                carry = F.when(F.col(blk) == 0, F.col(x1)).otherwise(
+                carry = F.when(F.col(blk) == 0, F.lit(0.0)).otherwise(
                     F.last(F.col(ends[span]), ignorenulls=True).over(before)
                 )
                 df = df.withColumn(
                     out,
                     F.when(
                         x.isNotNull(),
-                        F.pow(F.lit(d), F.col(pos)) * (carry + F.lit(a) * F.col(sums[span])),
+                        F.col(x1) + F.pow(F.lit(d), F.col(pos)) * (carry + F.lit(a) * F.col(sums[span])),
                     ),
                 )
         for out, span in outs.items():
