@@ -170,3 +170,72 @@ def windowed_ema(x: str | Column, w, n: int) -> Column:
         F.transform(vals, lambda v, i: F.pow(d, i)), F.lit(0.0), lambda acc, v: acc + v
     )
     return F.when(m > 0, num / den)
+
+
+def ema_stage(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    j: str,
+    first: str | Column,
+    outputs: Mapping[str, tuple[str, float]],
+) -> DataFrame:
+    """Recursive EMAs of sources that share one non-null pattern.
+
+    ``j`` is the running count of non-null source values and ``first`` the
+    first value (the seed); both are computed by the caller, typically in a
+    window pass it already makes.  All spans share one block length when
+    they can, so the stage costs one window partitioned by block and one
+    carry look-up pass.
+    """
+    first = F.col(first) if isinstance(first, str) else first
+    spans = sorted({s for _, s in outputs.values() if s != 1})
+    w = Window.partitionBy(*keys).orderBy(ts)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    tmp: list[str] = []
+    for g, group in enumerate(_group_spans(spans)):
+        length = block_length(group)
+        blk, pos = f"__es_b{g}", f"__es_p{g}"
+        df = df.withColumns(
+            {
+                blk: F.floor((F.col(j) - 1) / length),
+                pos: F.col(j) - F.floor((F.col(j) - 1) / length) * length,
+            }
+        )
+        tmp += [blk, pos]
+        wb = Window.partitionBy(*keys, blk).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = {}
+        for out, (src, span) in outputs.items():
+            if span in group:
+                d = 1.0 - 2.0 / (span + 1.0)
+                name = f"__es_s_{out}"
+                sums[out] = name
+                tmp.append(name)
+                x = F.col(src)
+                df = df.withColumn(
+                    name, F.when(x.isNotNull(), F.sum((x - first) * F.pow(F.lit(d), -F.col(pos))).over(wb))
+                )
+        ends = {}
+        for out, name in sums.items():
+            span = outputs[out][1]
+            a = 2.0 / (span + 1.0)
+            e = f"__es_e_{out}"
+            ends[out] = e
+            tmp.append(e)
+            df = df.withColumn(
+                e, F.when(F.col(pos) == length, F.lit(a) * F.pow(F.lit(1.0 - a), F.lit(float(length))) * F.col(name))
+            )
+        cols = {}
+        for out, name in sums.items():
+            src, span = outputs[out]
+            a = 2.0 / (span + 1.0)
+            carry = F.when(F.col(blk) == 0, F.lit(0.0)).otherwise(F.last(F.col(ends[out]), ignorenulls=True).over(before))
+            cols[out] = F.when(
+                F.col(src).isNotNull(),
+                first + F.pow(F.lit(1.0 - a), F.col(pos)) * (carry + F.lit(a) * F.col(name)),
+            )
+        df = df.withColumns(cols)
+    for out, (src, span) in outputs.items():
+        if span == 1:
+            df = df.withColumn(out, F.col(src))
+    return df.drop(*tmp)

@@ -34,7 +34,7 @@ from candela.functions.columns import (
     safe_div,
     series_window,
 )
-from candela.functions.ema import windowed_ema, with_recursive_ema
+from candela.functions.ema import ema_stage, windowed_ema, with_recursive_ema
 
 # The 22 offline feature columns, in table order.
 OFFLINE_FEATURES = (
@@ -152,19 +152,66 @@ def zero_fill(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def offline_features(df: DataFrame, keys: Sequence[str], ts: str, fill: bool = True) -> DataFrame:
     """The 22 offline indicator columns over close, then (optionally) zero fill.
 
-    Bar columns are kept as they are; only feature columns are filled.
+    The same columns as the single-indicator operators, computed in as few
+    window passes as their dependencies allow: one pass for every frame over
+    the bar columns, one for frames over derived values (returns, gains, true
+    range, %K), one blocked EMA stage for spans 5, 12, 20 and 26, and one for
+    the MACD signal.  Bar columns are kept as they are; only feature columns
+    are filled.
     """
-    out = with_returns(df, keys, ts)
-    out = with_price_range(out, "close")
-    out = with_sma(out, keys, ts)
-    out = with_recursive_ema(out, keys, ts, {"ema_5": ("close", 5), "ema_20": ("close", 20)})
-    out = with_rsi(out, keys, ts)
-    out = with_bollinger(out, keys, ts)
-    out = with_stochastic(out, keys, ts)
-    out = with_volume_features(out, keys, ts)
-    out = with_macd(out, keys, ts)
-    out = with_volatility(out, keys, ts)
-    out = with_atr(out, keys, ts).drop("true_range")
+    w = series_window(keys, ts)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    close = F.col("close")
+    out = df.withColumns(
+        {
+            "__prev": F.lag("close").over(w),
+            "__j": F.count(close).over(upto),
+            "__x1": F.first(close, ignorenulls=True).over(upto),
+            "sma_5": full_mean("close", w, 5),
+            "sma_20": full_mean("close", w, 20),
+            "bb_middle": full_mean("close", w, 20),
+            "__sd20": full_stddev("close", w, 20),
+            "__lo14": full_min("low", w, 14),
+            "__hi14": full_max("high", w, 14),
+            "volume_sma_5": full_mean("volume", w, 5),
+            "volume_sma_20": full_mean("volume", w, 20),
+        }
+    )
+    prev = F.col("__prev")
+    delta = F.coalesce(close - prev, F.lit(0.0))
+    rng = F.col("high") - F.col("low")
+    out = out.withColumns(
+        {
+            "returns": safe_div(close, prev) - 1,
+            "log_returns": F.when((close > 0) & (prev > 0), F.ln(close) - F.ln(prev)),
+            "price_range": rng,
+            "price_range_pct": safe_div(rng, close),
+            "__gain": F.greatest(delta, F.lit(0.0)),
+            "__loss": F.greatest(-delta, F.lit(0.0)),
+            "__tr": F.greatest(rng, F.abs(F.col("high") - prev), F.abs(F.col("low") - prev)),
+            "k_line": F.lit(100.0) * safe_div(close - F.col("__lo14"), F.col("__hi14") - F.col("__lo14")),
+            "bb_upper": F.col("bb_middle") + F.lit(2.0) * F.col("__sd20"),
+            "bb_lower": F.col("bb_middle") - F.lit(2.0) * F.col("__sd20"),
+            "volume_ratio": safe_div("volume", "volume_sma_5"),
+        }
+    )
+    g, l = full_mean("__gain", w, 14), full_mean("__loss", w, 14)
+    out = out.withColumns(
+        {
+            "rsi": F.lit(100.0) * safe_div(g, g + l),
+            "d_line": full_mean("k_line", w, 3),
+            "daily_volatility": full_stddev("returns", w, 20),
+            "atr": full_mean("__tr", w, 14),
+        }
+    )
+    out = ema_stage(
+        out, keys, ts, "__j", "__x1",
+        {"ema_5": ("close", 5), "ema_12": ("close", 12), "ema_20": ("close", 20), "__ema_26": ("close", 26)},
+    )
+    out = out.withColumn("macd", F.col("ema_12") - F.col("__ema_26"))
+    # The MACD line is non-null exactly where close is and starts at 0.
+    out = ema_stage(out, keys, ts, "__j", F.lit(0.0), {"macd_signal": ("macd", 9)})
+    out = out.drop("__prev", "__j", "__x1", "__sd20", "__lo14", "__hi14", "__gain", "__loss", "__tr", "__ema_26")
     if fill:
         out = zero_fill(out, OFFLINE_FEATURES)
     return out
