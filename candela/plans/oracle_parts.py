@@ -250,10 +250,11 @@ def partial_rsi_expr(w: str) -> str:
 
 
 # Bars from trades: one row per tick_id, usable prices, per-interval OHLCV.
-def trade_bars(step_micros: int, name: str = "tbars") -> str:
+def trade_bars(step_micros: int, name: str = "tbars", late_minutes: int | None = None) -> str:
+    late = f"WHERE received_at <= trade_ts + INTERVAL {late_minutes} MINUTE" if late_minutes is not None else ""
     return f"""
 t_one AS (
-  SELECT * FROM ticks
+  SELECT * FROM ticks {late}
   QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at) = 1
 ),
 t_usable AS (SELECT * FROM t_one WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0),

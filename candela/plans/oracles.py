@@ -527,3 +527,33 @@ SCORE_LINEAR = _with(
     P.CLEAN_DAILY, P.offline_features("clean", ["symbol"], "bar_date", "feat"),
     P.served_prediction("feat", "linear_offline_pooled", "scored", _FEATURE_TABLE_COLS),
 ) + "SELECT symbol, bar_date, close, predicted_price FROM scored"
+
+# ------------------------------------------------------------------ streams
+
+TICK_BARS_STREAM = _with(P.trade_bars(60_000_000, late_minutes=10)) + "SELECT * FROM tbars"
+
+STREAM_LIVE_FEATURES = _with(P.ACCEPTED_MINUTE, P.live_features("accepted", "live")) + """
+SELECT symbol, bar_ts, session_date, close, returns, log_returns, price_range, price_range_pct, sma_5, sma_20, ema_5, ema_20, rsi FROM live
+"""
+
+_STREAM_SNAPSHOT_SELECT = """
+SELECT symbol, session_date, bar_ts, close, predicted_price, price_trend, prediction_gap, rsi_status, sentiment,
+  ema_signal, rsi_signal, mae_grade FROM final
+"""
+
+STREAM_SNAPSHOT = _SESSION + _STREAM_SNAPSHOT_SELECT
+
+TICK_STREAM_SNAPSHOT = _SESSION.replace(
+    _with(P.ACCEPTED_MINUTE, P.live_features("accepted", "live"),
+          P.served_prediction("live", "linear_live_pooled", "scored", _LIVE_MODEL_INPUTS)),
+    _with(
+        P.trade_bars(60_000_000, late_minutes=10),
+        """accepted AS (
+  SELECT symbol, bar_ts, CAST(timezone('America/New_York', bar_ts) AS DATE) AS session_date, open, high, low, close, volume
+  FROM tbars
+  WHERE hour(timezone('America/New_York', bar_ts)) * 60 + minute(timezone('America/New_York', bar_ts)) BETWEEN 570 AND 959
+)""",
+        P.live_features("accepted", "live"),
+        P.served_prediction("live", "linear_live_pooled", "scored", _LIVE_MODEL_INPUTS),
+    ),
+) + _STREAM_SNAPSHOT_SELECT

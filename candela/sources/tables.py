@@ -62,15 +62,33 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """Every top-level double column with NaN replaced by NULL."""
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    if not doubles:
+        return df
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
+
+
 def read_table(spark: SparkSession, root: str, name: str, nan_as_null: bool = True) -> DataFrame:
     """Read one market table with its declared schema."""
-    schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    if nan_as_null:
-        doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
-        if doubles:
-            df = df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles})
-    return df
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return globals()["nan_as_null"](df) if nan_as_null else df
+
+
+def stream_source(root: str, name: str) -> str:
+    """A path the file stream source accepts for table ``name``: its folder of
+    parquet files, or a glob matching the single file when it is one."""
+    path = table_path(root, name)
+    return path if os.path.isdir(path) else path + "*"
+
+
+def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Read the files of table ``name`` at ``path`` as a stream, in arrival order."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return nan_as_null(reader.parquet(path))
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:

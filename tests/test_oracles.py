@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from candela.plans import daily, forecasts, intraday, models, oracles, tables, trades
+from candela.plans import daily, forecasts, intraday, models, oracles, streams, tables, trades
 from compare import assert_same, duck
 
 # Query function and oracle of each checked query.
@@ -79,6 +79,10 @@ CASES = {
     "split_summary": (models.split_summary, oracles.SPLIT_SUMMARY),
     "score_linear": (models.score_linear, oracles.SCORE_LINEAR),
     "standardize_features": (models.standardize_features, oracles.STANDARDIZE_FEATURES),
+    "tick_bars_stream": (streams.tick_bars_stream, oracles.TICK_BARS_STREAM),
+    "stream_live_features": (streams.stream_live_features, oracles.STREAM_LIVE_FEATURES),
+    "stream_snapshot": (streams.stream_snapshot, oracles.STREAM_SNAPSHOT),
+    "tick_stream_snapshot": (streams.tick_stream_snapshot, oracles.TICK_STREAM_SNAPSHOT),
 }
 
 
