@@ -1,0 +1,285 @@
+"""Seasonal ARIMA per series: fit, forecast and score, one model per group.
+
+The model is ``AR(B) SAR(B^s) (1-B)^d (1-B^s)^D y = MA(B) SMA(B^s) e`` on the
+log close, with no constant.  Parameters are estimated by conditional sum of
+squares (pre-sample values and errors set to zero) with Levenberg-Marquardt
+on a numerical Jacobian; stationarity and invertibility are not enforced,
+but a step that makes residuals non-finite is rejected.  The forecast over
+the held-out span is the model's recursion with future errors at zero; the
+95% interval comes from the psi weights of the integrated model, and both are
+exponentiated back to prices with no bias correction.
+
+Fitting needs a series in time order, so each series is one group of
+``applyInPandas``; a series is one row per trading day, so a group is
+bounded by the calendar, and only the date and log close are shipped.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candela.runtime import ship_package
+from candela.sources.sinks import checkpoint_root
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int = 2
+    d: int = 1
+    q: int = 2
+    P: int = 1
+    D: int = 1
+    Q: int = 1
+    s: int = 5
+
+    @property
+    def n_params(self) -> int:
+        return self.p + self.q + self.P + self.Q
+
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def _ar_poly(params: np.ndarray, o: Order) -> np.ndarray:
+    """Coefficients of AR(B) SAR(B^s) as a polynomial in B (index = lag, [0] = 1)."""
+    ar = np.r_[1.0, -params[: o.p]]
+    sar = np.zeros(o.P * o.s + 1)
+    sar[0] = 1.0
+    for i in range(o.P):
+        sar[(i + 1) * o.s] = -params[o.p + o.q + i]
+    return _poly_mul(ar, sar)
+
+
+def _ma_poly(params: np.ndarray, o: Order) -> np.ndarray:
+    ma = np.r_[1.0, params[o.p : o.p + o.q]]
+    sma = np.zeros(o.Q * o.s + 1)
+    sma[0] = 1.0
+    for i in range(o.Q):
+        sma[(i + 1) * o.s] = params[o.p + o.q + o.P + i]
+    return _poly_mul(ma, sma)
+
+
+def _diff_poly(o: Order) -> np.ndarray:
+    poly = np.array([1.0])
+    for _ in range(o.d):
+        poly = _poly_mul(poly, np.array([1.0, -1.0]))
+    seas = np.zeros(o.s + 1)
+    seas[0], seas[-1] = 1.0, -1.0
+    for _ in range(o.D):
+        poly = _poly_mul(poly, seas)
+    return poly
+
+
+def difference(y: np.ndarray, o: Order) -> np.ndarray:
+    """``(1-B)^d (1-B^s)^D y``, dropping the rows lost to differencing."""
+    dp = _diff_poly(o)
+    k = len(dp) - 1
+    return np.array([dp @ y[t - np.arange(k + 1)] for t in range(k, len(y))])
+
+
+def residuals(params: np.ndarray, w: np.ndarray, o: Order) -> np.ndarray:
+    """Conditional residuals of the ARMA part on the differenced series ``w``.
+
+    The autoregressive part is a vectorised convolution; only the moving
+    average recursion runs row by row.
+    """
+    ar = _ar_poly(params, o)
+    ma = _ma_poly(params, o)[1:]
+    start = o.p + o.P * o.s
+    u = np.convolve(w, ar)[start : len(w)]
+    ma_lags = [(j + 1, float(c)) for j, c in enumerate(ma) if c != 0.0]
+    if not ma_lags:
+        return u
+    e = u.tolist()
+    for t in range(len(e)):
+        v = e[t]
+        for lag, c in ma_lags:
+            if t - lag >= 0:
+                v -= c * e[t - lag]
+        e[t] = v
+    return np.array(e)
+
+
+def fit_css(w: np.ndarray, o: Order, max_iter: int = 60, tol: float = 1e-9) -> tuple[np.ndarray, float, bool]:
+    """Conditional-sum-of-squares estimates by Levenberg-Marquardt.
+
+    Returns (params, sigma2, converged).
+    """
+    k = o.n_params
+    theta = np.zeros(k)
+    r = residuals(theta, w, o)
+    sse = float(r @ r)
+    lam = 1e-3
+    converged = k == 0
+    for _ in range(max_iter if k else 0):
+        jac = np.empty((len(r), k))
+        for i in range(k):
+            h = 1e-6 * max(1.0, abs(theta[i]))
+            tp = theta.copy()
+            tp[i] += h
+            jac[:, i] = (residuals(tp, w, o) - r) / h
+        g = jac.T @ r
+        a = jac.T @ jac
+        improved = False
+        for _ in range(20):
+            step = np.linalg.solve(a + lam * np.diag(np.diag(a) + 1e-12), -g)
+            cand = np.clip(theta + step, -0.999, 0.999)
+            rc = residuals(cand, w, o)
+            sc = float(rc @ rc)
+            if np.isfinite(sc) and sc < sse:
+                improved = True
+                break
+            lam *= 10.0
+        if not improved:
+            converged = True
+            break
+        rel = (sse - sc) / max(sse, 1e-300)
+        theta, r, sse = cand, rc, sc
+        lam = max(lam / 10.0, 1e-12)
+        if rel < tol:
+            converged = True
+            break
+    sigma2 = sse / max(len(r), 1)
+    return theta, sigma2, converged
+
+
+def forecast(y: np.ndarray, params: np.ndarray, sigma2: float, o: Order, steps: int, level: float = 0.95) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean and interval of the next ``steps`` values of ``y`` (log scale)."""
+    full_ar = _poly_mul(_ar_poly(params, o), _diff_poly(o))
+    c = -full_ar[1:]
+    ma = _ma_poly(params, o)[1:]
+    w = difference(y, o)
+    e_w = residuals(params, w, o)
+    # Errors aligned with y: the first rows lost to differencing and the
+    # recursion's start are taken as zero.
+    e = np.zeros(len(y) + steps)
+    e[len(y) - len(e_w) : len(y)] = e_w
+    hist = np.r_[y, np.zeros(steps)]
+    n = len(y)
+    for t in range(n, n + steps):
+        v = 0.0
+        for i, ci in enumerate(c, start=1):
+            if t - i >= 0:
+                v += ci * hist[t - i]
+        for j, mj in enumerate(ma, start=1):
+            if t - j < n:
+                v += mj * e[t - j]
+        hist[t] = v
+    psi = np.zeros(steps)
+    psi[0] = 1.0
+    for j in range(1, steps):
+        v = ma[j - 1] if j - 1 < len(ma) else 0.0
+        for i in range(1, min(j, len(c)) + 1):
+            v += c[i - 1] * psi[j - i]
+        psi[j] = v
+    var = sigma2 * np.cumsum(psi**2)
+    z = _normal_quantile(0.5 + level / 2.0)
+    mean = hist[n:]
+    half = z * np.sqrt(var)
+    return mean, mean - half, mean + half
+
+
+def _normal_quantile(p: float) -> float:
+    """Inverse standard normal CDF (Acklam's rational approximation, refined by Newton steps)."""
+    x = math.sqrt(2.0) * _erfinv(2.0 * p - 1.0)
+    return x
+
+
+def _erfinv(y: float) -> float:
+    a = 0.147
+    ln = math.log(1.0 - y * y)
+    t = 2.0 / (math.pi * a) + ln / 2.0
+    x = math.copysign(math.sqrt(math.sqrt(t * t - ln / a) - t), y)
+    for _ in range(3):
+        x -= (math.erf(x) - y) / (2.0 / math.sqrt(math.pi) * math.exp(-x * x))
+    return x
+
+
+OUTPUT_SCHEMA = (
+    "symbol string, status string, n_train bigint, n_test bigint, params array<double>, sigma2 double, "
+    "bar_date date, step int, actual double, forecast double, lower double, upper double"
+)
+
+
+def _fit_group(pdf: pd.DataFrame, o: Order, train_fraction: float, min_train: int, level: float) -> pd.DataFrame:
+    """Fit one series; one row per held-out bar, or a single status row."""
+    pdf = pdf.sort_values("bar_date")
+    close = pdf["close"].to_numpy(dtype=float)
+    y = np.log(close)
+    n = len(y)
+    n_train = int(math.floor(train_fraction * n))
+    head = {"symbol": pdf["symbol"].iloc[0], "n_train": n_train, "n_test": n - n_train}
+    empty = {"bar_date": None, "step": None, "actual": None, "forecast": None, "lower": None, "upper": None}
+    lost = len(_diff_poly(o)) - 1
+    if n_train - lost < max(min_train, o.n_params + 1) or n == n_train:
+        return pd.DataFrame([{**head, "status": "short", "params": None, "sigma2": None, **empty}])
+    params, sigma2, ok = fit_css(difference(y[:n_train], o), o)
+    mean, lo, hi = forecast(y[:n_train], params, sigma2, o, n - n_train, level)
+    if not (np.all(np.isfinite(mean)) and np.isfinite(sigma2)):
+        return pd.DataFrame([{**head, "status": "failed", "params": params.tolist(), "sigma2": sigma2, **empty}])
+    k = n - n_train
+    return pd.DataFrame(
+        {
+            **{c: [v] * k for c, v in head.items()},
+            "status": ["ok" if ok else "not_converged"] * k,
+            "params": [params.tolist()] * k,
+            "sigma2": [sigma2] * k,
+            "bar_date": pdf["bar_date"].to_numpy()[n_train:],
+            "step": np.arange(1, k + 1, dtype=np.int32),
+            "actual": close[n_train:],
+            "forecast": np.exp(mean),
+            "lower": np.exp(lo),
+            "upper": np.exp(hi),
+        }
+    )
+
+
+def sarima_fit_forecast(
+    bars: DataFrame,
+    order: Order = Order(),
+    train_fraction: float = 0.8,
+    min_train: int = 30,
+    level: float = 0.95,
+) -> DataFrame:
+    """Fit per symbol on the first ``train_fraction`` of its bars with a positive
+    close and forecast the rest: one row per held-out bar (with the fit's
+    status and parameters), or one status row for a series too short to fit.
+    The fits run once; the result is checkpointed."""
+    spark = bars.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    src = bars.filter(F.col("close") > 0).select("symbol", "bar_date", "close")
+    rows = src.groupBy("symbol").applyInPandas(
+        lambda pdf: _fit_group(pdf, order, train_fraction, min_train, level), OUTPUT_SCHEMA
+    )
+    return rows.checkpoint(eager=True)
+
+
+def forecast_rows(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("bar_date").isNotNull()).select(
+        "symbol", "bar_date", "step", "actual", "forecast", "lower", "upper"
+    )
+
+
+def score_forecasts(rows: DataFrame) -> DataFrame:
+    """Per symbol: fit status and parameters with RMSE, MAE, MAPE and interval coverage."""
+    r = F.col("actual") - F.col("forecast")
+    inside = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+    return rows.groupBy("symbol").agg(
+        F.first("status").alias("status"),
+        F.first("n_train").alias("n_train"),
+        F.first("n_test").alias("n_test"),
+        F.first("params").alias("params"),
+        F.first("sigma2").alias("sigma2"),
+        F.sqrt(F.avg(r * r)).alias("rmse"),
+        F.avg(F.abs(r)).alias("mae"),
+        (F.lit(100.0) * F.avg(F.abs(r / F.col("actual")))).alias("mape"),
+        (F.lit(100.0) * F.avg(inside.cast("double"))).alias("coverage_pct"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import modeling as mdl
+from candela.operators import sarima
 from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars, feature_rows, model_rows
 from candela.sources.served_models import save_models, select_model
 from candela.sources.sinks import run_folder
@@ -70,3 +71,11 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
     return mdl.sequence_windows(mdl.with_time_split(model_rows(spark, root)))
+
+
+def sarima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal ARIMA (2,1,2)(1,1,1,5) on log close per symbol: forecasts of the
+    last 20% are written to the run folder; the per-symbol score is returned."""
+    rows = sarima.sarima_fit_forecast(clean_bars(spark, root))
+    sarima.forecast_rows(rows).write.mode("overwrite").parquet(run_folder(spark, "sarima") + "/forecasts")
+    return sarima.score_forecasts(rows)

@@ -1,0 +1,53 @@
+"""Seasonal ARIMA: estimates recover known coefficients; closed forms hold."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import numpy as np
+import pytest
+
+from candela.operators import sarima as sa
+
+
+def test_css_recovers_arima_111():
+    rng = np.random.default_rng(1)
+    n = 3000
+    e = rng.normal(0, 0.01, n)
+    w = np.zeros(n)
+    for t in range(1, n):
+        w[t] = 0.5 * w[t - 1] + e[t] + 0.3 * e[t - 1]
+    y = np.cumsum(w) + 5
+    o = sa.Order(1, 1, 1, 0, 0, 0, 5)
+    params, sigma2, ok = sa.fit_css(sa.difference(y, o), o)
+    assert ok
+    assert params == pytest.approx([0.5, 0.3], abs=0.05)
+    assert sigma2 == pytest.approx(1e-4, rel=0.1)
+
+
+def test_random_walk_forecast_closed_form():
+    y = np.log(np.linspace(10, 20, 50))
+    o = sa.Order(0, 1, 0, 0, 0, 0, 5)
+    mean, lo, hi = sa.forecast(y, np.zeros(0), 4e-4, o, 3)
+    assert mean == pytest.approx([y[-1]] * 3)
+    assert (hi - mean) == pytest.approx([1.959964 * math.sqrt(4e-4 * h) for h in (1, 2, 3)], rel=1e-6)
+
+
+def test_seasonal_job_per_symbol(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for sym, n in (("LONG", 200), ("TINY", 20)):
+        level = 100.0
+        for i in range(n):
+            level *= math.exp(rng.normal(0, 0.01) + 0.002 * math.sin(2 * math.pi * i / 5))
+            rows.append((sym, dt.date(2024, 1, 1) + dt.timedelta(days=i), level))
+    bars = spark.createDataFrame(rows, "symbol string, bar_date date, close double")
+    out = sa.sarima_fit_forecast(bars)
+    report = {r.symbol: r for r in sa.score_forecasts(out).collect()}
+    assert report["TINY"].status == "short"
+    assert report["LONG"].status in ("ok", "not_converged")
+    assert report["LONG"].n_train == 160 and report["LONG"].n_test == 40
+    fc = sa.forecast_rows(out).filter("symbol = 'LONG'").orderBy("step").toPandas()
+    assert len(fc) == 40 and (fc.lower < fc.forecast).all() and (fc.forecast < fc.upper).all()
+    assert (np.diff(fc.upper - fc.lower) > 0).all()
