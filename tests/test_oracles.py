@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from candela.plans import daily, forecasts, intraday, models, oracles, streams, tables, trades
@@ -86,12 +88,16 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONS: dict[str, object] = {}
 
 
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_oracle(spark, sf001, con, name):
+def test_query_matches_oracle(spark, data_dir, data_set, name):
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys when present."""
+    root = os.path.join(data_dir, data_set)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {data_set} tables")
+    con = _CONS.setdefault(root, duck(root))
     query, sql = CASES[name]
-    assert_same(query(spark, sf001).toPandas(), con.execute(sql).df())
+    assert_same(query(spark, root).toPandas(), con.execute(sql).df())
