@@ -1,0 +1,388 @@
+"""A stacked LSTM price model trained data-parallel on Spark.
+
+The network reads windows of scaled features (``sequence_windows``) and
+predicts the next scaled close: LSTM layers (128, 64 and 32 units by
+default; the first ones return sequences), each followed by dropout, then a
+ReLU dense layer and a linear output.  The loss is Huber, the optimiser Adam.
+
+Training is federated averaging: every epoch the driver broadcasts the
+weights (and Adam moments), each partition of the training windows runs one
+local pass of mini-batch Adam over its windows, Arrow batch by Arrow batch,
+and returns its updated state; the driver averages the states by sample
+count.  Validation loss and MAE are a distributed forward pass.  Training
+stops after ``patience`` epochs without a better validation loss and the best
+weights are restored.  The driver only ever holds weights, never windows.
+"""
+
+from __future__ import annotations
+
+import io
+import time
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candela.runtime import ship_package
+from candela.sources.sinks import checkpoint_root
+
+
+@dataclass(frozen=True)
+class LSTMConfig:
+    units: tuple[int, ...] = (128, 64, 32)
+    dense: int = 16
+    dropout: float = 0.3
+    learning_rate: float = 5e-4
+    batch_size: int = 32
+    epochs: int = 100
+    patience: int = 10
+    huber_delta: float = 1.0
+    seed: int = 42
+
+
+# ------------------------------------------------------------------ network
+
+
+def _sig(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def init_params(n_features: int, cfg: LSTMConfig, dtype=np.float32) -> list[np.ndarray]:
+    """Glorot-uniform input kernels, orthogonal recurrent kernels, forget bias 1."""
+    rng = np.random.default_rng(cfg.seed)
+    params = []
+    d = n_features
+    for h in cfg.units:
+        lim = np.sqrt(6.0 / (d + 4 * h))
+        w = rng.uniform(-lim, lim, (d, 4 * h))
+        q, _ = np.linalg.qr(rng.normal(size=(4 * h, h)))
+        u = q.T[:h, :4 * h] if q.shape[0] >= h else q.T
+        b = np.zeros(4 * h)
+        b[h : 2 * h] = 1.0
+        params += [w, u.reshape(h, 4 * h), b]
+        d = h
+    lim = np.sqrt(6.0 / (d + cfg.dense))
+    params += [rng.uniform(-lim, lim, (d, cfg.dense)), np.zeros(cfg.dense)]
+    lim = np.sqrt(6.0 / (cfg.dense + 1))
+    params += [rng.uniform(-lim, lim, (cfg.dense, 1)), np.zeros(1)]
+    return [p.astype(dtype) for p in params]
+
+
+def _lstm_forward(x, w, u, b):
+    bsz, steps, _ = x.shape
+    h_dim = u.shape[0]
+    xw = (x.reshape(bsz * steps, -1) @ w).reshape(bsz, steps, 4 * h_dim) + b
+    h = np.zeros((bsz, h_dim), x.dtype)
+    c = np.zeros((bsz, h_dim), x.dtype)
+    hs = np.empty((bsz, steps, h_dim), x.dtype)
+    cache = []
+    for t in range(steps):
+        z = xw[:, t] + h @ u
+        i = _sig(z[:, :h_dim])
+        f = _sig(z[:, h_dim : 2 * h_dim])
+        g = np.tanh(z[:, 2 * h_dim : 3 * h_dim])
+        o = _sig(z[:, 3 * h_dim :])
+        c_new = f * c + i * g
+        tc = np.tanh(c_new)
+        cache.append((h, c, i, f, g, o, tc))
+        h, c = o * tc, c_new
+        hs[:, t] = h
+    return hs, cache
+
+
+def _lstm_backward(x, w, u, cache, dhs):
+    bsz, steps, _ = x.shape
+    h_dim = u.shape[0]
+    du = np.zeros_like(u)
+    dz_all = np.empty((bsz, steps, 4 * h_dim), x.dtype)
+    dh_next = np.zeros((bsz, h_dim), x.dtype)
+    dc_next = np.zeros((bsz, h_dim), x.dtype)
+    for t in reversed(range(steps)):
+        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f), dc * i * (1 - g * g), do * o * (1 - o)], axis=1)
+        dc_next = dc * f
+        du += h_prev.T @ dz
+        dh_next = dz @ u.T
+        dz_all[:, t] = dz
+    flat = dz_all.reshape(bsz * steps, 4 * h_dim)
+    dw = x.reshape(bsz * steps, -1).T @ flat
+    db = flat.sum(axis=0)
+    dx = (flat @ w.T).reshape(x.shape)
+    return dx, dw, du, db
+
+
+def forward(params, x, cfg: LSTMConfig, rng: np.random.Generator | None = None):
+    """Network output (batch,) and the cache for ``backward``; dropout only with ``rng``."""
+    n_layers = len(cfg.units)
+    caches = []
+    a = x
+    for k in range(n_layers):
+        w, u, b = params[3 * k : 3 * k + 3]
+        hs, cache = _lstm_forward(a, w, u, b)
+        out = hs if k < n_layers - 1 else hs[:, -1:, :]
+        mask = None
+        if rng is not None and cfg.dropout > 0:
+            mask = (rng.random(out.shape) >= cfg.dropout).astype(x.dtype) / (1.0 - cfg.dropout)
+            out = out * mask
+        caches.append((a, cache, mask, hs.shape))
+        a = out
+    last = a[:, -1, :]
+    wd1, bd1, wd2, bd2 = params[3 * n_layers :]
+    z1 = last @ wd1 + bd1
+    r1 = np.maximum(z1, 0)
+    y = (r1 @ wd2 + bd2)[:, 0]
+    return y, (caches, last, z1, r1)
+
+
+def backward(params, cfg: LSTMConfig, store, dy):
+    """Gradients of all parameters given d(loss)/d(output) ``dy``."""
+    caches, last, z1, r1 = store
+    n_layers = len(cfg.units)
+    wd1, bd1, wd2, bd2 = params[3 * n_layers :]
+    dy = dy[:, None]
+    g_wd2 = r1.T @ dy
+    g_bd2 = dy.sum(axis=0)
+    dr1 = dy @ wd2.T
+    dz1 = dr1 * (z1 > 0)
+    g_wd1 = last.T @ dz1
+    g_bd1 = dz1.sum(axis=0)
+    dlast = dz1 @ wd1.T
+    grads = [None] * len(params)
+    grads[3 * n_layers :] = [g_wd1, g_bd1, g_wd2, g_bd2]
+    d_out = dlast[:, None, :]
+    for k in reversed(range(n_layers)):
+        a, cache, mask, hs_shape = caches[k]
+        w, u, _ = params[3 * k : 3 * k + 3]
+        if mask is not None:
+            d_out = d_out * mask
+        if k == n_layers - 1:
+            dhs = np.zeros(hs_shape, a.dtype)
+            dhs[:, -1, :] = d_out[:, 0, :]
+        else:
+            dhs = d_out
+        dx, dw, du, db = _lstm_backward(a, w, u, cache, dhs)
+        grads[3 * k : 3 * k + 3] = [dw, du, db]
+        d_out = dx
+    return grads
+
+
+def huber(pred, target, delta: float):
+    """Mean Huber loss, its gradient w.r.t. ``pred``, and the mean absolute error."""
+    e = pred - target
+    ae = np.abs(e)
+    loss = np.where(ae <= delta, 0.5 * e * e, delta * (ae - 0.5 * delta))
+    grad = np.clip(e, -delta, delta) / len(e)
+    return float(loss.mean()), grad, float(ae.mean())
+
+
+# ------------------------------------------------------------------ state
+
+
+def pack(arrays: list[np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, *arrays)
+    return zlib.compress(buf.getvalue(), 1)
+
+
+def unpack(blob: bytes) -> list[np.ndarray]:
+    z = np.load(io.BytesIO(zlib.decompress(blob)))
+    return [z[f"arr_{i}"] for i in range(len(z.files))]
+
+
+@dataclass
+class TrainState:
+    params: list[np.ndarray]
+    m: list[np.ndarray]
+    v: list[np.ndarray]
+    step: int = 0
+    history: list[dict] = field(default_factory=list)
+
+
+def _windows(pdf: pd.DataFrame, dtype=np.float32) -> tuple[np.ndarray, np.ndarray]:
+    x = np.stack([np.stack(w) for w in pdf["window"]]).astype(dtype)
+    y = pdf["target"].to_numpy(dtype=dtype)
+    return x, y
+
+
+def _local_epoch(batches: Iterator[pd.DataFrame], blob: bytes, cfg: LSTMConfig, seed: int) -> Iterator[pd.DataFrame]:
+    arrays = unpack(blob)
+    n_par = (len(arrays) - 1) // 3
+    params = arrays[:n_par]
+    m = arrays[n_par : 2 * n_par]
+    v = arrays[2 * n_par : 3 * n_par]
+    step = int(arrays[-1][0])
+    rng = np.random.default_rng(seed)
+    b1, b2, eps, lr = 0.9, 0.999, 1e-7, cfg.learning_rate
+    n = 0
+    loss_sum = 0.0
+    mae_sum = 0.0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        x, y = _windows(pdf)
+        order = rng.permutation(len(y))
+        for s in range(0, len(y), cfg.batch_size):
+            idx = order[s : s + cfg.batch_size]
+            pred, store = forward(params, x[idx], cfg, rng)
+            loss, dy, mae = huber(pred, y[idx], cfg.huber_delta)
+            grads = backward(params, cfg, store, dy.astype(x.dtype))
+            step += 1
+            for i, g in enumerate(grads):
+                m[i] = b1 * m[i] + (1 - b1) * g
+                v[i] = b2 * v[i] + (1 - b2) * g * g
+                mh = m[i] / (1 - b1**step)
+                vh = v[i] / (1 - b2**step)
+                params[i] = (params[i] - lr * mh / (np.sqrt(vh) + eps)).astype(params[i].dtype)
+            loss_sum += loss * len(idx)
+            mae_sum += mae * len(idx)
+            n += len(idx)
+    if n:
+        yield pd.DataFrame(
+            {"n": [n], "loss_sum": [loss_sum], "mae_sum": [mae_sum], "state": [pack(params + m + v + [np.array([step])])]}
+        )
+
+
+def _evaluate(batches: Iterator[pd.DataFrame], blob: bytes, cfg: LSTMConfig) -> Iterator[pd.DataFrame]:
+    params = unpack(blob)
+    n, loss_sum, mae_sum = 0, 0.0, 0.0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        x, y = _windows(pdf)
+        for s in range(0, len(y), 256):
+            pred, _ = forward(params, x[s : s + 256], cfg)
+            loss, _, mae = huber(pred, y[s : s + 256], cfg.huber_delta)
+            k = len(pred)
+            n, loss_sum, mae_sum = n + k, loss_sum + loss * k, mae_sum + mae * k
+    yield pd.DataFrame({"n": [n], "loss_sum": [loss_sum], "mae_sum": [mae_sum]})
+
+
+def _average(rows) -> tuple[list[np.ndarray], int]:
+    total = sum(r["n"] for r in rows)
+    acc = None
+    step = 0
+    for r in rows:
+        arrays = unpack(r["state"])
+        wgt = r["n"] / total
+        step = max(step, int(arrays[-1][0]))
+        arrays = arrays[:-1]
+        acc = [a.astype(np.float64) * wgt for a in arrays] if acc is None else [x + a * wgt for x, a in zip(acc, arrays)]
+    return acc, step
+
+
+def train(sequences: DataFrame, cfg: LSTMConfig = LSTMConfig(), partitions: int | None = None) -> TrainState:
+    """Train on ``sequences`` (``window``, ``target``, ``split`` in train/validation)."""
+    spark = sequences.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    sc = spark.sparkContext
+    k = partitions or sc.defaultParallelism
+    # The windows are read every epoch: materialise them once, spread over k
+    # partitions by (symbol, seq_index) so every task sees many symbols.
+    data = (
+        sequences.select("symbol", "seq_index", "split", "window", "target")
+        .repartition(k, "symbol", "seq_index")
+        .checkpoint(eager=True)
+    )
+    first = data.select(F.size(F.col("window")[0]).alias("f")).limit(1).collect()
+    if not first:
+        raise ValueError("no sequences to train on")
+    n_feat = first[0]["f"]
+    trn = data.filter(F.col("split") == "train")
+    val = data.filter(F.col("split") == "validation")
+    params = init_params(n_feat, cfg)
+    state = TrainState(params, [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params])
+    best, best_loss, wait = [p.copy() for p in params], float("inf"), 0
+    schema_train = "n long, loss_sum double, mae_sum double, state binary"
+    schema_eval = "n long, loss_sum double, mae_sum double"
+    for epoch in range(1, cfg.epochs + 1):
+        started = time.perf_counter()
+        blob = sc.broadcast(pack(state.params + state.m + state.v + [np.array([state.step])]))
+        seed = cfg.seed * 100003 + epoch
+        rows = trn.mapInPandas(
+            lambda it, b=blob, s=seed: _local_epoch(it, b.value, cfg, s + hash(id(it)) % 9973), schema_train
+        ).collect()
+        blob.unpersist()
+        if not rows:
+            raise ValueError("no training windows")
+        avg, step = _average(rows)
+        n_par = len(state.params)
+        dtype = state.params[0].dtype
+        state.params = [a.astype(dtype) for a in avg[:n_par]]
+        state.m = [a.astype(dtype) for a in avg[n_par : 2 * n_par]]
+        state.v = [a.astype(dtype) for a in avg[2 * n_par :]]
+        state.step = step
+        n_tr = sum(r["n"] for r in rows)
+        pblob = sc.broadcast(pack(state.params))
+        ev = val.mapInPandas(lambda it, b=pblob: _evaluate(it, b.value, cfg), schema_eval).collect()
+        pblob.unpersist()
+        n_val = sum(r["n"] for r in ev)
+        val_loss = sum(r["loss_sum"] for r in ev) / n_val if n_val else None
+        val_mae = sum(r["mae_sum"] for r in ev) / n_val if n_val else None
+        state.history.append(
+            {
+                "epoch": epoch,
+                "train_loss": sum(r["loss_sum"] for r in rows) / n_tr,
+                "train_mae": sum(r["mae_sum"] for r in rows) / n_tr,
+                "val_loss": val_loss,
+                "val_mae": val_mae,
+                "seconds": time.perf_counter() - started,
+            }
+        )
+        monitored = val_loss if val_loss is not None else state.history[-1]["train_loss"]
+        if monitored < best_loss:
+            best_loss, best, wait = monitored, [p.copy() for p in state.params], 0
+        else:
+            wait += 1
+            if wait >= cfg.patience:
+                break
+    state.params = best
+    return state
+
+
+def history_frame(spark: SparkSession, state: TrainState) -> DataFrame:
+    schema = "epoch int, train_loss double, train_mae double, val_loss double, val_mae double, seconds double"
+    return spark.createDataFrame([tuple(h.values()) for h in state.history], schema)
+
+
+def _predict(batches: Iterator[pd.DataFrame], blob: bytes, cfg: LSTMConfig) -> Iterator[pd.DataFrame]:
+    params = unpack(blob)
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        x, _ = _windows(pdf.assign(target=0.0))
+        preds = np.concatenate([forward(params, x[s : s + 256], cfg)[0] for s in range(0, len(x), 256)])
+        yield pd.DataFrame({"symbol": pdf["symbol"], "bar_date": pdf["bar_date"], "predicted_scaled": preds.astype(float)})
+
+
+class UntrainedModelError(RuntimeError):
+    """Scoring was asked of a model that has no trained weights."""
+
+
+def predict(sequences: DataFrame, params: list[np.ndarray] | None, cfg: LSTMConfig = LSTMConfig()) -> DataFrame:
+    """Scaled next-close predictions per window: ``symbol, bar_date, predicted_scaled``."""
+    if not params:
+        raise UntrainedModelError("the LSTM model has not been trained")
+    spark = sequences.sparkSession
+    ship_package(spark)
+    blob = spark.sparkContext.broadcast(pack(params))
+    return sequences.select("symbol", "bar_date", "window").mapInPandas(
+        lambda it: _predict(it, blob.value, cfg), "symbol string, bar_date date, predicted_scaled double"
+    )
+
+
+def save_weights(spark: SparkSession, params: list[np.ndarray], path: str) -> None:
+    rows = [(i, list(p.shape), p.astype(float).ravel().tolist()) for i, p in enumerate(params)]
+    spark.createDataFrame(rows, "idx int, shape array<int>, values array<double>").write.mode("overwrite").parquet(path)
+
+
+def load_weights(spark: SparkSession, path: str) -> list[np.ndarray]:
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.idx)
+    return [np.array(r["values"], dtype=np.float32).reshape(r["shape"]) for r in rows]

@@ -1,0 +1,62 @@
+"""The sequence model: exact gradients, falling loss when trained on Spark, untrained guard."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pytest
+
+from candela.operators import lstm
+
+
+def test_gradients_match_finite_differences():
+    cfg = lstm.LSTMConfig(units=(5, 4, 3), dense=4, dropout=0.0)
+    params = lstm.init_params(3, cfg, dtype=np.float64)
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(6, 7, 3))
+    y = rng.normal(size=6) * 2
+
+    def loss(p):
+        return lstm.huber(lstm.forward(p, x, cfg)[0], y, 1.0)[0]
+
+    pred, store = lstm.forward(params, x, cfg)
+    _, dy, _ = lstm.huber(pred, y, 1.0)
+    grads = lstm.backward(params, cfg, store, dy)
+    for i, p in enumerate(params):
+        for _ in range(6):
+            idx = tuple(rng.integers(0, s) for s in p.shape)
+            old = p[idx]
+            p[idx] = old + 1e-5
+            up = loss(params)
+            p[idx] = old - 1e-5
+            down = loss(params)
+            p[idx] = old
+            assert (up - down) / 2e-5 == pytest.approx(grads[i][idx], abs=1e-8)
+
+
+def _sequences(spark, n_symbols=4, n=90, steps=10, feats=3):
+    rng = np.random.default_rng(2)
+    rows = []
+    for s in range(n_symbols):
+        series = np.cumsum(rng.normal(0, 0.3, n + steps)) + np.sin(np.arange(n + steps) / 3.0)
+        for t in range(n):
+            win = [[float(series[t + k]), float(series[t + k]) ** 2 / 10, float(k)] for k in range(steps)]
+            rows.append((f"S{s}", dt.date(2024, 1, 1) + dt.timedelta(days=t), t + 1, "train" if t < 72 else "validation", win, float(series[t + steps])))
+    schema = "symbol string, bar_date date, seq_index long, split string, window array<array<double>>, target double"
+    return spark.createDataFrame(rows, schema)
+
+
+def test_training_on_partitions_lowers_loss(spark):
+    cfg = lstm.LSTMConfig(units=(8, 4), dense=4, dropout=0.1, learning_rate=5e-3, epochs=8, patience=8)
+    state = lstm.train(_sequences(spark), cfg, partitions=3)
+    losses = [h["train_loss"] for h in state.history]
+    assert len(losses) == 8
+    assert losses[-1] < losses[0]
+    preds = lstm.predict(_sequences(spark), state.params, cfg).toPandas()
+    assert len(preds) == 360 and np.isfinite(preds.predicted_scaled).all()
+
+
+def test_untrained_model_cannot_score(spark):
+    with pytest.raises(lstm.UntrainedModelError):
+        lstm.predict(_sequences(spark), None)
