@@ -153,17 +153,13 @@ def latest_daily_lines(raw: DataFrame) -> DataFrame:
     """One line per (symbol, bar_date): the one from the latest load.
 
     An aggregate rather than a ranking window, so Spark combines map-side and
-    shuffles one row per key and map task.  Lines of the latest load for a
-    key are copies; the tie-break on the raw text only makes the pick stable.
+    shuffles one row per key and map task.  Lines that share a load and date
+    text are copies, so picking each measure by the same order is exact, and
+    a measure no later step reads is pruned from the scan.
     """
     valid = valid_daily_lines(raw)
-    pick = F.max_by(
-        F.struct(*[F.col(c) for c in BAR_MEASURES]),
-        F.struct("loaded_at", "trade_date"),
-    )
-    return valid.groupBy("symbol", "bar_date").agg(pick.alias("b")).select(
-        "symbol", "bar_date", *[F.col(f"b.{c}").alias(c) for c in BAR_MEASURES]
-    )
+    order = F.struct("loaded_at", "trade_date")
+    return valid.groupBy("symbol", "bar_date").agg(*[F.max_by(c, order).alias(c) for c in BAR_MEASURES])
 
 
 def clean_daily_bars(raw: DataFrame, fill: str = "forward") -> DataFrame:
@@ -185,12 +181,13 @@ def clean_daily_bars(raw: DataFrame, fill: str = "forward") -> DataFrame:
 def latest_fetch(raw: DataFrame) -> DataFrame:
     """For each (symbol, bar_time), the row of the latest poll.
 
-    Rows of one poll for a bar are copies, so the pick is exact.
+    Rows of one poll for a bar are copies, so picking each column by the
+    fetch time is exact (and lets unused columns be pruned from the scan).
     """
-    cols = [c for c in raw.columns if c not in ("symbol", "bar_time")]
+    cols = [c for c in raw.columns if c not in ("symbol", "bar_time", "fetched_at")]
     return raw.groupBy("symbol", "bar_time").agg(
-        F.max_by(F.struct(*cols), F.col("fetched_at")).alias("r")
-    ).select("symbol", "bar_time", *[F.col(f"r.{c}").alias(c) for c in cols])
+        *[F.max_by(c, F.col("fetched_at")).alias(c) for c in cols], F.max("fetched_at").alias("fetched_at")
+    )
 
 
 def localize_bars(df: DataFrame, wall: str = "bar_time") -> DataFrame:

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -88,8 +88,10 @@ def upsert_partitions(
         merged = new.unionByName(old)
     else:
         merged = new
-    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    latest = merged.withColumn("__rk", F.row_number().over(w)).filter("__rk = 1").drop("__rk")
+    rest = [c for c in cols if c not in keys]
+    latest = merged.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(version)).alias("__r")).select(
+        *keys, *[F.col(f"__r.{c}").alias(c) for c in rest]
+    ).select(*cols)
     checkpoint_root(spark)
     staged = latest.checkpoint(eager=True)
     kept = staged if keep is None else staged.filter(keep)

@@ -16,7 +16,7 @@ from the same accepted trades; readers prefer streamed bars over flushed ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -132,5 +132,8 @@ def flush_open_bars(
 def read_trade_bars(spark: SparkSession, bars_path: str) -> DataFrame:
     """The bars table, one row per (symbol, bar_ts), streamed bars winning over flushed ones."""
     df = spark.read.parquet(bars_path)
-    w = Window.partitionBy("symbol", "bar_ts").orderBy(F.col("batch").desc())
-    return df.withColumn("__k", F.row_number().over(w)).filter("__k = 1").select(*BAR_COLUMNS)
+    rest = list(BAR_COLUMNS[2:])
+    pick = F.max_by(F.struct(*rest), F.col("batch"))
+    return df.groupBy("symbol", "bar_ts").agg(pick.alias("b")).select(
+        "symbol", "bar_ts", *[F.col(f"b.{c}").alias(c) for c in rest]
+    )
