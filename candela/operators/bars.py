@@ -58,3 +58,35 @@ def tick_bars(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     if interval not in INTERVALS:
         raise ValueError(f"interval must be one of {sorted(INTERVALS)}")
     return aggregate_bars(usable_trades(ticks), interval)
+
+
+def session_vwap(ticks: DataFrame) -> DataFrame:
+    """Volume-weighted average price per symbol and New York regular session.
+
+    Usable trades only (replays collapsed, positive price), executed from
+    09:30 to before 16:00 New York time; ``vwap`` is ``sum(price * size) /
+    sum(size)`` with a NULL size counting 0, NULL when no shares traded.
+    One aggregation after the per-trade one, combined map-side.
+    """
+    from candela.functions.columns import instant_to_wall, safe_div
+
+    trades = usable_trades(ticks)
+    wall = instant_to_wall("trade_ts")
+    minutes = F.hour(wall) * 60 + F.minute(wall)
+    size = F.coalesce(F.col("size"), F.lit(0)).cast("double")
+    return (
+        trades.withColumn("session_date", wall.cast("date"))
+        .filter((minutes >= 570) & (minutes < 960))
+        .groupBy("symbol", "session_date")
+        .agg(
+            F.sum(F.col("price") * size).alias("__pv"),
+            F.sum(size).alias("volume"),
+            F.count(F.lit(1)).alias("trades"),
+            F.min("trade_ts").alias("first_trade_ts"),
+            F.max("trade_ts").alias("last_trade_ts"),
+        )
+        .select(
+            "symbol", "session_date", safe_div("__pv", "volume").alias("vwap"), "volume", "trades",
+            "first_trade_ts", "last_trade_ts",
+        )
+    )

@@ -557,3 +557,17 @@ TICK_STREAM_SNAPSHOT = _SESSION.replace(
         P.served_prediction("live", "linear_live_pooled", "scored", _LIVE_MODEL_INPUTS),
     ),
 ) + _STREAM_SNAPSHOT_SELECT
+
+SESSION_VWAP = """
+WITH one AS (
+  SELECT * FROM ticks QUALIFY row_number() OVER (PARTITION BY tick_id ORDER BY received_at) = 1
+),
+u AS (
+  SELECT *, timezone('America/New_York', trade_ts) AS wall, CAST(coalesce(size, 0) AS DOUBLE) AS sz
+  FROM one WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0
+)
+SELECT symbol, CAST(wall AS DATE) AS session_date, sum(price * sz) / NULLIF(sum(sz), 0) AS vwap, sum(sz) AS volume,
+  count(*) AS trades, min(trade_ts) AS first_trade_ts, max(trade_ts) AS last_trade_ts
+FROM u WHERE hour(wall) * 60 + minute(wall) BETWEEN 570 AND 959
+GROUP BY 1, 2
+"""

@@ -48,3 +48,8 @@ def run_tick_quality(spark: SparkSession, ticks: DataFrame, quarantine_path: str
 
 def tick_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return run_tick_quality(spark, read_table(spark, root, "ticks"), run_folder(spark, "tick_quality") + "/quarantine")
+
+
+def session_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """VWAP of every symbol's New York regular session, from the trade feed."""
+    return tb.session_vwap(read_table(spark, root, "ticks"))

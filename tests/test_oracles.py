@@ -85,6 +85,7 @@ CASES = {
     "stream_live_features": (streams.stream_live_features, oracles.STREAM_LIVE_FEATURES),
     "stream_snapshot": (streams.stream_snapshot, oracles.STREAM_SNAPSHOT),
     "tick_stream_snapshot": (streams.tick_stream_snapshot, oracles.TICK_STREAM_SNAPSHOT),
+    "session_vwap": (trades.session_vwap, oracles.SESSION_VWAP),
 }
 
 
