@@ -71,86 +71,17 @@ def with_recursive_ema(
     non-null source value and rows before it are NULL.  Span 1 returns the
     source.  All outputs must read sources that already exist in ``df``.
     """
-    by_source: dict[str, dict[str, float]] = {}
+    by_source: dict[str, dict[str, tuple[str, float]]] = {}
     for out, (src, span) in outputs.items():
         if span < 1:
             raise ValueError(f"EMA span must be at least 1, got {span}")
-        by_source.setdefault(src, {})[out] = float(span)
-
-    w = Window.partitionBy(*keys).orderBy(ts)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tmp: list[str] = []
-
+        by_source.setdefault(src, {})[out] = (src, float(span))
+    upto = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for i, (src, outs) in enumerate(by_source.items()):
-        x = F.col(src)
-        j = f"__ema_j{i}"
-        x1 = f"__ema_x1_{i}"
-        df = df.withColumns(
-            {j: F.count(x).over(upto), x1: F.first(x, ignorenulls=True).over(upto)}
-        )
-        tmp += [j, x1]
-        spans = sorted({s for s in outs.values() if s != 1.0})
-        for g, group in enumerate(_group_spans(spans)):
-            length = block_length(group)
-            blk, pos = f"__ema_b{i}_{g}", f"__ema_p{i}_{g}"
-            df = df.withColumns(
-                {
-                    blk: F.floor((F.col(j) - 1) / length),
-                    pos: F.col(j) - F.floor((F.col(j) - 1) / length) * length,
-                }
-            )
-            tmp += [blk, pos]
-            wb = Window.partitionBy(*keys, blk).orderBy(ts).rowsBetween(
-                Window.unboundedPreceding, Window.currentRow
-            )
-            sums, ends = {}, {}
-            for span in group:
-                a = 2.0 / (span + 1.0)
-                d = 1.0 - a
-                s_col = f"__ema_s{i}_{g}_{len(tmp)}"
-                sums[span] = s_col
-                tmp.append(s_col)
-                df = df.withColumn(
-                    s_col,
-                    F.when(
-                        x.isNotNull(),
-                        F.sum((x - F.col(x1)) * F.pow(F.lit(d), -F.col(pos))).over(wb),
-                    ),
-                )
-            for span in group:
-                a = 2.0 / (span + 1.0)
-                d = 1.0 - a
-                e_col = f"__ema_e{i}_{g}_{len(tmp)}"
-                ends[span] = e_col
-                tmp.append(e_col)
-                # Block-local value at the end of each full block.
-                df = df.withColumn(
-                    e_col,
-                    F.when(
-                        F.col(pos) == length,
-                        F.lit(a) * F.pow(F.lit(d), F.lit(float(length))) * F.col(sums[span]),
-                    ),
-                )
-            for out, span in outs.items():
-                if span not in sums:
-                    continue
-                a = 2.0 / (span + 1.0)
-                d = 1.0 - a
-                carry = F.when(F.col(blk) == 0, F.lit(0.0)).otherwise(
-                    F.last(F.col(ends[span]), ignorenulls=True).over(before)
-                )
-                df = df.withColumn(
-                    out,
-                    F.when(
-                        x.isNotNull(),
-                        F.col(x1) + F.pow(F.lit(d), F.col(pos)) * (carry + F.lit(a) * F.col(sums[span])),
-                    ),
-                )
-        for out, span in outs.items():
-            if span == 1.0:
-                df = df.withColumn(out, x)
-    return df.drop(*tmp)
+        j, x1 = f"__ema_j{i}", f"__ema_x1_{i}"
+        df = df.withColumns({j: F.count(src).over(upto), x1: F.first(src, ignorenulls=True).over(upto)})
+        df = ema_stage(df, keys, ts, j, x1, outs).drop(j, x1)
+    return df
 
 
 def windowed_ema(x: str | Column, w, n: int) -> Column:

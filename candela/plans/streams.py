@@ -32,6 +32,10 @@ def run_trade_bars(spark: SparkSession, root: str, out: str, allowed_lateness: s
     q = tb.start_trade_bars(spark, stream_source(root, "ticks"), bars_path, f"{out}/checkpoint", allowed_lateness)
     q.awaitTermination()
     tb.flush_open_bars(spark, read_table(spark, root, "ticks"), bars_path, tb.final_watermark(q), allowed_lateness)
+    feed = spark.createDataFrame(
+        [(q.id, tb.late_trade_count(q), tb.final_watermark(q))], "query_id string, late_trades long, watermark string"
+    )
+    feed.write.mode("append").parquet(f"{out}/feed_metrics")
     return bars_path
 
 

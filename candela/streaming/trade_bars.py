@@ -100,8 +100,9 @@ def late_trade_count(query: StreamingQuery) -> int:
     total = 0
     for p in query.recentProgress:
         m = (p.get("observedMetrics") or {}).get("trade_feed")
-        if m:
-            total += int(m.get("late_trades") or 0)
+        if m is not None:
+            row = m.asDict() if hasattr(m, "asDict") else dict(m)
+            total += int(row.get("late_trades") or 0)
     return total
 
 
