@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators.cleaning import accepted_minute_bars, clean_daily_bars
@@ -17,9 +19,9 @@ def clean_bars(spark: SparkSession, root: str, fill: str = "forward") -> DataFra
     return clean_daily_bars(read_table(spark, root, "daily_bars"), fill=fill)
 
 
-def feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The offline feature table over the clean daily bars."""
-    feats = offline_features(clean_bars(spark, root), ["symbol"], "bar_date")
+def feature_rows(spark: SparkSession, root: str, bucket: Column | None = None) -> DataFrame:
+    """The offline feature table over the clean daily bars (optionally per time bucket)."""
+    feats = offline_features(clean_bars(spark, root), ["symbol"], "bar_date", bucket=bucket)
     return feats.select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -40,3 +42,23 @@ LIVE_COLUMNS = (
 
 def live_rows(spark: SparkSession, root: str) -> DataFrame:
     return live_features(accepted_bars(spark, root)).select(*LIVE_COLUMNS)
+
+
+# Longest series a single window task may hold before the feature windows are
+# split into time buckets (rows of bars, each a few hundred bytes).
+MAX_SERIES_ROWS = 1_000_000
+
+
+def longest_series(bars: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the longest series: one aggregation, one number to the driver."""
+    row = bars.groupBy(*keys).count().agg(F.max("count").alias("m")).collect()[0]
+    return int(row["m"] or 0)
+
+
+def series_bucket(bars: DataFrame, keys: Sequence[str], bucket: Column, max_rows: int = MAX_SERIES_ROWS) -> Column | None:
+    """``bucket`` when some series is longer than ``max_rows``, else None.
+
+    Windows over a whole series are one task per series; past the budget the
+    feature windows run per time bucket instead (exactly the same values).
+    """
+    return bucket if longest_series(bars, keys) > max_rows else None

@@ -14,7 +14,7 @@ from candela.operators.cleaning import (
     drop_incomplete as drop_rows,
     dropped_line_counts,
 )
-from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars
+from candela.plans.common import FEATURE_TABLE_COLUMNS, MAX_SERIES_ROWS, clean_bars, series_bucket
 from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_stored, read_table
 
@@ -75,10 +75,15 @@ def assert_unique(df: DataFrame, keys: list[str]) -> None:
         raise DuplicateKeyError(f"key {keys} is not unique, e.g. {dup[0].asDict()}")
 
 
-def run_feature_build(spark: SparkSession, bars: DataFrame, out_path: str) -> str:
-    """Validate the bar key, derive the 22 zero-filled features and write the table."""
+def run_feature_build(spark: SparkSession, bars: DataFrame, out_path: str, max_series_rows: int = MAX_SERIES_ROWS) -> str:
+    """Validate the bar key, derive the 22 zero-filled features and write the table.
+
+    A symbol with more than ``max_series_rows`` bars has its windows split into
+    calendar-year buckets.
+    """
     assert_unique(bars, ["symbol", "bar_date"])
-    feats = ind.offline_features(bars, KEY, TS).select(*FEATURE_TABLE_COLUMNS)
+    bucket = series_bucket(bars, KEY, F.year(TS), max_series_rows)
+    feats = ind.offline_features(bars, KEY, TS, bucket=bucket).select(*FEATURE_TABLE_COLUMNS)
     write_table(feats, out_path)
     return out_path
 

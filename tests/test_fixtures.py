@@ -262,3 +262,39 @@ def test_served_model_checks(spark):
         select_model(df, "bad", ind.MODEL_INPUTS)
     with pytest.raises(ModelError):
         select_model(df, "missing", ind.MODEL_INPUTS)
+
+
+def test_bucketed_long_series_equals_whole_series(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    start = dt.datetime(2020, 1, 1)
+    for sym, n in (("LONG", 4000), ("SHORT", 35)):
+        c = 100.0
+        for i in range(n):
+            c = max(1.0, c + rng.normal(0, 1))
+            hi, lo = c + abs(rng.normal(0, 0.5)), c - abs(rng.normal(0, 0.5))
+            rows.append((sym, start + dt.timedelta(hours=i), c + rng.normal(0, 0.2), hi, lo, c, float(rng.integers(0, 1000))))
+    df = spark.createDataFrame(rows, "symbol string, bar_ts timestamp, open double, high double, low double, close double, volume double")
+    whole = ind.offline_features(df, ["symbol"], "bar_ts").orderBy("symbol", "bar_ts").toPandas()
+    for bucket in (F.date_trunc("day", "bar_ts"), F.date_trunc("month", "bar_ts")):
+        split = ind.offline_features(df, ["symbol"], "bar_ts", bucket=bucket).orderBy("symbol", "bar_ts").toPandas()
+        cols = list(ind.OFFLINE_FEATURES)
+        assert len(split) == len(whole)
+        assert np.allclose(split[cols].to_numpy(float), whole[cols].to_numpy(float), rtol=1e-10, atol=1e-9, equal_nan=True)
+
+
+def test_feature_jobs_split_long_series_exactly(spark, sf001):
+    from candela.plans import daily, trades
+
+    whole = trades.hourly_features_from_ticks(spark, sf001).toPandas().sort_values(["symbol", "bar_ts"]).reset_index(drop=True)
+    split = trades.hourly_features_from_ticks(spark, sf001, max_series_rows=50).toPandas().sort_values(["symbol", "bar_ts"]).reset_index(drop=True)
+    cols = list(ind.OFFLINE_FEATURES)
+    assert np.allclose(split[cols].to_numpy(float), whole[cols].to_numpy(float), rtol=1e-10, atol=1e-9)
+    import tempfile
+
+    from candela.plans.common import clean_bars
+
+    bars = clean_bars(spark, sf001)
+    a = spark.read.parquet(daily.run_feature_build(spark, bars, tempfile.mkdtemp() + "/f")).toPandas().sort_values(["symbol", "bar_date"]).reset_index(drop=True)
+    b = spark.read.parquet(daily.run_feature_build(spark, bars, tempfile.mkdtemp() + "/f", max_series_rows=10)).toPandas().sort_values(["symbol", "bar_date"]).reset_index(drop=True)
+    assert np.allclose(a[cols].to_numpy(float), b[cols].to_numpy(float), rtol=1e-10, atol=1e-9)
