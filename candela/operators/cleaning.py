@@ -191,7 +191,18 @@ def latest_fetch(raw: DataFrame) -> DataFrame:
 
 
 def localize_bars(df: DataFrame, wall: str = "bar_time") -> DataFrame:
-    """Add ``bar_ts`` (the UTC instant of the New York wall time) and ``session_date``."""
+    """Add ``bar_ts`` and ``session_date`` from the bar time.
+
+    A naive time (``timestamp_ntz``) is New York wall-clock time and becomes
+    its UTC instant; a time that already is an instant (``timestamp``) is
+    kept as it is, with the session date taken in New York.
+    """
+    from pyspark.sql import types as T
+
+    from candela.functions.columns import instant_to_wall
+
+    if isinstance(df.schema[wall].dataType, T.TimestampType):
+        return df.withColumns({"bar_ts": F.col(wall), "session_date": instant_to_wall(wall).cast("date")})
     return df.withColumns(
         {"bar_ts": ny_wall_to_instant(wall), "session_date": F.col(wall).cast("date")}
     )

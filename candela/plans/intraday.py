@@ -27,8 +27,11 @@ from candela.plans.common import LIVE_COLUMNS, accepted_bars, live_rows
 from candela.sources.served_models import select_model, validate_models
 from candela.sources.sinks import run_folder, upsert_partitions, write_table
 from candela.sources.tables import read_table
+from candela.sources.vendor import normalize_bars
 
 MINUTE_KEY = ["symbol", "bar_ts"]
+# Columns of a vendor poll that ingest keeps, in order.
+POLL_COLUMNS = ("symbol", "bar_time", "open", "high", "low", "close", "volume", "fetched_at")
 
 
 # ------------------------------------------------------------------ ingest
@@ -40,9 +43,10 @@ def run_minute_ingest(spark: SparkSession, raw: DataFrame, bars_path: str, quara
     The latest fetch of each bar wins across batches; when that fetch is
     halted (a NULL price) the bar leaves the accepted table and the row is
     written to the quarantine folder with its reason.  Partitioned by
-    ``session_date``; only touched sessions' dates are rewritten.
+    ``session_date``; only touched sessions' dates are rewritten.  Vendor
+    spellings of the columns are accepted and vendor extras dropped.
     """
-    polled = polled_minute_bars(raw)
+    polled = polled_minute_bars(normalize_bars(raw, keep=POLL_COLUMNS))
     rejected = upsert_partitions(
         spark, polled, bars_path, MINUTE_KEY, "fetched_at", "session_date", keep=~halted(polled)
     )
