@@ -1,0 +1,33 @@
+"""Attaching series-level statistics and time ordering of series."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def attach_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every row with the statistics of its series.
+
+    With ``keys`` this is an equi-join; the statistics table has one row per
+    series, and adaptive execution broadcasts it when it is small and splits
+    skewed partitions when it is not.  Without keys the statistics are one
+    global row, which is broadcast (a proven size bound of one row).
+    """
+    if keys:
+        return df.join(stats, list(keys), "left")
+    one = stats.limit(1)
+    return df.crossJoin(F.broadcast(one))
+
+
+def sort_by_time(df: DataFrame, keys: Sequence[str], ts: str, partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned by (keys, ts) and sorted within partitions, with ``rn``.
+
+    ``rn`` numbers each series' rows in time order.  Range partitioning
+    spreads a long series over several partitions instead of one.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(ts))
+    return df.withColumn("rn", rn).repartitionByRange(n, *keys, ts).sortWithinPartitions(*keys, ts)

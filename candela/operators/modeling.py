@@ -251,3 +251,20 @@ def sequence_windows(
         "window",
         "target",
     )
+
+
+def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features_vec", keep_nonzero: bool = True) -> DataFrame:
+    """Pack model inputs into a Spark ML vector column (for Spark ML estimators).
+
+    With ``keep_nonzero`` only features whose sum over the whole input is not
+    zero are packed, as the same-bar model does; ``features_used`` lists them.
+    Rows with a missing input are skipped by the assembler.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    feats = list(features)
+    if keep_nonzero:
+        sums = df.agg(*[F.coalesce(F.sum(f), F.lit(0.0)).alias(f) for f in feats]).collect()[0]
+        feats = [f for f in feats if sums[f] != 0]
+    assembler = VectorAssembler(inputCols=feats, outputCol=out, handleInvalid="skip")
+    return assembler.transform(df).withColumn("features_used", F.array(*[F.lit(f) for f in feats]))

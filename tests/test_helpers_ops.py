@@ -1,0 +1,44 @@
+"""Small column and table operators."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
+from candela.functions.columns import exp_price, log_price
+from candela.operators.cleaning import cast_types, select_features, select_numeric
+from candela.operators.joins import attach_stats, sort_by_time
+from candela.operators.modeling import assemble_features
+
+
+def test_cast_and_select(spark):
+    # Made-up raw text columns, one of them unparseable.
+    df = spark.createDataFrame([("2024-01-02", "1.5", "x", 3), ("bad", "2", "y", 4)], "d string, open string, name string, n int")
+    out = cast_types(df, "d", "date", ["open"]).collect()
+    assert out[0].d == dt.date(2024, 1, 2) and out[1].d is None and out[0].open == 1.5
+    assert select_numeric(cast_types(df, "d", "date", ["open"])).columns == ["open", "n"]
+    assert select_features(df, ["n", "open"], keep=["d"]).columns == ["d", "n", "open"]
+    with pytest.raises(ValueError):
+        select_features(df, ["vwap"])
+
+
+def test_attach_stats_and_sort(spark):
+    df = spark.createDataFrame([("A", 2, 1.0), ("A", 1, 3.0), ("B", 1, 5.0)], "symbol string, t int, v double")
+    stats = df.groupBy("symbol").agg(F.avg("v").alias("m"))
+    got = {(r.symbol, r.t): r.m for r in attach_stats(df, stats, ["symbol"]).collect()}
+    assert got == {("A", 2): 2.0, ("A", 1): 2.0, ("B", 1): 5.0}
+    g = attach_stats(df, df.agg(F.max("v").alias("mx"))).select("mx").distinct().collect()
+    assert [r.mx for r in g] == [5.0]
+    s = sort_by_time(df, ["symbol"], "t", partitions=2).collect()
+    assert [(r.symbol, r.t, r.rn) for r in sorted(s, key=lambda r: (r.symbol, r.t))] == [("A", 1, 1), ("A", 2, 2), ("B", 1, 1)]
+
+
+def test_log_price_round_trip_and_vectors(spark):
+    df = spark.createDataFrame([(10.0, 0.0, 1.0), (0.0, 0.0, 2.0)], "close double, z double, x double")
+    r = df.select(log_price("close").alias("l"), exp_price(log_price("close")).alias("back")).collect()
+    assert r[0].back == pytest.approx(10.0) and r[1].l is None
+    v = assemble_features(df, ["z", "x", "close"]).select(vector_to_array("features_vec").alias("a"), "features_used").collect()
+    assert v[0].features_used == ["x", "close"] and v[0].a == [1.0, 10.0]
