@@ -1,9 +1,10 @@
 """Profiling of tables and measures: shapes, gaps, repeats, spreads, outliers.
 
-Profiling only reports; it never changes data.  Per-measure statistics are
-computed as one wide aggregation per group (all measures at once, combined
-map-side) and only the small result is unpivoted to one row per measure, so
-the number of Spark jobs does not grow with the number of columns.
+Profiling only reports; it never changes data.  Per-measure statistics
+unpivot the measures into long rows (one per input row and measure) and run
+one aggregation by group and measure, combined map-side, so the number of
+Spark jobs does not grow with the number of columns and each aggregate stays
+small enough for whole-stage code generation.
 Statistics that need a per-group threshold (outlier fences, histogram bins,
 kernel grids) join the small per-group table back to the values.
 """
@@ -106,38 +107,26 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- measure summaries
 
-SUMMARY = ("mean", "stddev", "min", "max")
-
-
-def _summary_aggs(c: str) -> list[Column]:
-    x = F.col(c).cast("double")
-    return [
-        F.avg(x).alias(f"{c}__mean"),
-        F.stddev_samp(x).alias(f"{c}__stddev"),
-        F.min(x).alias(f"{c}__min"),
-        F.max(x).alias(f"{c}__max"),
-    ]
+def _summary(x: Column) -> list[Column]:
+    return [F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max")]
 
 
 def summary_stats(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Mean, sample deviation, min and max of each measure, per group."""
-    wide = df.groupBy(*keys).agg(*[a for c in cols for a in _summary_aggs(c)])
-    return _unpivot(wide, keys, cols, SUMMARY)
+    vals = long_values(df, keys, cols)
+    return vals.groupBy(*keys, "column_name").agg(*_summary(F.col("value")))
 
 
 def describe(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per measure."""
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count")] + _summary_aggs(c)
-        aggs.append(F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"))
-    wide = df.groupBy(*keys).agg(*aggs)
-    wide = wide.withColumns(
-        {f"{c}__q{p}": F.col(f"{c}__q")[i] for c in cols for i, p in enumerate((25, 50, 75))}
+    x = F.col("value")
+    out = long_values(df, keys, cols).groupBy(*keys, "column_name").agg(
+        F.count(x).alias("count"), *_summary(x), F.percentile(x, [0.25, 0.5, 0.75]).alias("q")
+    )
+    return out.select(
+        *keys, "column_name", "count", "mean", "stddev", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
     )
-    out = _unpivot(wide, keys, cols, ("count", "mean", "stddev", "min", "q25", "q50", "q75", "max"))
-    return out.select(*keys, "column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
 def quartile_table(values: DataFrame, keys: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
@@ -213,33 +202,36 @@ def outlier_rows(
 def correlation_matrix(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are present.
 
-    ``regr_*`` aggregates skip incomplete pairs; each unordered pair is
-    computed once and emitted in both orders, so the matrix is exactly
-    symmetric.  NULL with fewer than 2 pairs or a constant column.
+    Each row emits its unordered column pairs (pairs of columns, never of
+    rows); one aggregation by group and pair then gives the ``regr_*``
+    co-moments, which skip incomplete pairs.  Each unordered pair is computed
+    once and emitted in both orders, so the matrix is exactly symmetric.
+    NULL with fewer than 2 pairs or a constant column.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for a, b in pairs:
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"{a}|{b}__n"),
-            F.regr_sxy(y, x).alias(f"{a}|{b}__sxy"),
-            F.regr_sxx(y, x).alias(f"{a}|{b}__sxx"),
-            F.regr_syy(y, x).alias(f"{a}|{b}__syy"),
+    rows = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+            for a, b in pairs
         ]
-    wide = df.groupBy(*keys).agg(*aggs)
-    structs = []
-    for a, b in pairs:
-        n, sxy, sxx, syy = (F.col(f"`{a}|{b}__{s}`") for s in ("n", "sxy", "sxx", "syy"))
-        if a == b:
-            corr = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
-        else:
-            r = safe_div(sxy, F.sqrt(sxx * syy))
-            corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        structs.append(F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), n.alias("n_pairs"), corr.alias("corr")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_x"), F.lit(a).alias("col_y"), n.alias("n_pairs"), corr.alias("corr")))
-    return wide.select(*keys, F.inline(F.array(*structs)))
+    )
+    agg = df.select(*keys, F.inline(rows)).groupBy(*keys, "a", "b").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    n, sxx, syy = F.col("n"), F.col("sxx"), F.col("syy")
+    r = safe_div(F.col("sxy"), F.sqrt(sxx * syy))
+    corr = F.when(F.col("a") == F.col("b"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(
+        F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    )
+    agg = agg.withColumn("corr", corr)
+    forward = agg.select(*keys, F.col("a").alias("col_x"), F.col("b").alias("col_y"), n.alias("n_pairs"), "corr")
+    mirror = agg.filter(F.col("a") != F.col("b")).select(
+        *keys, F.col("b").alias("col_x"), F.col("a").alias("col_y"), n.alias("n_pairs"), "corr"
+    )
+    return forward.unionByName(mirror)
 
 
 def histogram(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
