@@ -212,6 +212,15 @@ def _windows(pdf: pd.DataFrame, dtype=np.float32) -> tuple[np.ndarray, np.ndarra
 
 
 def _local_epoch(batches: Iterator[pd.DataFrame], blob: bytes, cfg: LSTMConfig, seed: int) -> Iterator[pd.DataFrame]:
+    """One local pass of mini-batch Adam over this partition's windows.
+
+    The random stream is seeded by the epoch and the partition id, so a task
+    retried after a lost executor repeats exactly the same updates.
+    """
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    seed = seed * 1009 + (ctx.partitionId() if ctx is not None else 0)
     arrays = unpack(blob)
     n_par = (len(arrays) - 1) // 3
     params = arrays[:n_par]
@@ -307,7 +316,7 @@ def train(sequences: DataFrame, cfg: LSTMConfig = LSTMConfig(), partitions: int
         blob = sc.broadcast(pack(state.params + state.m + state.v + [np.array([state.step])]))
         seed = cfg.seed * 100003 + epoch
         rows = trn.mapInPandas(
-            lambda it, b=blob, s=seed: _local_epoch(it, b.value, cfg, s + hash(id(it)) % 9973), schema_train
+            lambda it, b=blob, s=seed: _local_epoch(it, b.value, cfg, s), schema_train
         ).collect()
         blob.unpersist()
         if not rows:
