@@ -8,7 +8,6 @@ the query then returns the table the stream published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candela.plans.intraday import PREDICTION_COLUMNS
 from candela.sources.sinks import run_folder
