@@ -56,9 +56,16 @@ def run_minute_ingest(spark: SparkSession, raw: DataFrame, bars_path: str, quara
 
 
 def minute_bars_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the stored polls as a restartable stream (checkpointed, so a
+    stopped run resumes without losing or repeating a poll) and return the
+    accepted bars table it maintains."""
+    from candela.sources.tables import stream_source
+    from candela.streaming.minute_feed import feed_paths, start_minute_feed
+
     out = run_folder(spark, "minute_bars_ingest")
-    run_minute_ingest(spark, read_table(spark, root, "minute_bars"), f"{out}/bars", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/bars").select(*MINUTE_BAR_COLUMNS)
+    q = start_minute_feed(spark, stream_source(root, "minute_bars"), out, f"{out}/checkpoint", stages=())
+    q.awaitTermination()
+    return spark.read.parquet(feed_paths(out)["bars"]).select(*MINUTE_BAR_COLUMNS)
 
 
 def localize_time(spark: SparkSession, root: str) -> DataFrame:
