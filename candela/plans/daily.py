@@ -14,7 +14,7 @@ from candela.operators.cleaning import (
     drop_incomplete as drop_rows,
     dropped_line_counts,
 )
-from candela.plans.common import FEATURE_TABLE_COLUMNS, MAX_SERIES_ROWS, clean_bars, series_bucket
+from candela.plans.common import FEATURE_TABLE_COLUMNS, MAX_SERIES_ROWS, clean_bars
 from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_stored, read_table
 
@@ -69,20 +69,21 @@ class DuplicateKeyError(ValueError):
     """An input that must be unique on its key is not."""
 
 
-def assert_unique(df: DataFrame, keys: list[str]) -> None:
-    dup = df.groupBy(*keys).count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"key {keys} is not unique, e.g. {dup[0].asDict()}")
-
-
 def run_feature_build(spark: SparkSession, bars: DataFrame, out_path: str, max_series_rows: int = MAX_SERIES_ROWS) -> str:
     """Validate the bar key, derive the 22 zero-filled features and write the table.
 
     A symbol with more than ``max_series_rows`` bars has its windows split into
     calendar-year buckets.
     """
-    assert_unique(bars, ["symbol", "bar_date"])
-    bucket = series_bucket(bars, KEY, F.year(TS), max_series_rows)
+    # One aggregation answers both checks: is (symbol, bar_date) unique, and
+    # how long is the longest series.
+    per_key = bars.groupBy("symbol", "bar_date").count()
+    shape = per_key.groupBy("symbol").agg(F.sum("count").alias("n"), F.max("count").alias("dup")).agg(
+        F.max("n").alias("longest"), F.max("dup").alias("dup")
+    ).collect()[0]
+    if (shape["dup"] or 0) > 1:
+        raise DuplicateKeyError("key ['symbol', 'bar_date'] is not unique")
+    bucket = F.year(TS) if (shape["longest"] or 0) > max_series_rows else None
     feats = ind.offline_features(bars, KEY, TS, bucket=bucket).select(*FEATURE_TABLE_COLUMNS)
     write_table(feats, out_path)
     return out_path

@@ -298,3 +298,13 @@ def test_feature_jobs_split_long_series_exactly(spark, sf001):
     a = spark.read.parquet(daily.run_feature_build(spark, bars, tempfile.mkdtemp() + "/f")).toPandas().sort_values(["symbol", "bar_date"]).reset_index(drop=True)
     b = spark.read.parquet(daily.run_feature_build(spark, bars, tempfile.mkdtemp() + "/f", max_series_rows=10)).toPandas().sort_values(["symbol", "bar_date"]).reset_index(drop=True)
     assert np.allclose(a[cols].to_numpy(float), b[cols].to_numpy(float), rtol=1e-10, atol=1e-9)
+
+
+def test_feature_build_rejects_repeated_keys(spark):
+    import tempfile
+
+    from candela.plans.daily import DuplicateKeyError, run_feature_build
+
+    bars = rising(spark, n=5).unionByName(rising(spark, n=1))
+    with pytest.raises(DuplicateKeyError):
+        run_feature_build(spark, bars, tempfile.mkdtemp() + "/f")
