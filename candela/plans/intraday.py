@@ -37,7 +37,7 @@ POLL_COLUMNS = ("symbol", "bar_time", "open", "high", "low", "close", "volume",
 # ------------------------------------------------------------------ ingest
 
 
-def run_minute_ingest(spark: SparkSession, raw: DataFrame, bars_path: str, quarantine_path: str) -> None:
+def run_minute_ingest(spark: SparkSession, raw: DataFrame, bars_path: str, quarantine_path: str, batch_id: int = 0) -> None:
     """Upsert one batch of polled rows into the accepted bars table.
 
     The latest fetch of each bar wins across batches; when that fetch is
@@ -45,13 +45,17 @@ def run_minute_ingest(spark: SparkSession, raw: DataFrame, bars_path: str, quara
     written to the quarantine folder with its reason.  Partitioned by
     ``session_date``; only touched sessions' dates are rewritten.  Vendor
     spellings of the columns are accepted and vendor extras dropped.
+    Quarantined rows are partitioned by session date and ``batch_id``, so a
+    retried batch replaces its own rows and batches accumulate.
     """
     polled = polled_minute_bars(normalize_bars(raw, keep=POLL_COLUMNS))
     rejected = upsert_partitions(
         spark, polled, bars_path, MINUTE_KEY, "fetched_at", "session_date", keep=~halted(polled)
     )
     write_table(
-        rejected.withColumn("reason", F.lit("null_price")), quarantine_path, partition_by=["session_date"]
+        rejected.withColumns({"reason": F.lit("null_price"), "batch": F.lit(batch_id)}),
+        quarantine_path,
+        partition_by=["session_date", "batch"],
     )
 
 

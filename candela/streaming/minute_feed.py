@@ -71,9 +71,10 @@ def process_polls(
     models: Callable[[], DataFrame] | None,
     model_name: str,
     stages: Sequence[str],
+    batch_id: int = 0,
 ) -> None:
     """One micro-batch: upsert the polls, then refresh the sessions of their dates."""
-    run_minute_ingest(spark, polls, paths["bars"], paths["quarantine"])
+    run_minute_ingest(spark, polls, paths["bars"], paths["quarantine"], batch_id)
     dates = [r.session_date for r in polled_minute_bars(polls).select("session_date").distinct().collect()]
     if table_exists(spark, paths["bars"]):
         bars = spark.read.parquet(paths["bars"])
@@ -101,7 +102,7 @@ def start_minute_feed(
     polls = read_stream(spark, source, "minute_bars", max_files)
     writer = (
         polls.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: process_polls(spark, df, paths, models, model_name, stages))
+        .foreachBatch(lambda df, batch_id: process_polls(spark, df, paths, models, model_name, stages, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -140,7 +141,7 @@ def start_bar_sessions(
             return
         from candela.streaming.trade_bars import read_trade_bars
 
-        bars = regular(read_trade_bars(spark, bars_source)).select(*BAR_COLUMNS[:7], "session_date")
+        bars = regular(read_trade_bars(spark, bars_source, dates)).select(*BAR_COLUMNS[:7], "session_date")
         refresh_sessions(spark, bars, dates, paths, models, model_name, ("snapshots",))
 
     stream = spark.readStream.schema(schema).parquet(bars_source)

@@ -130,9 +130,14 @@ def flush_open_bars(
     _write_batch(bars, bars_path, FLUSH_BATCH)
 
 
-def read_trade_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    """The bars table, one row per (symbol, bar_ts), streamed bars winning over flushed ones."""
+def read_trade_bars(spark: SparkSession, bars_path: str, dates=None) -> DataFrame:
+    """The bars table, one row per (symbol, bar_ts), streamed bars winning over flushed ones.
+
+    ``dates`` restricts the read to those UTC bar dates (partition pruning).
+    """
     df = spark.read.parquet(bars_path)
+    if dates is not None:
+        df = df.filter(F.col("bar_date").isin(list(dates)))
     rest = list(BAR_COLUMNS[2:])
     pick = F.max_by(F.struct(*rest), F.col("batch"))
     return df.groupBy("symbol", "bar_ts").agg(pick.alias("b")).select(

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from candela.operators.bars import tick_bars
-from candela.operators.cleaning import accepted_minute_bars
+from candela.operators.cleaning import accepted_minute_bars, polled_minute_bars
 from candela.operators.indicators import live_features
 from candela.sources.tables import SCHEMAS, read_table
 from candela.streaming import minute_feed as mf
@@ -84,3 +84,7 @@ def test_minute_feed_restart_equals_batch(spark, sf0001):
     got = spark.read.parquet(mf.feed_paths(out)["features"]).select(*LIVE_TABLE_COLUMNS)
     want = live_features(accepted_minute_bars(polls)).select(*LIVE_TABLE_COLUMNS)
     assert_same(got.toPandas(), want.toPandas())
+    # Bars whose latest fetch is halted were quarantined by some batch and kept.
+    halted = {(r.symbol, r.bar_ts) for r in polled_minute_bars(polls).filter(F.col("close").isNull()).collect()}
+    quarantined = {(r.symbol, r.bar_ts) for r in spark.read.parquet(mf.feed_paths(out)["quarantine"]).collect()}
+    assert halted and halted <= quarantined
