@@ -308,3 +308,44 @@ def test_feature_build_rejects_repeated_keys(spark):
     bars = rising(spark, n=5).unionByName(rising(spark, n=1))
     with pytest.raises(DuplicateKeyError):
         run_feature_build(spark, bars, tempfile.mkdtemp() + "/f")
+
+
+def test_trades_at_one_instant_break_ties_by_id(spark):
+    t = dt.datetime(2024, 1, 2, 15, 0, 30)
+    # Made-up trades: three prints at the same instant.
+    rows = [(7, "Q", t, 11.0, 1, "X", [], t), (5, "Q", t, 10.0, 1, "X", [], t), (9, "Q", t, 12.0, 1, "X", [], t)]
+    schema = "tick_id long, symbol string, trade_ts timestamp, price double, size long, venue string, conditions array<string>, received_at timestamp"
+    r = tick_bars(spark.createDataFrame(rows, schema)).collect()[0]
+    assert (r.open, r.close, r.trades) == (10.0, 12.0, 3)
+
+
+def test_later_halted_fetch_removes_accepted_bar(spark):
+    import tempfile
+
+    from candela.plans.intraday import run_minute_ingest
+    from candela.sources.tables import SCHEMAS
+
+    bt = dt.datetime(2026, 3, 2, 10, 0)
+    f1, f2 = dt.datetime(2026, 3, 2, 15, 1), dt.datetime(2026, 3, 2, 15, 5)
+    # Made-up polls of one bar: first a normal fetch, later a halted one.
+    first = spark.createDataFrame([("Q", bt, 1.0, 1.0, 1.0, 1.0, 10, 0.0, 0.0, f1), ("Q", bt + dt.timedelta(minutes=1), 2.0, 2.0, 2.0, 2.0, 5, 0.0, 0.0, f1)], SCHEMAS["minute_bars"])
+    later = spark.createDataFrame([("Q", bt, None, None, None, None, 0, 0.0, 0.0, f2)], SCHEMAS["minute_bars"])
+    out = tempfile.mkdtemp(prefix="ingest-")
+    run_minute_ingest(spark, first, out + "/bars", out + "/q", batch_id=0)
+    run_minute_ingest(spark, later, out + "/bars", out + "/q", batch_id=1)
+    bars = spark.read.parquet(out + "/bars").collect()
+    assert [r.close for r in bars] == [2.0]
+    assert spark.read.parquet(out + "/q").count() == 1
+
+
+def test_restated_null_close_wins_then_fills(spark):
+    t0, t1 = dt.datetime(2024, 2, 1, 8), dt.datetime(2024, 2, 2, 8)
+    # Made-up lines: day 2 is restated later with a missing close.
+    rows = [
+        ("X", "2024-01-01", 1.0, 1.0, 1.0, 1.0, 1.0, 1, "f1", t0),
+        ("X", "2024-01-02", 2.0, 2.0, 2.0, 2.0, 2.0, 2, "f1", t0),
+        ("X", "2024-01-02", 2.5, 2.5, 2.5, None, 2.5, 3, "f2", t1),
+    ]
+    schema = "symbol string, trade_date string, open double, high double, low double, close double, adj_close double, volume bigint, source_file string, loaded_at timestamp"
+    out = clean_daily_bars(spark.createDataFrame(rows, schema)).orderBy("bar_date").collect()
+    assert [(r.open, r.close, r.volume) for r in out] == [(1.0, 1.0, 1.0), (2.5, 1.0, 3.0)]
