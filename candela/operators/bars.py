@@ -27,8 +27,13 @@ def truncate_ts(ts: str | Column, interval: str) -> Column:
 
 
 def usable_trades(ticks: DataFrame) -> DataFrame:
-    """Trades with a positive price, one row per ``tick_id``."""
-    t = ticks.filter(F.col("price").isNotNull() & (F.col("price") > 0))
+    """Trades with a positive price, one row per ``tick_id``.
+
+    NaN prices are unusable too; the test is written on the stored column so
+    the NULL and sign checks reach the parquet scan as pushed filters.
+    """
+    p = F.col("price")
+    t = ticks.filter(p.isNotNull() & ~F.isnan(p) & (p > 0))
     one = F.min_by(F.struct("symbol", "trade_ts", "price", "size"), F.col("received_at"))
     return t.groupBy("tick_id").agg(one.alias("t")).select(
         "tick_id", "t.symbol", "t.trade_ts", "t.price", "t.size"

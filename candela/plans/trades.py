@@ -16,8 +16,13 @@ from candela.sources.tables import read_table
 HOURLY_FEATURE_COLUMNS = ("symbol", "bar_ts", "open", "high", "low", "close", "volume") + ind.OFFLINE_FEATURES
 
 
+def _trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades as stored: bar building tests prices itself, NaN included."""
+    return read_table(spark, root, "ticks", nan_as_null=False)
+
+
 def tick_bars(spark: SparkSession, root: str, interval: str = "1 minute") -> DataFrame:
-    return tb.tick_bars(read_table(spark, root, "ticks"), interval)
+    return tb.tick_bars(_trades(spark, root), interval)
 
 
 def hourly_features_from_ticks(spark: SparkSession, root: str, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
@@ -29,13 +34,13 @@ def hourly_features_from_ticks(spark: SparkSession, root: str, max_series_rows:
     buckets, so no task holds a whole series.
     """
     checkpoint_root(spark)
-    hourly = tb.tick_bars(read_table(spark, root, "ticks"), "1 hour").checkpoint(eager=True)
+    hourly = tb.tick_bars(_trades(spark, root), "1 hour").checkpoint(eager=True)
     bucket = series_bucket(hourly, ["symbol"], F.date_trunc("month", "bar_ts"), max_series_rows)
     return ind.offline_features(hourly, ["symbol"], "bar_ts", bucket=bucket).select(*HOURLY_FEATURE_COLUMNS)
 
 
 def overbought_screen(spark: SparkSession, root: str) -> DataFrame:
-    hourly = tb.tick_bars(read_table(spark, root, "ticks"), "1 hour")
+    hourly = tb.tick_bars(_trades(spark, root), "1 hour")
     rows = ind.with_rsi(ind.with_sma(hourly, ["symbol"], "bar_ts", (20,)), ["symbol"], "bar_ts")
     latest = rows.groupBy("symbol").agg(F.max_by(F.struct("bar_ts", "close", "sma_20", "rsi"), F.col("bar_ts")).alias("l"))
     r = F.col("l.rsi")
@@ -62,4 +67,4 @@ def tick_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def session_vwap(spark: SparkSession, root: str) -> DataFrame:
     """VWAP of every symbol's New York regular session, from the trade feed."""
-    return tb.session_vwap(read_table(spark, root, "ticks"))
+    return tb.session_vwap(_trades(spark, root))
