@@ -9,7 +9,6 @@ that want one per run, which is the shared folder a cluster names in
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -18,7 +17,11 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a new local one only when none is set."""
+    """The folder of intermediate data that driver and executors share.
+
+    ``spark.checkpoint.dir`` names it.  Where that is unset, it is a new folder
+    on the session's default file system: shared on a cluster, local otherwise.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not spark.sparkContext.getCheckpointDir():
@@ -26,11 +29,19 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="candela-checkpoints-")
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"/tmp/candela-checkpoints-{uuid.uuid4().hex[:12]}")
+        root = path.getFileSystem(conf).makeQualified(path).toString()
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost no rework."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder path, unique to this call, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "candela-runs", f"{name}-{uuid.uuid4().hex[:12]}")
