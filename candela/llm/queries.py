@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import encode_documents
+from candela.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -28,3 +29,27 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return encode_documents(docs, tokenizer_json(), keep_text=False).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+#: Labelled rows that a classifier learns from at most.
+TRAINING_ROWS = 20_000
+TOXIC_FROM = 0.3
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a row belongs to the quarter of documents that no classifier learns from."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    sample = labelled_sample(docs.select("doc_id", "text"), labels.filter(~held_out()), "doc_id", "toxic", TRAINING_ROWS)
+    return fit_toxicity(sample)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and verdict of every document, learned from the labels outside the held-out quarter."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, table(spark, root, "labels"))
+    return score_toxicity(docs, model, keep_text=False).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
