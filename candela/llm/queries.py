@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import encode_documents
+from candela.llm.language import fit_languages, predict_language
+from candela.llm.quality import judge_quality, measure_quality, quality_thresholds
 from candela.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 
+from candela.sources.sinks import checkpointed
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -53,3 +57,21 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_toxicity(docs, model, keep_text=False).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether the base rules and the thresholds of its language and source keep it."""
+    docs = table(spark, root, "documents").select("doc_id", "lang", "source", "text")
+    measured = checkpointed(measure_quality(docs, keep_text=False))
+    return judge_quality(measured, quality_thresholds(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents outside the held-out quarter."""
+    docs = table(spark, root, "documents")
+    model = fit_languages(docs.filter(~held_out()).select("doc_id", "lang", "text"))
+    return predict_language(docs.select("doc_id", "text"), model, keep_text=False).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "far"
+    )
