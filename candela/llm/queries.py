@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from candela.llm.bpe import encode_documents
 from candela.llm.language import fit_languages, predict_language
+from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
 from candela.llm.quality import judge_quality, measure_quality, quality_thresholds
+from candela.llm.token_store import read_tokens, write_tokens
 from candela.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 
-from candela.sources.sinks import checkpointed
+from candela.sources.sinks import checkpointed, run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -75,3 +77,26 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     return predict_language(docs.select("doc_id", "text"), model, keep_text=False).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "far"
     )
+
+
+MIX_WEIGHTS = (5.0, 2.0, 1.0)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document."""
+    docs = table(spark, root, "documents").select("doc_id", "source", word_count().alias("size"))
+    docs = checkpointed(docs)
+    plan = mixing_plan(docs, cycled_weights(docs, MIX_WEIGHTS), F.col("size"))
+    return with_plan(docs, plan).select("doc_id", "size", "source_size", "target", taken_size(F.col("size")).alias("taken"))
+
+
+END_ID = 1
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, and read back each one's place, length and checksum."""
+    path = run_folder(spark, "tokens")
+    write_tokens(table(spark, root, "documents"), path, tokenizer_json(), END_ID)
+    return read_tokens(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
