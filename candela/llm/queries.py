@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import encode_documents
+from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
 from candela.llm.quality import judge_quality, measure_quality, quality_thresholds
@@ -100,3 +101,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return read_tokens(spark, path).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return join_similar(table(spark, root, "documents"), words=3, percent=90)
