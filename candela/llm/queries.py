@@ -11,10 +11,11 @@ from candela.llm.bpe import encode_documents
 from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
+from candela.llm.neighbours import find_neighbours
 from candela.llm.quality import judge_quality, measure_quality, quality_thresholds
 from candela.llm.token_store import read_tokens, write_tokens
 from candela.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
-
+from candela.llm.urls import ALLOW, BLOCK, judge_urls
 from candela.sources.sinks import checkpointed, run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -106,3 +107,19 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
     return join_similar(table(spark, root, "documents"), words=3, percent=90)
+
+
+URL_RULES = {
+    "org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK,
+}
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    return find_neighbours(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    pages = table(spark, root, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")

@@ -1 +1,80 @@
-"""Prepares a folder of documents for training a language model, stage by stage."""
+"""Prepares a folder of documents for training a language model, stage by stage.
+
+Each stage takes and returns documents: quality rules and toxicity scores
+remove documents, near-duplicates are reduced to one each, sources are mixed
+to their weights, and the mix is encoded.  Stages accept nulls in any column,
+repeated rows, empty tables and columns of any name beside those they use.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from candela.llm import queries
+from candela.llm.bpe import encode_documents
+from candela.llm.jaccard_join import SENT_IDS, join_similar
+from candela.llm.mixing import cycled_weights, mix_documents, mixing_plan, word_count
+from candela.llm.quality import judge_quality, measure_quality, quality_thresholds
+from candela.llm.toxicity import score_toxicity
+from candela.sources.sinks import checkpointed, run_folder
+
+
+def _folded(docs: DataFrame, *used: str) -> DataFrame:
+    """All columns but the text in one, so that none clashes with what an operator adds."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text", *used)
+
+
+def _unfolded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(c) if c == "text" else F.col(f"row.{c}").alias(c) for c in columns])
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that pass the base rules and the thresholds of their language and source."""
+    thresholds = checkpointed(quality_thresholds(measure_quality(docs.select("lang", "source", "text"), keep_text=False)))
+    few = thresholds.count() <= SENT_IDS
+    judged = judge_quality(measure_quality(_folded(docs, "lang", "source")), F.broadcast(thresholds) if few else thresholds)
+    return _unfolded(judged.filter("kept"), docs.columns)
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents scored below the threshold by a classifier that the labelled ones among them train."""
+    model = queries.toxicity_model(docs, queries.table(spark, sf_dir, "labels"))
+    return _unfolded(score_toxicity(_folded(docs), model).filter(F.col("score") < queries.TOXIC_FROM), docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, that of the smallest id, of every group that shares four fifths of its five-word sequences."""
+    extra = checkpointed(join_similar(docs).filter("component_id <> doc_id").select("doc_id").distinct())
+    return docs.join(F.broadcast(extra) if extra.count() <= SENT_IDS else extra, "doc_id", "left_anti").select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sources at their target weights; a document of a repeated source occurs once per epoch."""
+    plan = mixing_plan(docs, cycled_weights(docs, queries.MIX_WEIGHTS), word_count())
+    return mix_documents(docs, plan)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with their token ids, their number, and the text that the ids decode to."""
+    return encode_documents(docs, queries.tokenizer_json(), keep_text=False)
+
+
+STAGES = [
+    ("quality rules", keep_good),
+    ("toxicity", drop_toxic),
+    ("near-duplicates", drop_near_duplicates),
+    ("source mix", mix_sources),
+    ("encoding", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table, each written as Parquet before the next reads it."""
+    docs = queries.table(spark, sf_dir, "documents")
+    folder = run_folder(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        path = f"{folder}/{number}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
