@@ -92,7 +92,7 @@ def fit_toxicity(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):
+            for part in text_slices(batch, "text", 1 << 20):
                 starts, codes, words = words_of(part.column("text"))
                 doc = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
                 doc, word = distinct_pairs(doc, codes, max(1, len(words)))
