@@ -125,14 +125,3 @@ def seeded_split(seed: int, key_text: Column, train_fraction: float) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}|"), key_text))
     u = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return F.when(u < F.lit(train_fraction * 2.0**32), "train").otherwise("test")
-
-
-def log_price(c: str | Column) -> Column:
-    """Natural log of a price; NULL for non-positive prices."""
-    c = col(c)
-    return F.when(c > 0, F.ln(c))
-
-
-def exp_price(c: str | Column) -> Column:
-    """Back from log price to price (no bias correction)."""
-    return F.exp(col(c))

@@ -110,7 +110,6 @@ def ema_stage(
     j: str,
     first: str | Column,
     outputs: Mapping[str, tuple[str, float]],
-    carry_by_join: bool = False,
 ) -> DataFrame:
     """Recursive EMAs of sources that share one non-null pattern.
 
@@ -118,9 +117,7 @@ def ema_stage(
     first value (the seed); both are computed by the caller, typically in a
     window pass it already makes.  All spans share one block length when
     they can, so the stage costs one window partitioned by block and one
-    carry look-up pass.  With ``carry_by_join`` the carry comes from a join
-    with the small table of block-end values instead of a window over the
-    whole series, so no task ever holds more than one block of a series.
+    carry look-up pass.
     """
     first = F.col(first) if isinstance(first, str) else first
     spans = sorted({s for _, s in outputs.values() if s != 1})
@@ -159,19 +156,11 @@ def ema_stage(
             df = df.withColumn(
                 e, F.when(F.col(pos) == length, F.lit(a) * F.pow(F.lit(1.0 - a), F.lit(float(length))) * F.col(name))
             )
-        carries = {}
-        if carry_by_join and ends:
-            end_table = df.filter(F.col(pos) == length).select(
-                *keys, (F.col(blk) + 1).alias(blk), *[F.col(e).alias(f"{e}__c") for e in ends.values()]
-            )
-            df = df.join(end_table, [*keys, blk], "left")
-            carries = {out: F.col(f"{e}__c") for out, e in ends.items()}
-            tmp += [f"{e}__c" for e in ends.values()]
         cols = {}
         for out, name in sums.items():
             src, span = outputs[out]
             a = 2.0 / (span + 1.0)
-            prev_end = carries[out] if carry_by_join else F.last(F.col(ends[out]), ignorenulls=True).over(before)
+            prev_end = F.last(F.col(ends[out]), ignorenulls=True).over(before)
             carry = F.when(F.col(blk) == 0, F.lit(0.0)).otherwise(prev_end)
             cols[out] = F.when(
                 F.col(src).isNotNull(),

@@ -230,34 +230,3 @@ def accepted_minute_bars(raw: DataFrame) -> DataFrame:
     """The accepted minute bars: latest fetch, localised, halted rows removed."""
     bars = polled_minute_bars(raw)
     return bars.filter(~halted(bars))
-
-
-def quarantined_minute_bars(raw: DataFrame) -> DataFrame:
-    """Latest-fetch rows set aside from the accepted bars, with a reason."""
-    bars = polled_minute_bars(raw)
-    return bars.filter(halted(bars)).withColumn("reason", F.lit("null_price"))
-
-
-def cast_types(df: DataFrame, time_col: str, time_type: str = "date", measures: Sequence[str] = BAR_MEASURES) -> DataFrame:
-    """Cast the time column to ``date`` or ``timestamp`` and measures to double.
-
-    Values that do not convert become NULL instead of failing the job.
-    """
-    cols = {time_col: F.col(time_col).try_cast(time_type)}
-    cols.update({m: F.col(m).try_cast("double") for m in measures if m in df.columns})
-    return df.withColumns(cols)
-
-
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Every numeric column, in stored order."""
-    from pyspark.sql import types as T
-
-    return df.select([f"`{f.name}`" for f in df.schema.fields if isinstance(f.dataType, T.NumericType)])
-
-
-def select_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns and the model inputs in order; fails on a missing input."""
-    missing = [c for c in features if c not in df.columns]
-    if missing:
-        raise ValueError(f"features {missing} are not columns of the input")
-    return df.select(*keep, *features)

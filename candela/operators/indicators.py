@@ -154,7 +154,6 @@ def offline_features(
     keys: Sequence[str],
     ts: str,
     fill: bool = True,
-    bucket: Column | None = None,
 ) -> DataFrame:
     """The 22 offline indicator columns over close, then (optionally) zero fill.
 
@@ -165,11 +164,7 @@ def offline_features(
     the MACD signal.  Bar columns are kept as they are; only feature columns
     are filled.
 
-    With ``bucket`` (a column of ``ts``, e.g. the month of an hourly bar) no
-    window spans a whole series: see ``_bucketed_base``.
     """
-    if bucket is not None:
-        return _offline_features_bucketed(df, keys, ts, bucket, fill)
     w = series_window(keys, ts)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     close = F.col("close")
@@ -228,123 +223,6 @@ def offline_features(
     return out
 
 
-# Rows before the current one that any offline feature reads: the 20-row
-# sample deviation of returns, which themselves need the previous close.
-OFFLINE_LOOKBACK = 20
-
-
-def _bucketed_base(df: DataFrame, keys: Sequence[str], ts: str, bucket: Column, lookback: int):
-    """Split each series into time buckets without a window over the series.
-
-    Returns ``(rows, buckets)``: rows carry ``__tb`` (their bucket), ``__rn``
-    (global row number), ``__j`` (running count of non-null closes) and
-    ``__x1`` (the series' first close); buckets is the small per-bucket table.
-    Global numbers come from a running sum over the bucket table, one row per
-    bucket, and a row number inside each bucket.
-    """
-    rows = df.withColumn("__tb", bucket)
-    wl = Window.partitionBy(*keys, "__tb").orderBy(ts)
-    rows = rows.withColumns(
-        {
-            "__lrn": F.row_number().over(wl),
-            "__lj": F.count("close").over(wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        }
-    )
-    bt = rows.groupBy(*keys, "__tb").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.count("close").alias("__nc"),
-        F.min_by("close", F.when(F.col("close").isNotNull(), F.col(ts))).alias("__fc"),
-    )
-    wb = Window.partitionBy(*keys).orderBy("__tb")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    bt = bt.withColumns(
-        {
-            "__off": F.coalesce(F.sum("__n").over(before), F.lit(0)),
-            "__joff": F.coalesce(F.sum("__nc").over(before), F.lit(0)),
-            "__x1": F.first("__fc", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "__bi": F.row_number().over(wb),
-        }
-    )
-    rows = rows.join(bt.select(*keys, "__tb", "__off", "__joff", "__x1", "__bi", "__n"), [*keys, "__tb"])
-    rows = rows.withColumns({"__rn": F.col("__off") + F.col("__lrn"), "__j": F.col("__joff") + F.col("__lj")})
-    # The last ``lookback`` rows of each bucket are copied into each later
-    # bucket whose first row is at most ``lookback`` rows after them.
-    tail = rows.filter(F.col("__lrn") > F.col("__n") - lookback).withColumn(
-        "__k", F.explode(F.sequence(F.lit(1), F.lit(lookback)))
-    ).withColumn("__bi", F.col("__bi") + F.col("__k"))
-    targets = bt.select(*keys, F.col("__bi"), F.col("__tb").alias("__tb_c"), F.col("__off").alias("__off_c"))
-    ctx = (
-        tail.join(targets, [*keys, "__bi"])
-        .filter(F.col("__off_c") <= F.col("__rn") + (lookback - 1))
-        .withColumn("__tb", F.col("__tb_c"))
-        .drop("__tb_c", "__off_c", "__k")
-    )
-    cols = [c for c in rows.columns]
-    rows = rows.withColumn("__ctx", F.lit(False)).unionByName(ctx.select(*cols).withColumn("__ctx", F.lit(True)))
-    return rows.drop("__lrn", "__lj", "__off", "__joff", "__bi", "__n")
-
-
-def _offline_features_bucketed(df: DataFrame, keys: Sequence[str], ts: str, bucket: Column, fill: bool) -> DataFrame:
-    rows = _bucketed_base(df, keys, ts, bucket, OFFLINE_LOOKBACK)
-    bkeys = [*keys, "__tb"]
-    w = series_window(bkeys, ts)
-    close = F.col("close")
-    out = rows.withColumns(
-        {
-            "__prev": F.lag("close").over(w),
-            "sma_5": full_mean("close", w, 5),
-            "sma_20": full_mean("close", w, 20),
-            "bb_middle": full_mean("close", w, 20),
-            "__sd20": full_stddev("close", w, 20),
-            "__lo14": full_min("low", w, 14),
-            "__hi14": full_max("high", w, 14),
-            "volume_sma_5": full_mean("volume", w, 5),
-            "volume_sma_20": full_mean("volume", w, 20),
-        }
-    )
-    prev = F.col("__prev")
-    delta = F.coalesce(close - prev, F.lit(0.0))
-    rng = F.col("high") - F.col("low")
-    out = out.withColumns(
-        {
-            "returns": safe_div(close, prev) - 1,
-            "log_returns": F.when((close > 0) & (prev > 0), F.ln(close) - F.ln(prev)),
-            "price_range": rng,
-            "price_range_pct": safe_div(rng, close),
-            "__gain": F.greatest(delta, F.lit(0.0)),
-            "__loss": F.greatest(-delta, F.lit(0.0)),
-            "__tr": F.greatest(rng, F.abs(F.col("high") - prev), F.abs(F.col("low") - prev)),
-            "k_line": F.lit(100.0) * safe_div(close - F.col("__lo14"), F.col("__hi14") - F.col("__lo14")),
-            "bb_upper": F.col("bb_middle") + F.lit(2.0) * F.col("__sd20"),
-            "bb_lower": F.col("bb_middle") - F.lit(2.0) * F.col("__sd20"),
-            "volume_ratio": safe_div("volume", "volume_sma_5"),
-        }
-    )
-    g, l = full_mean("__gain", w, 14), full_mean("__loss", w, 14)
-    out = out.withColumns(
-        {
-            "rsi": F.lit(100.0) * safe_div(g, g + l),
-            "d_line": full_mean("k_line", w, 3),
-            "daily_volatility": full_stddev("returns", w, 20),
-            "atr": full_mean("__tr", w, 14),
-        }
-    ).filter(~F.col("__ctx"))
-    out = ema_stage(
-        out, keys, ts, "__j", "__x1",
-        {"ema_5": ("close", 5), "ema_12": ("close", 12), "ema_20": ("close", 20), "__ema_26": ("close", 26)},
-        carry_by_join=True,
-    )
-    out = out.withColumn("macd", F.col("ema_12") - F.col("__ema_26"))
-    out = ema_stage(out, keys, ts, "__j", F.lit(0.0), {"macd_signal": ("macd", 9)}, carry_by_join=True)
-    out = out.drop(
-        "__prev", "__j", "__x1", "__sd20", "__lo14", "__hi14", "__gain", "__loss", "__tr", "__ema_26",
-        "__tb", "__rn", "__ctx",
-    )
-    if fill:
-        out = zero_fill(out, OFFLINE_FEATURES)
-    return out
-
-
 SESSION_KEYS = ("symbol", "session_date")
 
 

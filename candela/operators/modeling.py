@@ -131,6 +131,11 @@ def fit_linear(
     ship_package(rows.sparkSession)
     checkpoint_root(rows.sparkSession)
     feats = list(features)
+    # A feature without any value, or one that adds up to 0, is no input of its
+    # symbol's model: it becomes 0 here, so its gaps cost no rows.
+    sums = rows.filter(F.col(label).isNotNull()).groupBy(F.col("symbol").alias("__of")).agg(*[F.sum(f).alias(f"__sum_{f}") for f in feats])
+    summed = rows.join(sums, F.col("symbol") == F.col("__of"))
+    rows = summed.withColumns({f: F.when(F.coalesce(F.col(f"__sum_{f}"), F.lit(0.0)) == 0, F.lit(0.0)).otherwise(F.col(f).cast("double")) for f in feats})
     complete = F.col(label).isNotNull()
     for f in feats:
         complete = complete & F.col(f).isNotNull()
@@ -251,20 +256,3 @@ def sequence_windows(
         "window",
         "target",
     )
-
-
-def assemble_features(df: DataFrame, features: Sequence[str], out: str = "features_vec", keep_nonzero: bool = True) -> DataFrame:
-    """Pack model inputs into a Spark ML vector column (for Spark ML estimators).
-
-    With ``keep_nonzero`` only features whose sum over the whole input is not
-    zero are packed, as the same-bar model does; ``features_used`` lists them.
-    Rows with a missing input are skipped by the assembler.
-    """
-    from pyspark.ml.feature import VectorAssembler
-
-    feats = list(features)
-    if keep_nonzero:
-        sums = df.agg(*[F.coalesce(F.sum(f), F.lit(0.0)).alias(f) for f in feats]).collect()[0]
-        feats = [f for f in feats if sums[f] != 0]
-    assembler = VectorAssembler(inputCols=feats, outputCol=out, handleInvalid="skip")
-    return assembler.transform(df).withColumn("features_used", F.array(*[F.lit(f) for f in feats]))

@@ -286,8 +286,8 @@ def density(df: DataFrame, keys: Sequence[str], cols: Sequence[str], points: int
     """Gaussian kernel density on an even grid from ``min - 3h`` to ``max + 3h``.
 
     Scott's bandwidth ``h = s * n^(-1/5)`` with the sample deviation ``s``.
-    Each value meets the fixed grid of ``points`` positions (never the other
-    values of its group), and the kernel sums are one aggregation by grid
+    Each distinct value meets the fixed grid of ``points`` positions once,
+    weighted by how often it occurs, and the kernel sums are one aggregation by grid
     point, combined map-side so each task keeps groups x points partial sums.
     """
     gk = [*keys, "column_name"]
@@ -297,12 +297,13 @@ def density(df: DataFrame, keys: Sequence[str], cols: Sequence[str], points: int
     ).filter((F.col("n") >= 2) & (F.col("s") > 0))
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     st = st.withColumns({"x0": F.col("vmin") - 3 * F.col("h"), "step": (F.col("vmax") - F.col("vmin") + 6 * F.col("h")) / (points - 1)})
-    grid = vals.join(st.select(*gk, "n", "h", "x0", "step"), gk).select(
-        *gk, "value", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
+    distinct = vals.groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("copies"))
+    grid = distinct.join(st.select(*gk, "n", "h", "x0", "step"), gk).select(
+        *gk, "value", "copies", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
     )
     z = (F.col("x0") + F.col("i") * F.col("step") - F.col("value")) / F.col("h")
     sums = grid.groupBy(*gk, "i").agg(
-        F.sum(F.exp(F.lit(-0.5) * z * z)).alias("ksum"),
+        F.sum(F.col("copies") * F.exp(F.lit(-0.5) * z * z)).alias("ksum"),
         F.first("n").alias("n"), F.first("h").alias("h"), F.first("x0").alias("x0"), F.first("step").alias("step"),
     )
     norm = 1.0 / math.sqrt(2.0 * math.pi)

@@ -14,7 +14,7 @@ from candela.operators.cleaning import (
     drop_incomplete as drop_rows,
     dropped_line_counts,
 )
-from candela.plans.common import FEATURE_TABLE_COLUMNS, MAX_SERIES_ROWS, clean_bars
+from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars
 from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_stored, read_table
 
@@ -65,27 +65,19 @@ def daily_bars_clean_exact(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["bars"]).select("symbol", "bar_date", *BAR_MEASURES)
 
 
-class DuplicateKeyError(ValueError):
-    """An input that must be unique on its key is not."""
+#: Start of the error that ends a feature build over bars with a repeated key.
+DUPLICATE_KEY = "symbol and bar_date are not unique"
 
 
-def run_feature_build(spark: SparkSession, bars: DataFrame, out_path: str, max_series_rows: int = MAX_SERIES_ROWS) -> str:
-    """Validate the bar key, derive the 22 zero-filled features and write the table.
+def run_feature_build(spark: SparkSession, bars: DataFrame, out_path: str) -> str:
+    """Derive the 22 zero-filled features and write the table; fails if a symbol has two bars of one date.
 
-    A symbol with more than ``max_series_rows`` bars has its windows split into
-    calendar-year buckets.
+    The check looks at the row before in the order the features need anyway.
     """
-    # One aggregation answers both checks: is (symbol, bar_date) unique, and
-    # how long is the longest series.
-    per_key = bars.groupBy("symbol", "bar_date").count()
-    shape = per_key.groupBy("symbol").agg(F.sum("count").alias("n"), F.max("count").alias("dup")).agg(
-        F.max("n").alias("longest"), F.max("dup").alias("dup")
-    ).collect()[0]
-    if (shape["dup"] or 0) > 1:
-        raise DuplicateKeyError("key ['symbol', 'bar_date'] is not unique")
-    bucket = F.year(TS) if (shape["longest"] or 0) > max_series_rows else None
-    feats = ind.offline_features(bars, KEY, TS, bucket=bucket).select(*FEATURE_TABLE_COLUMNS)
-    write_table(feats, out_path)
+    before = F.lag(TS).over(Window.partitionBy(*KEY).orderBy(TS))
+    repeated = F.raise_error(F.concat(F.lit(f"{DUPLICATE_KEY}: "), F.col("symbol"), F.lit(" "), F.col(TS).cast("string")))
+    checked = bars.withColumn(TS, F.when(before == F.col(TS), repeated.cast("date")).otherwise(F.col(TS)))
+    write_table(ind.offline_features(checked, KEY, TS).select(*FEATURE_TABLE_COLUMNS), out_path)
     return out_path
 
 

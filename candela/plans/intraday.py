@@ -11,8 +11,8 @@ from candela.operators.cleaning import (
     MINUTE_BAR_COLUMNS,
     PRICE_COLUMNS,
     forward_fill as ffill,
-    halted,
     interpolate,
+    localize_bars,
     polled_minute_bars,
 )
 from candela.operators.indicators import (
@@ -25,11 +25,10 @@ from candela.operators.indicators import (
 from candela.operators.scoring import score, with_prediction_errors
 from candela.plans.common import LIVE_COLUMNS, accepted_bars, live_rows
 from candela.sources.served_models import select_model, validate_models
-from candela.sources.sinks import run_folder, upsert_partitions, write_table
+from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_table
 from candela.sources.vendor import normalize_bars
 
-MINUTE_KEY = ["symbol", "bar_ts"]
 # Columns of a vendor poll that ingest keeps, in order.
 POLL_COLUMNS = ("symbol", "bar_time", "open", "high", "low", "close", "volume", "fetched_at")
 
@@ -37,26 +36,10 @@ POLL_COLUMNS = ("symbol", "bar_time", "open", "high", "low", "close", "volume",
 # ------------------------------------------------------------------ ingest
 
 
-def run_minute_ingest(spark: SparkSession, raw: DataFrame, bars_path: str, quarantine_path: str, batch_id: int = 0) -> None:
-    """Upsert one batch of polled rows into the accepted bars table.
-
-    The latest fetch of each bar wins across batches; when that fetch is
-    halted (a NULL price) the bar leaves the accepted table and the row is
-    written to the quarantine folder with its reason.  Partitioned by
-    ``session_date``; only touched sessions' dates are rewritten.  Vendor
-    spellings of the columns are accepted and vendor extras dropped.
-    Quarantined rows are partitioned by session date and ``batch_id``, so a
-    retried batch replaces its own rows and batches accumulate.
-    """
-    polled = polled_minute_bars(normalize_bars(raw, keep=POLL_COLUMNS))
-    rejected = upsert_partitions(
-        spark, polled, bars_path, MINUTE_KEY, "fetched_at", "session_date", keep=~halted(polled)
-    )
-    write_table(
-        rejected.withColumns({"reason": F.lit("null_price"), "batch": F.lit(batch_id)}),
-        quarantine_path,
-        partition_by=["session_date", "batch"],
-    )
+def polled_rows(raw: DataFrame) -> DataFrame:
+    """Polled rows in vendor or own spelling, with extras dropped and times localised, every fetch kept."""
+    bars = localize_bars(normalize_bars(raw, keep=POLL_COLUMNS)).withColumn("volume", F.col("volume").cast("double"))
+    return bars.select(*MINUTE_BAR_COLUMNS)
 
 
 def minute_bars_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -64,12 +47,12 @@ def minute_bars_ingest(spark: SparkSession, root: str) -> DataFrame:
     stopped run resumes without losing or repeating a poll) and return the
     accepted bars table it maintains."""
     from candela.sources.tables import stream_source
-    from candela.streaming.minute_feed import feed_paths, start_minute_feed
+    from candela.streaming.minute_feed import read_feed, start_minute_feed
 
     out = run_folder(spark, "minute_bars_ingest")
-    q = start_minute_feed(spark, stream_source(root, "minute_bars"), out, f"{out}/checkpoint", stages=())
+    q = start_minute_feed(spark, stream_source(spark, root, "minute_bars"), out, f"{out}/checkpoint", stages=())
     q.awaitTermination()
-    return spark.read.parquet(feed_paths(out)["bars"]).select(*MINUTE_BAR_COLUMNS)
+    return read_feed(spark, out, "bars").select(*MINUTE_BAR_COLUMNS)
 
 
 def localize_time(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators import evaluation as ev
-from candela.operators import lstm
 from candela.operators import modeling as mdl
-from candela.operators import sarima
 from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars, feature_rows, model_rows
 from candela.sources.served_models import save_models, select_model
 from candela.sources.sinks import run_folder
@@ -35,14 +32,20 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_linear_fit(spark: SparkSession, rows: DataFrame, model_path: str, name: str) -> DataFrame:
-    """Fit per symbol, save the models (dialect offline) and return the metrics."""
+    """Fit per symbol, save the models as served ones of dialect offline and return the metrics."""
     models, metrics = mdl.fit_linear(rows)
+    trained = rows.filter("split = 'train'").groupBy("symbol").agg(
+        F.min("bar_date").alias("train_start"), F.max("bar_date").alias("train_end")
+    )
+    full_name = F.concat(F.lit(f"{name}_"), F.col("symbol"))
     save_models(
-        models.withColumns(
+        models.join(trained, "symbol").withColumns(
             {
-                "model_name": F.concat(F.lit(f"{name}_"), F.col("symbol")),
+                "model_id": F.xxhash64(full_name, F.current_timestamp()),
+                "model_name": full_name,
                 "dialect": F.lit("offline"),
                 "trained_at": F.current_timestamp(),
+                "status": F.lit("active"),
             }
         ),
         model_path,
@@ -73,71 +76,3 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
     return mdl.sequence_windows(mdl.with_time_split(model_rows(spark, root)))
-
-
-def sarima_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Seasonal ARIMA (2,1,2)(1,1,1,5) on log close per symbol: forecasts of the
-    last 20% are written to the run folder; the per-symbol score is returned."""
-    rows = sarima.sarima_fit_forecast(clean_bars(spark, root))
-    sarima.forecast_rows(rows).write.mode("overwrite").parquet(run_folder(spark, "sarima") + "/forecasts")
-    return sarima.score_forecasts(rows)
-
-
-# ------------------------------------------------------------- sequence model
-
-_TRAINED: dict[tuple, tuple] = {}
-
-LSTM_MODEL_NAME = "seq_lstm_128_64_32"
-
-
-def lstm_sequences(spark: SparkSession, root: str) -> DataFrame:
-    return mdl.sequence_windows(mdl.with_time_split(model_rows(spark, root)))
-
-
-def trained_lstm(spark: SparkSession, root: str, cfg: lstm.LSTMConfig = lstm.LSTMConfig()):
-    """Train the sequence model on the data folder once per application and
-    store its weights; later calls in the same application reuse them."""
-    key = (spark.sparkContext.applicationId, root, cfg)
-    if key not in _TRAINED:
-        state = lstm.train(lstm_sequences(spark, root), cfg)
-        path = run_folder(spark, "lstm") + "/weights"
-        lstm.save_weights(spark, state.params, path)
-        _TRAINED[key] = (state, path)
-    return _TRAINED[key]
-
-
-def lstm_predictions(spark: SparkSession, root: str, params, cfg: lstm.LSTMConfig = lstm.LSTMConfig()) -> DataFrame:
-    """Next-close predictions in price units for every window, with the actual close."""
-    seq = lstm_sequences(spark, root)
-    scaled = lstm.predict(seq, params, cfg)
-    rows = mdl.with_time_split(model_rows(spark, root))
-    close_scaler = mdl.scaler_table(rows, ["close"]).select("symbol", "mean", "scale")
-    return (
-        scaled.join(seq.select("symbol", "bar_date", "split"), ["symbol", "bar_date"])
-        .join(close_scaler, "symbol")
-        .join(rows.select("symbol", "bar_date", F.col("close").alias("actual")), ["symbol", "bar_date"])
-        .select(
-            "symbol", "bar_date", "split", "actual",
-            (F.col("predicted_scaled") * F.col("scale") + F.col("mean")).alias("predicted"),
-        )
-    )
-
-
-def score_lstm(spark: SparkSession, root: str) -> DataFrame:
-    """Scale, window, predict and unscale with the trained weights (trained here if needed)."""
-    _, path = trained_lstm(spark, root)
-    return lstm_predictions(spark, root, lstm.load_weights(spark, path))
-
-
-def lstm_price_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the 128-64-32 LSTM and report its accuracy per symbol and split."""
-    state, _ = trained_lstm(spark, root)
-    preds = lstm_predictions(spark, root, state.params).withColumnRenamed("bar_date", "target_date")
-    report = ev.evaluation_report(preds, keys=("symbol", "split"))
-    return report.withColumn("model_name", F.lit(LSTM_MODEL_NAME)).select("model_name", *report.columns)
-
-
-def lstm_training_history(spark: SparkSession, root: str) -> DataFrame:
-    """Huber loss and MAE of training and validation windows per epoch."""
-    state, _ = trained_lstm(spark, root)
-    return lstm.history_frame(spark, state)

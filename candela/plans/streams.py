@@ -28,11 +28,13 @@ STREAM_SNAPSHOT_COLUMNS = (
 def run_trade_bars(spark: SparkSession, root: str, out: str, allowed_lateness: str = "10 minutes") -> str:
     """Run the bar stream over the stored trades, then flush the open windows."""
     bars_path = f"{out}/bars"
-    q = tb.start_trade_bars(spark, stream_source(root, "ticks"), bars_path, f"{out}/checkpoint", allowed_lateness)
+    q = tb.start_trade_bars(spark, stream_source(spark, root, "ticks"), bars_path, f"{out}/checkpoint", allowed_lateness)
+    late = tb.start_late_trades(spark, stream_source(spark, root, "ticks"), f"{out}/late", f"{out}/late_checkpoint", allowed_lateness)
     q.awaitTermination()
+    late.awaitTermination()
     tb.flush_open_bars(spark, read_table(spark, root, "ticks"), bars_path, tb.final_watermark(q), allowed_lateness)
     feed = spark.createDataFrame(
-        [(q.id, tb.late_trade_count(q), tb.final_watermark(q))], "query_id string, late_trades long, watermark string"
+        [(q.id, tb.late_trade_count(spark, f"{out}/late"), tb.final_watermark(q))], "query_id string, late_trades long, watermark string"
     )
     feed.write.mode("append").parquet(f"{out}/feed_metrics")
     return bars_path
@@ -43,27 +45,27 @@ def tick_bars_stream(spark: SparkSession, root: str) -> DataFrame:
     return tb.read_trade_bars(spark, run_trade_bars(spark, root, out))
 
 
-def _minute_feed(spark: SparkSession, root: str, name: str, stages) -> dict[str, str]:
+def _minute_feed(spark: SparkSession, root: str, name: str, stages) -> str:
     out = run_folder(spark, name)
     models = lambda: read_table(spark, root, "served_models")
-    q = mf.start_minute_feed(spark, stream_source(root, "minute_bars"), out, f"{out}/checkpoint", models, stages=stages)
+    q = mf.start_minute_feed(spark, stream_source(spark, root, "minute_bars"), out, f"{out}/checkpoint", models, stages=stages)
     q.awaitTermination()
-    return mf.feed_paths(out)
+    return out
 
 
 def stream_live_features(spark: SparkSession, root: str) -> DataFrame:
-    paths = _minute_feed(spark, root, "stream_live_features", ("features",))
-    return spark.read.parquet(paths["features"]).select(*LIVE_STREAM_COLUMNS)
+    out = _minute_feed(spark, root, "stream_live_features", ("features",))
+    return mf.read_feed(spark, out, "features").select(*LIVE_STREAM_COLUMNS)
 
 
 def stream_predictions(spark: SparkSession, root: str) -> DataFrame:
-    paths = _minute_feed(spark, root, "stream_predictions", ("features", "predictions"))
-    return spark.read.parquet(paths["predictions"]).select(*PREDICTION_COLUMNS)
+    out = _minute_feed(spark, root, "stream_predictions", ("features", "predictions"))
+    return mf.read_feed(spark, out, "predictions").select(*PREDICTION_COLUMNS)
 
 
 def stream_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    paths = _minute_feed(spark, root, "stream_snapshot", ("features", "predictions", "snapshots"))
-    return spark.read.parquet(paths["snapshots"]).select(*STREAM_SNAPSHOT_COLUMNS)
+    out = _minute_feed(spark, root, "stream_snapshot", ("features", "predictions", "snapshots"))
+    return mf.read_feed(spark, out, "snapshots").select(*STREAM_SNAPSHOT_COLUMNS)
 
 
 def tick_stream_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -72,4 +74,4 @@ def tick_stream_snapshot(spark: SparkSession, root: str) -> DataFrame:
     models = lambda: read_table(spark, root, "served_models")
     q = mf.start_bar_sessions(spark, bars_path, f"{out}/sessions", f"{out}/sessions_checkpoint", models)
     q.awaitTermination()
-    return spark.read.parquet(mf.feed_paths(f"{out}/sessions")["snapshots"]).select(*STREAM_SNAPSHOT_COLUMNS)
+    return mf.read_feed(spark, f"{out}/sessions", "snapshots").select(*STREAM_SNAPSHOT_COLUMNS)

@@ -9,8 +9,7 @@ from candela.operators import bars as tb
 from candela.operators import indicators as ind
 from candela.operators.profiling import tick_quality_report as quality
 from candela.operators.sessions import rsi_signal_label, rsi_status_columns
-from candela.plans.common import MAX_SERIES_ROWS, series_bucket
-from candela.sources.sinks import checkpoint_root, run_folder, write_table
+from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_table
 
 HOURLY_FEATURE_COLUMNS = ("symbol", "bar_ts", "open", "high", "low", "close", "volume") + ind.OFFLINE_FEATURES
@@ -25,18 +24,13 @@ def tick_bars(spark: SparkSession, root: str, interval: str = "1 minute") -> Dat
     return tb.tick_bars(_trades(spark, root), interval)
 
 
-def hourly_features_from_ticks(spark: SparkSession, root: str, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
+def hourly_features_from_ticks(spark: SparkSession, root: str) -> DataFrame:
     """The 22 offline features on hourly bars built from trades.
 
-    The bars are checkpointed once (they are read to size the longest series
-    and again by the features); a series longer than ``max_series_rows`` -
-    a hot symbol with a long history - switches the windows to calendar-month
-    buckets, so no task holds a whole series.
+    A series has at most one bar per hour, whatever the number of trades.
     """
-    checkpoint_root(spark)
-    hourly = tb.tick_bars(_trades(spark, root), "1 hour").checkpoint(eager=True)
-    bucket = series_bucket(hourly, ["symbol"], F.date_trunc("month", "bar_ts"), max_series_rows)
-    return ind.offline_features(hourly, ["symbol"], "bar_ts", bucket=bucket).select(*HOURLY_FEATURE_COLUMNS)
+    hourly = tb.tick_bars(_trades(spark, root), "1 hour")
+    return ind.offline_features(hourly, ["symbol"], "bar_ts").select(*HOURLY_FEATURE_COLUMNS)
 
 
 def overbought_screen(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candela.operators.indicators import MODEL_INPUTS
+from candela.sources.tables import SCHEMAS
 
 # Validation labels, in the order the checks run.
 PROBLEMS = ("empty", "length_mismatch", "repeated_feature", "unknown_feature", "not_finite")
@@ -139,24 +139,11 @@ def select_model(
     )
 
 
-MODEL_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("model_name", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("dialect", T.StringType()),
-        T.StructField("features", T.ArrayType(T.StringType())),
-        T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("trained_at", T.TimestampType()),
-    ]
-)
-
-
 def save_models(models: DataFrame, path: str) -> None:
-    """Store fitted models (ordered features, coefficients, intercept, dialect)."""
-    models.select(*[f.name for f in MODEL_TABLE_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+    """Store fitted models with every column that serving them needs."""
+    models.select(*SCHEMAS["served_models"].fieldNames()).write.mode("overwrite").parquet(path)
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored model table; fails if the path holds none."""
-    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(path)
+    return spark.read.schema(SCHEMAS["served_models"]).parquet(path)

@@ -1,4 +1,4 @@
-"""Writing tables: overwrite, partition overwrite and key upserts.
+"""Writing tables: overwrite, partition overwrite and versions by batch.
 
 Jobs write to locations their caller names.  ``run_folder`` gives a fresh,
 uniquely named folder under the session's checkpoint directory for callers
@@ -68,43 +68,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def upsert_partitions(
-    spark: SparkSession,
-    new: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    version: str,
-    partition_by: str,
-    keep=None,
-) -> DataFrame:
-    """Merge ``new`` into the parquet table at ``path`` by ``keys``.
-
-    Only partitions (values of ``partition_by``) that ``new`` touches are read
-    and rewritten.  Within a key the row with the greatest ``version`` wins,
-    so applying the same rows twice, or in several batches, gives one result.
-    ``keep`` (a column predicate) selects which winning rows stay in the
-    table; winners it rejects remove older rows of their key.  Returns the
-    rejected winners.
-    The merged rows are checkpointed first (to the session's checkpoint
-    directory) so the table is never read and overwritten in one plan.
+def write_version(df: DataFrame, path: str, date: str, batch: int) -> None:
+    """Add what batch ``batch`` says about each date it covers; a retried batch replaces its own rows only."""
+    write_table(df.withColumn("batch", F.lit(batch).cast("long")), path, partition_by=[date, "batch"])
+
+
+def read_version(spark: SparkSession, path: str, versions: DataFrame, date: str) -> DataFrame:
+    """The rows of the batch that ``versions`` (``date`` and ``batch``) names for each date.
+
+    A date whose latest batch left no rows has none, whatever earlier batches wrote.
     """
-    cols = new.columns
-    if table_exists(spark, path):
-        touched = new.select(partition_by).distinct()
-        old = (
-            spark.read.schema(new.schema).parquet(path)
-            .join(touched, partition_by, "left_semi")
-            .select(*cols)
-        )
-        merged = new.unionByName(old)
-    else:
-        merged = new
-    rest = [c for c in cols if c not in keys]
-    latest = merged.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(version)).alias("__r")).select(
-        *keys, *[F.col(f"__r.{c}").alias(c) for c in rest]
-    ).select(*cols)
-    checkpoint_root(spark)
-    staged = latest.checkpoint(eager=True)
-    kept = staged if keep is None else staged.filter(keep)
-    write_table(kept, path, partition_by=[partition_by])
-    return staged.limit(0) if keep is None else staged.filter(~keep)
+    latest = versions.groupBy(date).agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(path).join(latest, [date, "batch"], "left_semi").drop("batch")

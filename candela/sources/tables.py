@@ -76,11 +76,13 @@ def read_table(spark: SparkSession, root: str, name: str, nan_as_null: bool = Tr
     return globals()["nan_as_null"](df) if nan_as_null else df
 
 
-def stream_source(root: str, name: str) -> str:
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
     """A path the file stream source accepts for table ``name``: its folder of
-    parquet files, or a glob matching the single file when it is one."""
+    parquet files, or a pattern for exactly the one file that it is."""
     path = table_path(root, name)
-    return path if os.path.isdir(path) else path + "*"
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if files.getFileStatus(place).isDirectory() else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -92,5 +94,5 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table exactly as stored, NaN included (for profiling of raw data)."""
-    return read_table(spark, root, name, nan_as_null=False)
+    """Read a table exactly as stored: its own columns and types, NaN included."""
+    return spark.read.parquet(table_path(root, name))

@@ -1,14 +1,13 @@
 """The polled minute feed as a stream: bars, live features, predictions, snapshots.
 
-Each micro-batch of polled rows is upserted into the accepted bars table
-(latest fetch wins, halted bars are quarantined).  Then, for the session
-dates the batch touched, the live features, the predictions of the served
-model (re-read every batch, so a newly activated model takes over at the
-next batch) and the session snapshots are recomputed from the bars table and
-written with dynamic partition overwrite.  Every step is a function of the
-bars table, so a retried batch rewrites the same partitions with the same
-rows, a late or revised bar repairs its whole session, and no per-session
-state has to be kept or released.
+Polled rows are kept as they came, each micro-batch in a partition of its own.
+For the session dates that a batch touches, the bars are derived anew from the
+latest fetch of every bar, and live features, predictions of the served model
+(re-read every batch) and session snapshots from the bars.  These are added as
+the batch's version of the dates, and one last small write makes the version
+current.  So a stopped or retried batch loses and repeats nothing, a late
+fetch never undoes a later one, and a date without bars left shows none.
+Superseded versions stay in the folders until their owner removes them.
 """
 
 from __future__ import annotations
@@ -19,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candela.operators.cleaning import polled_minute_bars
+from candela.operators.cleaning import halted
 from candela.operators.indicators import MODEL_INPUTS, live_features
 from candela.operators.scoring import score, with_prediction_errors
 from candela.operators.sessions import market_snapshot
-from candela.plans.intraday import PREDICTION_COLUMNS, run_minute_ingest
+from candela.plans.intraday import PREDICTION_COLUMNS, polled_rows
 from candela.sources.served_models import select_model
-from candela.sources.sinks import table_exists, write_table
+from candela.sources.sinks import checkpointed, read_version, write_table, write_version
 from candela.sources.tables import read_stream
 
 LIVE_TABLE_COLUMNS = (
@@ -35,33 +34,44 @@ LIVE_TABLE_COLUMNS = (
 
 
 def feed_paths(out_dir: str) -> dict[str, str]:
-    return {n: f"{out_dir}/{n}" for n in ("bars", "quarantine", "features", "predictions", "snapshots")}
+    names = ("polls", "bars", "quarantine", "features", "predictions", "snapshots", "versions")
+    return {n: f"{out_dir}/{n}" for n in names}
+
+
+def read_feed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current rows of one of the feed's tables: bars, quarantine, features, predictions or snapshots."""
+    paths = feed_paths(out_dir)
+    return read_version(spark, paths[name], spark.read.parquet(paths["versions"]), "session_date")
 
 
 def refresh_sessions(
     spark: SparkSession,
     bars: DataFrame,
-    dates: Sequence,
     paths: dict[str, str],
     models: Callable[[], DataFrame] | None,
     model_name: str,
     stages: Sequence[str],
+    batch_id: int,
 ) -> None:
-    """Recompute and rewrite the derived tables for the given session dates."""
-    if not dates:
+    """Add the batch's version of the tables derived from ``bars``, computing the features once."""
+    if not stages:
         return
-    touched = bars.filter(F.col("session_date").isin(list(dates)))
-    feats = live_features(touched).select(*LIVE_TABLE_COLUMNS)
+    feats = checkpointed(live_features(bars).select(*LIVE_TABLE_COLUMNS))
     if "features" in stages:
-        write_table(feats, paths["features"], partition_by=["session_date"])
+        write_version(feats, paths["features"], "session_date", batch_id)
     if models is None or not ({"predictions", "snapshots"} & set(stages)):
         return
     model = select_model(models(), model_name, MODEL_INPUTS)
     scored = with_prediction_errors(score(feats, model), scored_at=F.current_timestamp())
     if "predictions" in stages:
-        write_table(scored.select(*PREDICTION_COLUMNS), paths["predictions"], partition_by=["session_date"])
+        write_version(scored.select(*PREDICTION_COLUMNS), paths["predictions"], "session_date", batch_id)
     if "snapshots" in stages:
-        write_table(market_snapshot(scored), paths["snapshots"], partition_by=["session_date"])
+        write_version(market_snapshot(scored), paths["snapshots"], "session_date", batch_id)
+
+
+def publish(dates: DataFrame, paths: dict[str, str], batch_id: int) -> None:
+    """Make the batch's version of ``dates`` the current one."""
+    write_table(dates.select("session_date", F.lit(batch_id).cast("long").alias("batch")), paths["versions"], partition_by=["batch"])
 
 
 def process_polls(
@@ -73,12 +83,22 @@ def process_polls(
     stages: Sequence[str],
     batch_id: int = 0,
 ) -> None:
-    """One micro-batch: upsert the polls, then refresh the sessions of their dates."""
-    run_minute_ingest(spark, polls, paths["bars"], paths["quarantine"], batch_id)
-    dates = [r.session_date for r in polled_minute_bars(polls).select("session_date").distinct().collect()]
-    if table_exists(spark, paths["bars"]):
-        bars = spark.read.parquet(paths["bars"])
-        refresh_sessions(spark, bars, dates, paths, models, model_name, stages)
+    """One micro-batch: keep the polls, then derive everything anew for their dates."""
+    rows = polled_rows(polls)
+    write_version(rows, paths["polls"], "session_date", batch_id)
+    schema = rows.schema.add("batch", "long")
+    kept = spark.read.schema(schema).parquet(paths["polls"])
+    dates = checkpointed(kept.filter(F.col("batch") == batch_id).select("session_date").distinct())
+    known = kept.filter(F.col("batch") <= batch_id).join(dates, "session_date", "left_semi")
+    rest = [c for c in rows.columns if c not in ("symbol", "bar_ts")]
+    latest = known.groupBy("symbol", "bar_ts").agg(F.max_by(F.struct(*rest), "fetched_at").alias("l"))
+    latest = checkpointed(latest.select("symbol", "bar_ts", *[F.col(f"l.{c}").alias(c) for c in rest]).select(*rows.columns))
+    bars = latest.filter(~halted(latest))
+    write_version(bars, paths["bars"], "session_date", batch_id)
+    set_aside = latest.filter(halted(latest)).withColumn("reason", F.lit("null_price"))
+    write_version(set_aside, paths["quarantine"], "session_date", batch_id)
+    refresh_sessions(spark, bars, paths, models, model_name, stages, batch_id)
+    publish(dates, paths, batch_id)
 
 
 def start_minute_feed(
@@ -96,7 +116,7 @@ def start_minute_feed(
     """Start the minute-feed stream from poll files at ``source``.
 
     ``models`` returns the served model table when called; it is called once
-    per batch.  Outputs go to the folders of ``feed_paths(out_dir)``.
+    per batch.  ``read_feed`` reads the outputs.
     """
     paths = feed_paths(out_dir)
     polls = read_stream(spark, source, "minute_bars", max_files)
@@ -136,13 +156,15 @@ def start_bar_sessions(
         return df.withColumn("session_date", wall.cast("date")).filter((minutes >= 570) & (minutes < 960))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        dates = [r.session_date for r in regular(df).select("session_date").distinct().collect()]
+        touched = checkpointed(regular(df).select("session_date").distinct())
+        dates = [r.session_date for r in touched.collect()]
         if not dates:
             return
         from candela.streaming.trade_bars import read_trade_bars
 
         bars = regular(read_trade_bars(spark, bars_source, dates)).select(*BAR_COLUMNS[:7], "session_date")
-        refresh_sessions(spark, bars, dates, paths, models, model_name, ("snapshots",))
+        refresh_sessions(spark, bars, paths, models, model_name, ("snapshots",), batch_id)
+        publish(touched, paths, batch_id)
 
     stream = spark.readStream.schema(schema).parquet(bars_source)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candela.functions.columns import instant_to_wall
 from candela.operators.bars import BAR_COLUMNS, aggregate_bars, usable_trades
-from candela.sources.tables import read_stream
+from candela.sources.tables import SCHEMAS, read_stream
 
 FLUSH_BATCH = -1
 
@@ -37,12 +38,7 @@ def accepted_trades(ticks: DataFrame, allowed_lateness: str = "10 minutes") -> D
 
 def stream_bars(ticks: DataFrame, allowed_lateness: str = "10 minutes") -> DataFrame:
     """The streaming bar plan over a streaming trade frame."""
-    observed = ticks.observe(
-        "trade_feed",
-        F.count(F.lit(1)).alias("trades_read"),
-        F.count_if(_late(allowed_lateness)).alias("late_trades"),
-    )
-    usable = observed.filter(F.col("price").isNotNull() & (F.col("price") > 0) & ~_late(allowed_lateness))
+    usable = ticks.filter(F.col("price").isNotNull() & (F.col("price") > 0) & ~_late(allowed_lateness))
     deduped = usable.withWatermark("trade_ts", allowed_lateness).dropDuplicatesWithinWatermark(["tick_id"])
     order = F.struct("trade_ts", "tick_id")
     return (
@@ -60,8 +56,9 @@ def stream_bars(ticks: DataFrame, allowed_lateness: str = "10 minutes") -> DataF
 
 
 def _write_batch(bars: DataFrame, path: str, batch: int) -> None:
+    """Write bars by New York date, which does not depend on the session's time zone."""
     (
-        bars.withColumns({"bar_date": F.to_date("bar_ts"), "batch": F.lit(batch)})
+        bars.withColumns({"bar_date": instant_to_wall("bar_ts").cast("date"), "batch": F.lit(batch)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bar_date", "batch")
@@ -95,15 +92,24 @@ def start_trade_bars(
     return writer.start()
 
 
-def late_trade_count(query: StreamingQuery) -> int:
-    """Trades dropped as late over the progress reports the query still holds."""
-    total = 0
-    for p in query.recentProgress:
-        m = (p.get("observedMetrics") or {}).get("trade_feed")
-        if m is not None:
-            row = m.asDict() if hasattr(m, "asDict") else dict(m)
-            total += int(row.get("late_trades") or 0)
-    return total
+def start_late_trades(
+    spark: SparkSession, source: str, late_path: str, checkpoint: str, allowed_lateness: str = "10 minutes",
+    available_now: bool = True, processing_time: str = "60 seconds", max_files: int | None = None,
+) -> StreamingQuery:
+    """Keep every trade that the bar stream drops as late in a table of its own.
+
+    The checkpointed file sink writes each one once, over any number of
+    batches and restarts.
+    """
+    late = read_stream(spark, source, "ticks", max_files).filter(_late(allowed_lateness))
+    writer = late.writeStream.format("parquet").option("path", late_path).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def late_trade_count(spark: SparkSession, late_path: str) -> int:
+    """Trades dropped as late so far, replays counted once."""
+    return spark.read.schema(SCHEMAS["ticks"]).parquet(late_path).select("tick_id").distinct().count()
 
 
 def final_watermark(query: StreamingQuery) -> str | None:
@@ -123,9 +129,11 @@ def flush_open_bars(
     Bars whose window ends after ``watermark`` are computed in batch from the
     accepted trades and written as the flush partition.
     """
+    cutoff = F.lit(watermark).cast("timestamp")
+    if watermark:  # before replays are removed, so only the last minutes are read; replays are equal in all columns
+        ticks = ticks.filter(F.col("trade_ts") > cutoff - F.expr("INTERVAL 1 MINUTE"))
     bars = aggregate_bars(usable_trades(accepted_trades(ticks, allowed_lateness)), "1 minute")
     if watermark:
-        cutoff = F.lit(watermark).cast("timestamp")
         bars = bars.filter(F.col("bar_ts") + F.expr("INTERVAL 1 MINUTE") > cutoff)
     _write_batch(bars, bars_path, FLUSH_BATCH)
 
@@ -133,7 +141,7 @@ def flush_open_bars(
 def read_trade_bars(spark: SparkSession, bars_path: str, dates=None) -> DataFrame:
     """The bars table, one row per (symbol, bar_ts), streamed bars winning over flushed ones.
 
-    ``dates`` restricts the read to those UTC bar dates (partition pruning).
+    ``dates`` restricts the read to those New York dates (partition pruning).
     """
     df = spark.read.parquet(bars_path)
     if dates is not None:

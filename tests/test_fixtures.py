@@ -264,49 +264,13 @@ def test_served_model_checks(spark):
         select_model(df, "missing", ind.MODEL_INPUTS)
 
 
-def test_bucketed_long_series_equals_whole_series(spark):
-    rng = np.random.default_rng(11)
-    rows = []
-    start = dt.datetime(2020, 1, 1)
-    for sym, n in (("LONG", 4000), ("SHORT", 35)):
-        c = 100.0
-        for i in range(n):
-            c = max(1.0, c + rng.normal(0, 1))
-            hi, lo = c + abs(rng.normal(0, 0.5)), c - abs(rng.normal(0, 0.5))
-            rows.append((sym, start + dt.timedelta(hours=i), c + rng.normal(0, 0.2), hi, lo, c, float(rng.integers(0, 1000))))
-    df = spark.createDataFrame(rows, "symbol string, bar_ts timestamp, open double, high double, low double, close double, volume double")
-    whole = ind.offline_features(df, ["symbol"], "bar_ts").orderBy("symbol", "bar_ts").toPandas()
-    for bucket in (F.date_trunc("day", "bar_ts"), F.date_trunc("month", "bar_ts")):
-        split = ind.offline_features(df, ["symbol"], "bar_ts", bucket=bucket).orderBy("symbol", "bar_ts").toPandas()
-        cols = list(ind.OFFLINE_FEATURES)
-        assert len(split) == len(whole)
-        assert np.allclose(split[cols].to_numpy(float), whole[cols].to_numpy(float), rtol=1e-10, atol=1e-9, equal_nan=True)
-
-
-def test_feature_jobs_split_long_series_exactly(spark, sf001):
-    from candela.plans import daily, trades
-
-    whole = trades.hourly_features_from_ticks(spark, sf001).toPandas().sort_values(["symbol", "bar_ts"]).reset_index(drop=True)
-    split = trades.hourly_features_from_ticks(spark, sf001, max_series_rows=50).toPandas().sort_values(["symbol", "bar_ts"]).reset_index(drop=True)
-    cols = list(ind.OFFLINE_FEATURES)
-    assert np.allclose(split[cols].to_numpy(float), whole[cols].to_numpy(float), rtol=1e-10, atol=1e-9)
-    import tempfile
-
-    from candela.plans.common import clean_bars
-
-    bars = clean_bars(spark, sf001)
-    a = spark.read.parquet(daily.run_feature_build(spark, bars, tempfile.mkdtemp() + "/f")).toPandas().sort_values(["symbol", "bar_date"]).reset_index(drop=True)
-    b = spark.read.parquet(daily.run_feature_build(spark, bars, tempfile.mkdtemp() + "/f", max_series_rows=10)).toPandas().sort_values(["symbol", "bar_date"]).reset_index(drop=True)
-    assert np.allclose(a[cols].to_numpy(float), b[cols].to_numpy(float), rtol=1e-10, atol=1e-9)
-
-
 def test_feature_build_rejects_repeated_keys(spark):
     import tempfile
 
-    from candela.plans.daily import DuplicateKeyError, run_feature_build
+    from candela.plans.daily import DUPLICATE_KEY, run_feature_build
 
     bars = rising(spark, n=5).unionByName(rising(spark, n=1))
-    with pytest.raises(DuplicateKeyError):
+    with pytest.raises(Exception, match=DUPLICATE_KEY):
         run_feature_build(spark, bars, tempfile.mkdtemp() + "/f")
 
 
@@ -319,25 +283,6 @@ def test_trades_at_one_instant_break_ties_by_id(spark):
     assert (r.open, r.close, r.trades) == (10.0, 12.0, 3)
 
 
-def test_later_halted_fetch_removes_accepted_bar(spark):
-    import tempfile
-
-    from candela.plans.intraday import run_minute_ingest
-    from candela.sources.tables import SCHEMAS
-
-    bt = dt.datetime(2026, 3, 2, 10, 0)
-    f1, f2 = dt.datetime(2026, 3, 2, 15, 1), dt.datetime(2026, 3, 2, 15, 5)
-    # Made-up polls of one bar: first a normal fetch, later a halted one.
-    first = spark.createDataFrame([("Q", bt, 1.0, 1.0, 1.0, 1.0, 10, 0.0, 0.0, f1), ("Q", bt + dt.timedelta(minutes=1), 2.0, 2.0, 2.0, 2.0, 5, 0.0, 0.0, f1)], SCHEMAS["minute_bars"])
-    later = spark.createDataFrame([("Q", bt, None, None, None, None, 0, 0.0, 0.0, f2)], SCHEMAS["minute_bars"])
-    out = tempfile.mkdtemp(prefix="ingest-")
-    run_minute_ingest(spark, first, out + "/bars", out + "/q", batch_id=0)
-    run_minute_ingest(spark, later, out + "/bars", out + "/q", batch_id=1)
-    bars = spark.read.parquet(out + "/bars").collect()
-    assert [r.close for r in bars] == [2.0]
-    assert spark.read.parquet(out + "/q").count() == 1
-
-
 def test_restated_null_close_wins_then_fills(spark):
     t0, t1 = dt.datetime(2024, 2, 1, 8), dt.datetime(2024, 2, 2, 8)
     # Made-up lines: day 2 is restated later with a missing close.

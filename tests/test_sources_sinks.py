@@ -12,7 +12,10 @@ from candela.operators import evaluation as ev
 from candela.operators.cleaning import localize_bars
 from candela.plans.common import clean_bars
 from candela.plans.forecasts import pairs, store_report
-from candela.sources.served_models import load_models, save_models
+from candela.operators.modeling import LINEAR_FEATURES
+from candela.plans.models import run_linear_fit
+from candela.sources.served_models import load_models, select_model
+from candela.sources.tables import read_stored
 from candela.sources.sinks import write_table
 from candela.sources.vendor import normalize_bars, read_vendor_csv
 from compare import assert_same
@@ -33,14 +36,25 @@ def test_vendor_csv_round_trip(spark, sf0001):
     assert_same(got.toPandas(), bars.toPandas())
 
 
-def test_model_table_round_trip(spark):
-    # Made-up fitted model rows.
-    rows = [("linear_same_bar_AAA", "AAA", "offline", ["open", "ema_5"], [0.4, 0.6], 0.1, dt.datetime(2026, 3, 1))]
-    models = spark.createDataFrame(rows, "model_name string, symbol string, dialect string, features array<string>, coefficients array<double>, intercept double, trained_at timestamp")
+def test_fitted_models_can_be_served(spark):
+    # Made-up bars: the close is a mix of two features, and volume is always missing.
+    rows = [("AAA", dt.date(2026, 1, 1) + dt.timedelta(days=i), float(i % 7), float(i % 5), None, 2.0 * (i % 7) - (i % 5) + 3, "test" if i % 5 == 4 else "train") for i in range(60)]
+    data = spark.createDataFrame(rows, "symbol string, bar_date date, open double, high double, volume double, close double, split string")
+    for f in LINEAR_FEATURES:
+        if f not in data.columns:
+            data = data.withColumn(f, F.lit(None).cast("double"))
     path = os.path.join(tempfile.mkdtemp(prefix="models-"), "m")
-    save_models(models, path)
-    back = load_models(spark, path).collect()[0]
-    assert back.features == ["open", "ema_5"] and back.coefficients == [0.4, 0.6] and back.dialect == "offline"
+    report = run_linear_fit(spark, data, path, "mix").collect()
+    assert [r.features for r in report] == [["open", "high"]] and report[0].test_rmse < 1e-8
+    model = select_model(load_models(spark, path), "mix_AAA", LINEAR_FEATURES, dialect="offline")
+    worst = data.select(F.max(F.abs(model.prediction() - F.col("close")))).first()[0]
+    assert worst < 1e-8
+
+
+def test_stored_schema_is_reported(spark):
+    folder = tempfile.mkdtemp(prefix="stored-")
+    spark.createDataFrame([(1, "x")], "tick_id long, extra string").write.parquet(f"{folder}/ticks.parquet")
+    assert read_stored(spark, folder, "ticks").columns == ["tick_id", "extra"]
 
 
 def test_report_rerun_replaces_its_partition(spark, sf0001):

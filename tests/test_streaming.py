@@ -60,6 +60,9 @@ def test_trade_bar_stream_restart_equals_batch(spark):
     q = tb.start_trade_bars(spark, src, bars_path, ckpt, max_files=1)
     q.awaitTermination()
     tb.flush_open_bars(spark, ticks, bars_path, tb.final_watermark(q))
+    for _ in range(2):  # a restart adds nothing
+        tb.start_late_trades(spark, src, out + "/late", out + "/late-ckpt", max_files=1).awaitTermination()
+    assert tb.late_trade_count(spark, out + "/late") == 1
     got = tb.read_trade_bars(spark, bars_path)
     want = tick_bars(tb.accepted_trades(ticks))
     assert_same(got.toPandas(), want.toPandas())
@@ -81,10 +84,52 @@ def test_minute_feed_restart_equals_batch(spark, sf0001):
     _add_file(polls.filter(F.col("fetched_at") > c2), src, 2)
     q = mf.start_minute_feed(spark, src, out, ckpt, stages=("features",), max_files=1)
     q.awaitTermination()
-    got = spark.read.parquet(mf.feed_paths(out)["features"]).select(*LIVE_TABLE_COLUMNS)
+    got = mf.read_feed(spark, out, "features").select(*LIVE_TABLE_COLUMNS)
     want = live_features(accepted_minute_bars(polls)).select(*LIVE_TABLE_COLUMNS)
     assert_same(got.toPandas(), want.toPandas())
     # Bars whose latest fetch is halted were quarantined by some batch and kept.
     halted = {(r.symbol, r.bar_ts) for r in polled_minute_bars(polls).filter(F.col("close").isNull()).collect()}
-    quarantined = {(r.symbol, r.bar_ts) for r in spark.read.parquet(mf.feed_paths(out)["quarantine"]).collect()}
+    quarantined = {(r.symbol, r.bar_ts) for r in mf.read_feed(spark, out, "quarantine").collect()}
     assert halted and halted <= quarantined
+
+
+def _poll(spark, rows):
+    return spark.createDataFrame(
+        [("AAA", dt.datetime(2026, 3, day, 10, 0), c, c, c, c, 5, 0.0, 0.0, dt.datetime(2026, 3, 9, hour)) for day, c, hour in rows],
+        SCHEMAS["minute_bars"],
+    )
+
+
+def test_latest_fetch_wins_in_any_order(spark):
+    # Made-up polls of one bar on each of two dates.
+    out = tempfile.mkdtemp(prefix="polls-order-")
+    paths = mf.feed_paths(out)
+
+    def batch(number, rows):
+        mf.process_polls(spark, _poll(spark, rows), paths, None, "", ("features",), number)
+        return [
+            sorted((r.session_date.day, r.close) for r in mf.read_feed(spark, out, name).collect()) for name in ("bars", "features")
+        ]
+
+    assert batch(0, [(3, 10.0, 1), (4, 20.0, 1)]) == [[(3, 10.0), (4, 20.0)]] * 2
+    # a later fetch halts the only bar of a date
+    assert batch(1, [(3, None, 3)]) == [[(4, 20.0)]] * 2
+    # an older fetch that arrives late does not bring it back
+    assert batch(2, [(3, 11.0, 2)]) == [[(4, 20.0)]] * 2
+    # a retried batch changes nothing
+    assert batch(2, [(3, 11.0, 2)]) == [[(4, 20.0)]] * 2
+    assert batch(3, [(3, 12.0, 4)]) == [[(3, 12.0), (4, 20.0)]] * 2
+
+
+def test_trade_bar_sessions_do_not_depend_on_time_zone(spark, sf0001):
+    from candela.plans.streams import tick_stream_snapshot
+
+    want = tick_stream_snapshot(spark, sf0001).toPandas()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = tick_stream_snapshot(spark, sf0001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    columns = [c for c in want.columns if c != "bar_ts"]
+    assert_same(got[columns], want[columns])
