@@ -69,6 +69,7 @@ def add_text_columns(
     new: T.StructType,
     compute: Callable[[pa.Array], list[pa.Array]],
     keep_text: bool = True,
+    slice_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Append columns that ``compute`` derives from whole texts, a slice of rows at a time.
 
@@ -86,7 +87,7 @@ def add_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, slice_bytes):
                 columns = [part.column(i) for i in back] + compute(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
 

@@ -118,11 +118,12 @@ def fit_toxicity(
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, found = present_ngrams(batch.column("text"), ngrams, sizes)
-            runs = pa.array(np.searchsorted(docs, np.arange(batch.num_rows + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.ListArray.from_arrays(runs, pa.array(found.astype(np.int32)))], names=["label", "found"]
-            )
+            for part in text_slices(batch, "text", 4 << 20):
+                docs, found = present_ngrams(part.column("text"), ngrams, sizes)
+                runs = pa.array(np.searchsorted(docs, np.arange(part.num_rows + 1)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("label"), pa.ListArray.from_arrays(runs, pa.array(found.astype(np.int32)))], names=["label", "found"]
+                )
 
     vector = F.udf(lambda found: SparseVector(len(ngrams), found, ratios[found]), VectorUDT())
     described = rows.mapInArrow(features, "label int, found array<int>")
@@ -137,4 +138,5 @@ SCORED = T.StructType([T.StructField("score", T.DoubleType())])
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Documents with ``score``, the model's probability that the whole text is toxic."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_text_columns(docs, text, SCORED, lambda texts: [pa.array(shared.value.score(texts))], keep_text)
+    # the n-grams of a slice take many times its size
+    return add_text_columns(docs, text, SCORED, lambda texts: [pa.array(shared.value.score(texts))], keep_text, 4 << 20)
