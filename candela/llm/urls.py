@@ -70,7 +70,8 @@ def judge_urls(
     )
     tree = checkpointed(tree)
     totals = tree.agg(F.sum("decided").alias("decided"), F.sum("blocked").alias("blocked")).first()
-    share = (totals["blocked"] or 0) / max(1, totals["decided"] or 0)
+    # at most a half, so that no host is blocked for what others do
+    share = min(0.5, (totals["blocked"] or 0) / max(1, totals["decided"] or 0))
 
     def smoothed(rows: DataFrame) -> DataFrame:
         """Replace every template's share by its own URLs' share, drawn towards the old one."""
