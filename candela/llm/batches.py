@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from candela.runtime import ship_package
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``max_bytes`` at most.
 
     A single longer text forms a run of its own, so temporary arrays stay
@@ -69,7 +69,7 @@ def add_text_columns(
     new: T.StructType,
     compute: Callable[[pa.Array], list[pa.Array]],
     keep_text: bool = True,
-    slice_bytes: int = 16 << 20,
+    slice_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Append columns that ``compute`` derives from whole texts, a slice of rows at a time.
 
@@ -90,5 +90,7 @@ def add_text_columns(
             for part in text_slices(batch, text, slice_bytes):
                 columns = [part.column(i) for i in back] + compute(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
+                del columns
+            pa.default_memory_pool().release_unused()
 
     return kept.mapInArrow(run, schema)
