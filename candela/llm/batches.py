@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +29,14 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) ->
         yield batch.slice(lo, hi - lo)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine: Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The words of every text, where a word is a run of characters other than space and U+0009 to U+000D.
 
@@ -91,6 +100,6 @@ def add_text_columns(
                 columns = [part.column(i) for i in back] + compute(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.fieldNames())
                 del columns
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return kept.mapInArrow(run, schema)

@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.batches import text_slices, words_of
+from candela.llm.batches import release_memory, text_slices, words_of
 from candela.llm.components import components
 from candela.llm.ngrams import spread
 from candela.runtime import ship_package
@@ -245,6 +245,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                 starts, codes = shingle_sets(part.column("text"), words)
                 columns = [part.column("key"), pa.array(np.diff(starts)), pa.array(set_ids(starts, codes))]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "node"])
+            release_memory()
 
     described = checkpointed(texts.mapInArrow(describe, "key long, n long, node long"))
     documents = described.count()
@@ -262,6 +263,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                 seen = np.union1d(seen, own)
                 use = fresh[owner]
                 yield pa.RecordBatch.from_arrays([pa.array(sig[use]), pa.array(nodes[owner[use]])], names=["sig", "node"])
+            release_memory()
 
     signed = texts.mapInArrow(sign, "sig long, node long").repartition("sig").sortWithinPartitions("sig", "node")
     members = checkpointed(signed.mapInArrow(_repeated, "sig long, node long"))
@@ -278,6 +280,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
                 starts, codes = shingle_sets(part.column("text"), words)
                 grams = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(codes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("node"), grams], names=["node", "grams"])
+            release_memory()
 
     sets = checkpointed(chosen.select("node", "text").mapInArrow(gather, "node long, grams array<long>").dropDuplicates(["node"]))
 

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.llm.batches import add_text_columns, text_slices, words_of
+from candela.llm.batches import add_text_columns, release_memory, text_slices, words_of
 from candela.llm.ngrams import distinct_pairs, spread, word_ngrams
 from candela.runtime import ship_package
 from candela.sources.sinks import checkpointed
@@ -104,6 +104,7 @@ def fit_toxicity(
                 is_toxic = part.column("label").to_numpy()[doc] == 1
                 counts = [np.bincount(code[m], minlength=len(names)) for m in (is_toxic, ~is_toxic)]
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in (names, *counts)], names=["ngram", "n1", "n0"])
+            release_memory()
 
     rate1, rate0 = (F.col("n1") + 1) / (toxic + 2), (F.col("n0") + 1) / (clean + 2)
     ratio = F.log(rate1 / rate0)
@@ -121,13 +122,16 @@ def fit_toxicity(
             for part in text_slices(batch, "text"):
                 docs, found = present_ngrams(part.column("text"), ngrams, sizes)
                 runs = pa.array(np.searchsorted(docs, np.arange(part.num_rows + 1)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("label"), pa.ListArray.from_arrays(runs, pa.array(found.astype(np.int32)))], names=["label", "found"]
-                )
-
-    vector = F.udf(lambda found: SparseVector(len(ngrams), found, ratios[found]), VectorUDT())
-    described = rows.mapInArrow(features, "label int, found array<int>")
-    described = checkpointed(described.select(F.col("label").cast("double").alias("label"), vector("found").alias("features")))
+                sparse = [
+                    pa.array(np.zeros(part.num_rows, np.int8)), pa.array(np.full(part.num_rows, len(ngrams), np.int32)),
+                    pa.ListArray.from_arrays(runs, pa.array(found.astype(np.int32))), pa.ListArray.from_arrays(runs, pa.array(ratios[found])),
+                ]
+                vectors = pa.StructArray.from_arrays(sparse, names=VectorUDT.sqlType().fieldNames())
+                yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.float64()), vectors], names=["label", "features"])
+            release_memory()
+
+    described = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])
+    described = checkpointed(rows.mapInArrow(features, described))
     fitted = LogisticRegression(maxIter=50, regParam=1e-4, standardization=False).fit(described)
     return ToxicityModel(ngrams, fitted.coefficients.toArray() * ratios, float(fitted.intercept), sizes)
 
