@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from candela.llm.batches import add_text_columns, binary_array, buffer_of, words_of
+from candela.llm.batches import add_text_columns, binary_array, buffer_of, release_memory, words_of
 
 NEVER = np.int64(1) << 40
 #: Below this code point letters are already in composed form, and lower case
@@ -49,9 +49,11 @@ class BpeCodec:
         spec = json.loads(tokenizer_json)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         end = spec["model"]["end_of_word_suffix"]
-        self._library = Tokenizer.from_str(tokenizer_json)
-        self._special = [t["content"] for t in spec["added_tokens"]]
-        special_ids = {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        special_ids = {i: token for token, i in self._special.items()}
+        # the library only normalises and splits, so it needs no vocabulary of its own
+        bare = spec["model"] | {"vocab": {}, "merges": [], "unk_token": None}
+        self._library = Tokenizer.from_str(json.dumps(spec | {"model": bare, "added_tokens": [], "post_processor": None}))
         size = max([*vocab.values(), *special_ids]) + 1
         names = [""] * size
         for token, i in vocab.items():
@@ -282,7 +284,7 @@ class BpeCodec:
         for token in self._special:
             if token in word:
                 before, _, after = word.partition(token)
-                return np.concatenate((self._encode_odd(before), [self._library.token_to_id(token)], self._encode_odd(after)))
+                return np.concatenate((self._encode_odd(before), [self._special[token]], self._encode_odd(after)))
         letters = _letters()
         split = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(word))
         spelled = [np.array([letters[c] for c in piece], np.int64) for piece, _ in split if piece]
@@ -320,7 +322,9 @@ def _letters() -> dict[str, int]:
 @lru_cache(2)
 def codec(tokenizer_json: str) -> BpeCodec:
     """The codec of a tokenizer file's content, built once in each Python worker."""
-    return BpeCodec(tokenizer_json)
+    built = BpeCodec(tokenizer_json)
+    release_memory()  # the parsed file takes more than the codec
+    return built
 
 
 ENCODED = T.StructType([T.StructField("token_ids", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
@@ -346,4 +350,4 @@ def encode_documents(
         return [ids, counts, own.decode(ids)] if decode else [ids, counts]
 
     new = T.StructType(ENCODED.fields + (DECODED.fields if decode else []))
-    return add_text_columns(docs, text, new, compute, keep_text)
+    return add_text_columns(docs, text, new, compute, keep_text, slice_bytes=1 << 20)
