@@ -133,20 +133,27 @@ def valid_daily_lines(raw: DataFrame) -> DataFrame:
 
 
 def dropped_line_counts(raw: DataFrame) -> DataFrame:
-    """Lines that cleaning drops, counted by reason (invalid dates and superseded loads)."""
-    lines = raw.withColumn("reason", _line_reason(raw))
-    invalid = lines.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("n_lines"))
-    valid = valid_daily_lines(raw)
-    newest = valid.groupBy("symbol", "bar_date").agg(F.max("loaded_at").alias("newest"), F.count("*").alias("n"))
-    kept = valid.join(newest, ["symbol", "bar_date"]).filter(F.col("loaded_at") == F.col("newest"))
-    kept_counts = kept.groupBy("symbol", "bar_date").agg(F.count("*").alias("k"))
-    superseded = newest.join(kept_counts, ["symbol", "bar_date"]).select(
-        (F.col("n") - F.col("k")).alias("older"), (F.col("k") - 1).alias("copies")
+    """Lines that cleaning drops, counted by reason: invalid dates, superseded loads and repeated lines.
+
+    The lines are read once and counted by load; the rest works on those counts.
+    """
+    reason = _line_reason(raw)
+    keys = {"symbol": F.col("symbol"), "bar_date": iso_trade_date("trade_date"), "loaded_at": F.col("loaded_at")}
+    loads = raw.groupBy(reason.alias("reason"), *[F.when(reason.isNull(), c).alias(n) for n, c in keys.items()]).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    bars = loads.groupBy("reason", "symbol", "bar_date").agg(
+        F.sum("n").alias("n"), F.max_by("n", F.struct("loaded_at")).alias("newest")
     )
-    other = superseded.agg(
-        F.sum("older").alias("superseded_load"), F.sum("copies").alias("repeated_line")
-    ).select(F.expr("stack(2, 'superseded_load', superseded_load, 'repeated_line', repeated_line) as (reason, n_lines)"))
-    return invalid.unionByName(other.select("reason", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
+    totals = bars.groupBy("reason").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") - F.col("newest")).alias("older"), F.sum(F.col("newest") - 1).alias("copies")
+    )
+
+    def counted(reason: Column, n: str) -> Column:
+        return F.struct(reason.alias("reason"), F.col(n).alias("n_lines"))
+
+    valid = F.array(counted(F.lit("superseded_load"), "older"), counted(F.lit("repeated_line"), "copies"))
+    return totals.select(F.inline(F.when(F.col("reason").isNull(), valid).otherwise(F.array(counted(F.col("reason"), "n")))))
 
 
 def latest_daily_lines(raw: DataFrame) -> DataFrame:

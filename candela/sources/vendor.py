@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.sources.tables import SCHEMAS
+
+# What Spark knows of the file that a line comes from.
+FILE_FACTS = ("file_name", "file_modification_time")
+
 # Vendor spellings of the bar columns, compared after lower-casing and removing
 # spaces and underscores, and the contract name each maps to.
 VENDOR_NAMES = {
@@ -31,7 +36,7 @@ VENDOR_NAMES = {
     "sourcefile": "source_file",
     "loadedat": "loaded_at",
     "fetchedat": "fetched_at",
-}
+} | {name.replace("_", ""): name for name in FILE_FACTS}
 
 
 def _canon(name: str) -> str:
@@ -61,13 +66,37 @@ def normalize_bars(df: DataFrame, keep: tuple[str, ...] | None = None) -> DataFr
     return out
 
 
-def read_vendor_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read vendor CSV files with a header.
+def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read vendor CSV files with a header as text, with the vendor's own column names.
+
+    All files must have the same header: one with other or reordered columns
+    fails, as its values would end up in the wrong columns.
+    """
+    return spark.read.option("header", True).option("enforceSchema", False).csv(path)
+
+
+def read_daily_csv(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Daily vendor CSV files as the lines that daily cleaning takes.
 
-    With ``schema`` the declared types are used (values that do not parse
-    become NULL); without it types are inferred, which costs an extra pass.
+    Columns are found by name and values that do not parse become NULL.  Where
+    the files do not say so themselves, a line belongs to ``symbol``, its
+    source is the file's name, and it was loaded when the file was last written.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    raw = read_vendor_csv(spark, path)
+    lines = normalize_bars(raw.select("*", "_metadata.file_name", "_metadata.file_modification_time"))
+    own = {"source_file": F.col("file_name"), "loaded_at": F.col("file_modification_time")}
+    if symbol is not None:
+        own["symbol"] = F.lit(symbol)
+    given = {c: F.col(c) for c in lines.columns if c not in FILE_FACTS}
+    missing = [f.name for f in SCHEMAS["daily_bars"] if f.name not in given | own]
+    if missing:
+        raise ValueError(f"vendor files lack columns {missing}")
+    values = own | given
+    return lines.select(*[_parsed(values[f.name], f.dataType).alias(f.name) for f in SCHEMAS["daily_bars"]])
+
+
+def _parsed(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.LongType):  # volumes may be written as 1200.0
+        return value.try_cast("double").try_cast(kind)
+    number = value.try_cast(kind)
+    return F.when(~F.isnan(number), number) if isinstance(kind, T.DoubleType) else number

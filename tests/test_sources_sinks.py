@@ -6,18 +6,20 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from candela.operators import evaluation as ev
-from candela.operators.cleaning import localize_bars
+from candela.operators.cleaning import dropped_line_counts, localize_bars
 from candela.plans.common import clean_bars
+from candela.plans.daily import run_daily_cleaning
 from candela.plans.forecasts import pairs, store_report
 from candela.operators.modeling import LINEAR_FEATURES
 from candela.plans.models import run_linear_fit
 from candela.sources.served_models import load_models, select_model
 from candela.sources.tables import read_stored
 from candela.sources.sinks import write_table
-from candela.sources.vendor import normalize_bars, read_vendor_csv
+from candela.sources.vendor import read_daily_csv
 from compare import assert_same
 
 
@@ -30,10 +32,35 @@ def test_vendor_csv_round_trip(spark, sf0001):
     )
     path = os.path.join(tempfile.mkdtemp(prefix="vendor-"), "csv")
     vendor.write.option("header", True).csv(path)
-    back = normalize_bars(read_vendor_csv(spark, path, schema=vendor.schema))
-    assert back.columns == ["symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume"]
-    got = back.withColumn("trade_date", F.to_date("trade_date")).withColumnRenamed("trade_date", "bar_date")
-    assert_same(got.toPandas(), bars.toPandas())
+    paths = run_daily_cleaning(spark, read_daily_csv(spark, path), os.path.join(os.path.dirname(path), "clean"))
+    assert_same(spark.read.parquet(paths["bars"]).toPandas(), bars.toPandas())
+
+
+def test_vendor_csv_columns_are_found_by_name(spark):
+    # Made-up prices; the columns are not in the usual order and the file names no symbol.
+    folder = tempfile.mkdtemp(prefix="vendor-")
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write("Close,Date,Open,High,Low,Volume,Adj Close\n4.5,2026-03-02,1.5,5,1,1200.0,4.25\nnull,2026-03-03,x,5,1,,4\n")
+    first, second = read_daily_csv(spark, folder, symbol="AAA").orderBy("trade_date").collect()
+    assert (first.symbol, first.open, first.close, first.adj_close, first.volume) == ("AAA", 1.5, 4.5, 4.25, 1200)
+    assert (second.open, second.close, second.volume, second.source_file) == (None, None, None, "a.csv")
+    assert first.loaded_at is not None
+    with pytest.raises(ValueError, match="symbol"):
+        read_daily_csv(spark, folder)
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write("Open,Date,Close,High,Low,Volume,Adj Close\n1.5,2026-03-04,4.5,5,1,1200,4.25\n")
+    with pytest.raises(Exception, match="header"):
+        read_daily_csv(spark, folder, symbol="AAA").collect()
+
+
+def test_dropped_lines_are_counted_by_reason(spark):
+    # Made-up lines: two loads of one bar, the later one twice, and dates that are none.
+    lines = [("A", "2026-03-02", 1), ("A", " 2026-03-02", 2), ("A", "2026-03-02", 2), ("A", "2026-03-03", 1), ("B", "2026-03-03", None),
+             ("A", None, 1), ("A", "Date", 1), ("B", "Date", 2), ("A", "03/02/2026", 1), ("A", "2026-02-30", 1)]
+    raw = spark.createDataFrame(lines, "symbol string, trade_date string, at long").withColumn("loaded_at", F.timestamp_seconds("at"))
+    assert {r.reason: r.n_lines for r in dropped_line_counts(raw).collect()} == {
+        "superseded_load": 1, "repeated_line": 1, "missing_date": 1, "header_text": 2, "other_layout": 1, "not_a_date": 1
+    }
 
 
 def test_fitted_models_can_be_served(spark):
