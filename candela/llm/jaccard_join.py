@@ -233,7 +233,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     Returns one row per document: ``key``, ``n_shingles`` (distinct n-grams of
     ``words`` words) and ``component_id``, the smallest key reachable by links.
     Null and empty texts, and texts without words, have no n-grams and link
-    with nothing.  ``key`` is an integer; rows of equal key count as one document.
+    with nothing.  ``key`` is an integer; every row of a repeated key is grouped by its own text.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -279,7 +279,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
             for part in text_slices(batch, "text"):
                 starts, codes = shingle_sets(part.column("text"), words)
                 grams = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(codes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("node"), grams], names=["node", "grams"])
+                own = pc.equal(part.column("node"), pa.array(set_ids(starts, codes)))  # another text may have the same key
+                yield pa.RecordBatch.from_arrays([part.column("node"), grams], names=["node", "grams"]).filter(own)
             release_memory()
 
     sets = checkpointed(chosen.select("node", "text").mapInArrow(gather, "node long, grams array<long>").dropDuplicates(["node"]))

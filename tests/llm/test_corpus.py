@@ -109,6 +109,14 @@ def test_similarity_join_equals_brute_force(spark):
         assert got == linked(texts, words, percent)
 
 
+def test_similarity_join_keeps_texts_of_one_key_apart(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join(words[:-1] + ["x"]), "another text of the same key"]
+    docs = spark.createDataFrame([(7, texts[2]), (7, texts[0]), (8, texts[1]), (8, texts[2])], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in join_similar(docs).collect())
+    assert got == [(7, 2, 7), (7, 36, 7), (8, 2, 7), (8, 36, 7)]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (40, 40)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 0 for i in range(31)}, 40: 40, 50: 40}
