@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.columns import ny_wall_to_instant
+from candela.functions.columns import ny_wall_to_instant, safe_div
 
 # The measures of a clean daily bar, in output order.
 BAR_MEASURES = ("open", "high", "low", "close", "adj_close", "volume")
@@ -169,6 +169,30 @@ def latest_daily_lines(raw: DataFrame) -> DataFrame:
     return valid.groupBy("symbol", "bar_date").agg(*[F.max_by(c, order).alias(c) for c in BAR_MEASURES])
 
 
+def restatements(raw: DataFrame) -> DataFrame:
+    """Every measure that a later load changed, against the load before it that has the same bar.
+
+    ``rebuild_from`` is the symbol's earliest changed date: features from there
+    on are out of date.  Repeated lines of a load count once.
+    """
+    lines = valid_daily_lines(raw).groupBy("symbol", "bar_date", "loaded_at").agg(
+        *[F.max_by(c, "trade_date").cast("double").alias(c) for c in BAR_MEASURES]
+    )
+    loads = Window.partitionBy("symbol", "bar_date").orderBy("loaded_at")
+    compared = lines.withColumn("before", F.lag(F.struct("loaded_at", *BAR_MEASURES)).over(loads)).filter("before is not null")
+    values = F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(f"before.{c}").alias("old_value"), F.col(c).alias("new_value")) for c in BAR_MEASURES
+    ])
+    changed = compared.select(
+        "symbol", "bar_date", "loaded_at", F.col("before.loaded_at").alias("previous_loaded_at"), F.inline(values)
+    ).filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return changed.select(
+        "symbol", "bar_date", "loaded_at", "measure", "previous_loaded_at", "old_value", "new_value",
+        safe_div(F.lit(100.0) * (F.col("new_value") - F.col("old_value")), "old_value").alias("change_pct"),
+        F.min("bar_date").over(Window.partitionBy("symbol")).alias("rebuild_from"),
+    )
+
+
 def clean_daily_bars(raw: DataFrame, fill: str = "forward") -> DataFrame:
     """Validated, deduplicated, gap-filled daily bars, one per (symbol, bar_date).
 

@@ -182,3 +182,30 @@ def model_leaderboard(pairs: DataFrame) -> DataFrame:
         "run_id", "model_name", "n_symbols", "n_predictions", "mae", "rmse", "mape",
         "mae_grade", "rmse_grade", "mape_grade", "rank",
     )
+
+
+def horizon_report(pairs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Accuracy of each model run by forecast horizon, all symbols together.
+
+    ``skill`` compares with an unchanged price: the close ``horizon`` bars
+    before the target's.  ``interval_coverage`` is the share of actual values
+    inside their forecast interval, where there is one.
+    """
+    numbered = bars.select("symbol", "bar_date", "close", F.row_number().over(Window.partitionBy("symbol").orderBy("bar_date")).alias("rn"))
+    target = numbered.select("symbol", F.col("bar_date").alias("target_date"), F.col("rn").alias("target_rn"))
+    earlier = numbered.select("symbol", F.col("rn").alias("naive_rn"), F.col("close").alias("naive"))
+    known = (
+        pairs.join(target, ["symbol", "target_date"])
+        .withColumn("naive_rn", F.col("target_rn") - F.col("horizon"))
+        .join(earlier, ["symbol", "naive_rn"], "left")
+    )
+    inside = (F.col("lower") <= F.col("actual")) & (F.col("actual") <= F.col("upper"))
+    limits = F.col("lower").isNotNull() & F.col("upper").isNotNull()
+    own = F.sqrt(F.avg(F.when(F.col("naive").isNotNull(), _r() * _r())))
+    unchanged = F.sqrt(F.avg((F.col("actual") - F.col("naive")) ** 2))
+    return known.groupBy("run_id", "model_name", "horizon").agg(
+        *error_aggregates(),
+        F.avg(_r()).alias("bias"),
+        F.avg(F.when(limits, inside.cast("double"))).alias("interval_coverage"),
+        (F.lit(1.0) - safe_div(own, unchanged)).alias("skill"),
+    ).drop("mse")

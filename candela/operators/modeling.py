@@ -75,8 +75,8 @@ def _moments(use: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     )
 
 
-def _solve(frames: Iterator[pd.DataFrame], n_feat: int, rcond: float) -> Iterator[pd.DataFrame]:
-    """Least squares per symbol from moments: standardised normal equations,
+def _solve(frames: Iterator[pd.DataFrame], n_feat: int, rcond: float, keys: tuple[str, ...] = ("symbol",)) -> Iterator[pd.DataFrame]:
+    """Least squares per row of moments: standardised normal equations,
     pseudo-inverse by eigen-decomposition (exact collinearity has no unique
     coefficients; predictions are unique)."""
     k = n_feat + 1
@@ -102,7 +102,7 @@ def _solve(frames: Iterator[pd.DataFrame], n_feat: int, rcond: float) -> Iterato
             coefs.append(beta.tolist())
             icepts.append(float(m[n_feat] - beta @ m[:n_feat]))
         yield pd.DataFrame(
-            {"symbol": pdf["symbol"], "kept": pdf["kept"], "coefficients": coefs, "intercept": icepts}
+            {k: pdf[k] for k in keys} | {"kept": pdf["kept"], "coefficients": coefs, "intercept": icepts}
         )
 
 
@@ -177,6 +177,44 @@ def fit_linear(
     return models, out
 
 
+def walk_forward(
+    rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES, min_train: int = 60, rcond: float = 1e-10
+) -> DataFrame:
+    """Forecasts of each symbol's next close by a linear model refitted every month on all earlier targets.
+
+    A running window gives the moments of all rows before each month, so every
+    row is read once however many months follow.  A month with fewer than
+    ``min_train`` fitted rows has no forecasts.  Rows that miss an input take
+    no part, unless the symbol has no value of it at all.
+    """
+    ship_package(rows.sparkSession)
+    checkpoint_root(rows.sparkSession)
+    order, whole = Window.partitionBy("symbol").orderBy("bar_date"), Window.partitionBy("symbol")
+    feats = list(features)
+    inputs = [F.when(F.count(f).over(whole) == 0, 0.0).otherwise(F.col(f).cast("double")).alias(f) for f in feats if f != "close"]
+    steps = rows.select(
+        "symbol", "bar_date", F.col("close").alias("naive"), *inputs,
+        F.lead("bar_date").over(order).alias("target_date"), F.lead("close").over(order).alias("actual"),
+    ).dropna(subset=["target_date", "actual", *feats])
+    steps = steps.withColumn("month", F.year("target_date") * 12 + F.month("target_date")).checkpoint(eager=True)
+
+    earlier = Window.partitionBy("symbol").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
+    cols = [*feats, "actual"]
+    first = F.lag("month").over(order).eqNullSafe(F.col("month"))
+    moments = steps.select(
+        "symbol", "month", (~first).alias("first"), F.count(F.lit(1)).over(earlier).alias("n_train"),
+        F.array(*[F.avg(c).over(earlier) for c in cols]).alias("means"),
+        F.array(*[F.covar_pop(a, b).over(earlier) for i, a in enumerate(cols) for b in cols[i:]]).alias("cov"),
+        F.array(*[F.lit(True) for _ in feats]).alias("kept"),
+    ).filter(F.col("first") & (F.col("n_train") >= min_train))
+    keys = ("symbol", "month", "n_train")
+    schema = "symbol string, month int, n_train long, kept array<boolean>, coefficients array<double>, intercept double"
+    fitted = moments.mapInPandas(lambda it: _solve(it, len(feats), rcond, keys), schema)
+    return steps.join(fitted, ["symbol", "month"]).select(
+        "symbol", "target_date", "bar_date", linear_prediction("coefficients", feats).alias("predicted"), "actual", "naive", "n_train"
+    )
+
+
 # ------------------------------------------------------------------- scaling
 
 

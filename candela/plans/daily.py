@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators import profiling as prof
+from candela.operators.backtest import backtest_signals
 from candela.operators.cleaning import (
     BAR_MEASURES,
     clean_daily_bars,
     coerce_dates as coerce,
     drop_incomplete as drop_rows,
     dropped_line_counts,
+    restatements,
 )
 from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars
 from candela.sources.sinks import run_folder, write_table
@@ -108,6 +110,11 @@ def first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     )
 
 
+def restatement_report(spark: SparkSession, root: str) -> DataFrame:
+    """Historical values that a later vendor load changed, and from when features must be rebuilt."""
+    return restatements(read_table(spark, root, "daily_bars"))
+
+
 # ------------------------------------------------------------------ profiling
 
 
@@ -206,3 +213,7 @@ def atr(spark: SparkSession, root: str) -> DataFrame:
 def price_range(spark: SparkSession, root: str, base: str = "close") -> DataFrame:
     return ind.with_price_range(clean_bars(spark, root), base).select("symbol", "bar_date", "price_range", "price_range_pct")
 
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following the EMA and RSI signals would have earned, against simply holding."""
+    return backtest_signals(clean_bars(spark, root))

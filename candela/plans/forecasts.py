@@ -63,3 +63,8 @@ def forecast_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return ev.model_leaderboard(pairs(spark, root))
+
+
+def forecast_horizon_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each model run by horizon, its skill against an unchanged price, and how often its interval holds."""
+    return ev.horizon_report(pairs(spark, root), clean_bars(spark, root))

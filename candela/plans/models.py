@@ -63,6 +63,11 @@ def linear_price_model_time_split(spark: SparkSession, root: str) -> DataFrame:
     return run_linear_fit(spark, rows, run_folder(spark, "linear_models_time") + "/models", "linear_same_bar_time")
 
 
+def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample forecasts of each next daily close, refitted every month on all earlier bars."""
+    return mdl.walk_forward(model_rows(spark, root))
+
+
 def score_linear(spark: SparkSession, root: str, model_name: str = "linear_offline_pooled") -> DataFrame:
     model = select_model(read_table(spark, root, "served_models"), model_name, FEATURE_TABLE_COLUMNS)
     rows = feature_rows(spark, root).filter(model.scope())

@@ -571,3 +571,61 @@ SELECT symbol, CAST(wall AS DATE) AS session_date, sum(price * sz) / NULLIF(sum(
 FROM u WHERE hour(wall) * 60 + minute(wall) BETWEEN 570 AND 959
 GROUP BY 1, 2
 """
+
+# ------------------------------------------------------------------ history reports
+
+RESTATEMENT_REPORT = _with(P.CLEAN_DAILY) + f""",
+loads AS (
+  SELECT * FROM d_valid WHERE bar_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, bar_date, loaded_at ORDER BY trade_date DESC) = 1
+),
+vals AS ({_unpivot_values('loads', 'symbol, bar_date, loaded_at')}),
+compared AS (
+  SELECT symbol, bar_date, loaded_at, column_name AS measure, lag(loaded_at) OVER w AS previous_loaded_at,
+    lag(value) OVER w AS old_value, value AS new_value
+  FROM vals WINDOW w AS (PARTITION BY symbol, bar_date, column_name ORDER BY loaded_at)
+)
+SELECT *, 100 * (new_value - old_value) / NULLIF(old_value, 0) AS change_pct, min(bar_date) OVER (PARTITION BY symbol) AS rebuild_from
+FROM compared WHERE previous_loaded_at IS NOT NULL AND old_value IS DISTINCT FROM new_value
+"""
+
+SIGNAL_BACKTEST = _FEAT_NOFILL + """,
+held AS (
+  SELECT symbol, bar_date, CASE WHEN returns > 4 + 1e-9 OR returns < -0.8 - 1e-9 THEN 0 ELSE coalesce(returns, 0) END AS r,
+    coalesce(ema_5 > ema_20 + 1e-9, FALSE) AS ema,
+    coalesce(last_value(CASE WHEN rsi < 30 - 1e-9 THEN TRUE WHEN rsi > 70 + 1e-9 THEN FALSE END IGNORE NULLS)
+      OVER (PARTITION BY symbol ORDER BY bar_date ROWS UNBOUNDED PRECEDING), FALSE) AS rsi
+  FROM feat
+),
+positions AS (
+  SELECT symbol, bar_date, r, 'ema' AS strategy, ema AS held FROM held
+  UNION ALL SELECT symbol, bar_date, r, 'rsi', rsi FROM held
+  UNION ALL SELECT symbol, bar_date, r, 'buy_hold', TRUE FROM held
+),
+steps AS (
+  SELECT *, coalesce(lag(held) OVER (PARTITION BY symbol, strategy ORDER BY bar_date), FALSE) AS was FROM positions
+),
+wealth AS (
+  SELECT *, exp(sum(CASE WHEN was THEN ln(1 + r) ELSE 0 END) OVER (PARTITION BY symbol, strategy ORDER BY bar_date ROWS UNBOUNDED PRECEDING)) AS w
+  FROM steps
+),
+peaks AS (
+  SELECT *, greatest(1, max(w) OVER (PARTITION BY symbol, strategy ORDER BY bar_date ROWS UNBOUNDED PRECEDING)) AS peak FROM wealth
+)
+SELECT symbol, strategy, count(*) AS n_bars, count_if(held AND NOT was) AS entries, arg_max(w, bar_date) - 1 AS total_return,
+  max(1 - w / peak) AS max_drawdown
+FROM peaks GROUP BY 1, 2
+"""
+
+FORECAST_HORIZON_REPORT = _with(_PAIRS_CTE) + """,
+closes AS (SELECT symbol, list(close ORDER BY bar_date) AS series, list(bar_date ORDER BY bar_date) AS dates FROM clean GROUP BY 1),
+known AS (
+  SELECT p.*, CASE WHEN list_position(dates, target_date) > horizon THEN series[list_position(dates, target_date) - horizon] END AS naive
+  FROM pairs p JOIN closes USING (symbol)
+)
+SELECT run_id, model_name, horizon, count(*) AS n, avg(abs(residual)) AS mae, sqrt(avg(residual * residual)) AS rmse,
+  100 * avg(abs(residual / NULLIF(actual, 0))) AS mape, avg(residual) AS bias,
+  avg(CASE WHEN lower IS NOT NULL AND upper IS NOT NULL THEN CAST(actual BETWEEN lower AND upper AS INTEGER) END) AS interval_coverage,
+  1 - sqrt(avg(residual * residual) FILTER (naive IS NOT NULL)) / NULLIF(sqrt(avg((actual - naive) * (actual - naive))), 0) AS skill
+FROM known GROUP BY 1, 2, 3
+"""

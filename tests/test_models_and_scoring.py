@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,27 @@ def test_score_linear_is_null_when_a_feature_is(spark, sf001):
     feats = daily.daily_features_build(spark, sf001)
     missing = feats.filter(F.col("open").isNull() | F.col("high").isNull() | F.col("low").isNull() | F.col("volume").isNull()).count()
     assert nulls == missing
+
+
+def test_walk_forward_equals_least_squares_on_earlier_targets(spark, sf0001):
+    got = models.walk_forward_forecast(spark, sf0001).toPandas()
+    symbol = got["symbol"].min()
+    rows = model_rows(spark, sf0001).filter(F.col("symbol") == symbol).orderBy("bar_date").toPandas()
+    x = rows[list(mdl.LINEAR_FEATURES)].to_numpy(float)[:-1]
+    y, date = rows["close"].to_numpy()[1:], pd.to_datetime(rows["bar_date"])[1:]
+    month = (date.dt.year * 12 + date.dt.month).to_numpy()
+    whole = ~np.isnan(x).any(axis=1)
+    x, y, month, date = x[whole], y[whole], month[whole], date[whole]
+    own = got[got["symbol"] == symbol].sort_values("target_date")
+    expected, trained = [], []
+    for m in np.unique(month):
+        before, now = month < m, month == m
+        if before.sum() >= 60:
+            mean, scale = x[before].mean(0), x[before].std(0)
+            use = scale > 0
+            z = (x[:, use] - mean[use]) / scale[use]
+            fit = np.linalg.lstsq(z[before], y[before] - y[before].mean(), rcond=1e-7)[0]
+            expected += list(z[now] @ fit + y[before].mean())
+            trained += [before.sum()] * now.sum()
+    assert own["n_train"].tolist() == trained
+    np.testing.assert_allclose(own["predicted"], expected, rtol=1e-6)

@@ -85,6 +85,9 @@ CASES = {
     "stream_live_features": (streams.stream_live_features, oracles.STREAM_LIVE_FEATURES),
     "stream_snapshot": (streams.stream_snapshot, oracles.STREAM_SNAPSHOT),
     "tick_stream_snapshot": (streams.tick_stream_snapshot, oracles.TICK_STREAM_SNAPSHOT),
+    "restatement_report": (daily.restatement_report, oracles.RESTATEMENT_REPORT),
+    "signal_backtest": (daily.signal_backtest, oracles.SIGNAL_BACKTEST),
+    "forecast_horizon_report": (forecasts.forecast_horizon_report, oracles.FORECAST_HORIZON_REPORT),
     "session_vwap": (trades.session_vwap, oracles.SESSION_VWAP),
 }
 
