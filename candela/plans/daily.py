@@ -17,8 +17,9 @@ from candela.operators.cleaning import (
     restatements,
 )
 from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars
-from candela.sources.sinks import run_folder, write_table
+from candela.sources.sinks import checkpointed, run_folder, write_table
 from candela.sources.tables import read_stored, read_table
+from candela.sources.vendor import read_daily_folder
 
 KEY = ["symbol"]
 TS = "bar_date"
@@ -51,6 +52,13 @@ def daily_bars_clean(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["bars"]).select("symbol", "bar_date", *BAR_MEASURES)
 
 
+def run_folder_cleaning(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
+    """Clean a folder of vendor CSV files like the daily table, and list the files rejected for missing columns."""
+    lines, rejected = read_daily_folder(spark, folder)
+    write_table(rejected, f"{out_dir}/rejected_files")
+    return run_daily_cleaning(spark, checkpointed(lines), out_dir) | {"rejected_files": f"{out_dir}/rejected_files"}
+
+
 def run_exact_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """The exact variant: duplicate count, exact IQR summary, describe, interpolated bars."""
     paths = {n: f"{out_dir}/{n}" for n in ("duplicates", "outliers", "bars", "describe")}

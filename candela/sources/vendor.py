@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.sources.sinks import checkpointed
 from candela.sources.tables import SCHEMAS
 
 # What Spark knows of the file that a line comes from.
@@ -95,6 +96,51 @@ def read_daily_csv(spark: SparkSession, path: str, symbol: str | None = None) ->
     return lines.select(*[_parsed(values[f.name], f.dataType).alias(f.name) for f in SCHEMAS["daily_bars"]])
 
 
+#: Columns that every daily file must have, by their contract names.
+DAILY_COLUMNS = ("trade_date", "open", "high", "low", "close", "adj_close", "volume")
+
+
+def read_daily_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """All daily CSV files under ``path``, whose columns may differ in order and number from file to file.
+
+    Files lie in folders ``symbol=S/loaded_at=T/source_file=F``, as those belong
+    to a file and not to its lines; ``T`` is a time with its zone.  Returns the
+    lines that daily cleaning takes, and the rejected files (``file`` and
+    ``missing``, the columns that their header lacks).  A file's first line
+    that is not blank is its header, and lines equal to it are no data.  Values
+    hold no line breaks.
+    """
+    layout = "value string, symbol string, loaded_at string, source_file string"
+    lines = spark.read.schema(layout).text(path).select("*", "_metadata.file_path", "_metadata.file_block_start")
+    lines = lines.filter(F.trim("value") != "")
+    first = lines.filter("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = first.groupBy(F.col("file_path").alias("file")).agg(F.min_by("value", "place").alias("header"))
+    headers = checkpointed(headers)
+    widest = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(widest)])
+
+    def parsed(line: str) -> Column:
+        return F.from_csv(line, cells.simpleString()[7:-1].replace(":", " "))
+
+    def listed(row: str) -> Column:
+        return F.array(*[F.col(f"{row}.{c}") for c in cells.fieldNames()])
+
+    spelled = {n: [v for v, name in VENDOR_NAMES.items() if name == n] for n in DAILY_COLUMNS}
+    names = F.transform(listed("cells"), lambda c: F.regexp_replace(F.lower(c), r"[\s_\x{FEFF}]+", ""))
+    headers = headers.withColumn("cells", parsed("header")).withColumn("names", names)
+    at = {n: F.greatest(*[F.coalesce(F.array_position("names", v), F.lit(0)) for v in [*vs, vs[0]]]) for n, vs in spelled.items()}
+    headers = headers.select("file", "header", *[p.cast("int").alias(f"at_{n}") for n, p in at.items()])
+    missing = F.array_compact(F.array(*[F.when(F.col(f"at_{n}") == 0, F.lit(n)) for n in DAILY_COLUMNS]))
+    headers = headers.withColumn("missing", missing)
+
+    found = lines.join(headers.filter(F.size("missing") == 0), F.col("file_path") == F.col("file")).filter("value <> header")
+    found = found.withColumn("cells", parsed("value")).withColumn("cells", listed("cells"))
+    values = {n: F.get("cells", F.col(f"at_{n}") - 1) for n in DAILY_COLUMNS}
+    values |= {n: F.col(n) for n in ("symbol", "loaded_at", "source_file")}
+    daily = found.select(*[_parsed(values[f.name], f.dataType).alias(f.name) for f in SCHEMAS["daily_bars"]])
+    return daily, headers.filter(F.size("missing") > 0).select("file", "missing")
+
+
 def _parsed(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.LongType):  # volumes may be written as 1200.0
         return value.try_cast("double").try_cast(kind)

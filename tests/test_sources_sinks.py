@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candela.operators import evaluation as ev
 from candela.operators.cleaning import dropped_line_counts, localize_bars
 from candela.plans.common import clean_bars
-from candela.plans.daily import run_daily_cleaning
+from candela.plans.daily import run_daily_cleaning, run_folder_cleaning
 from candela.plans.forecasts import pairs, store_report
 from candela.operators.modeling import LINEAR_FEATURES
 from candela.plans.models import run_linear_fit
@@ -107,3 +107,22 @@ def test_partition_overwrite_keeps_other_partitions(spark):
     write_table(spark.createDataFrame([(3, "y")], "v int, p string"), path, partition_by=["p"])
     got = sorted((r.v, r.p) for r in spark.read.parquet(path).collect())
     assert got == [(1, "x"), (3, "y")]
+
+
+def test_daily_folder_finds_columns_by_each_files_header(spark, tmp_path):
+    # Made-up vendor files: one in the usual order, one reversed with an extra column, one without volume.
+    files = {
+        "AA": "Date,Open,High,Low,Close,Adj Close,Volume\n2026-01-02,1,4,0.5,2,2.5,100\nDate,,,,,,\n",
+        "BB": " VOLUME ,ADJ CLOSE,NOTE,CLOSE,LOW,HIGH,OPEN,DATE\n100,2.5,\"x, y\",2,0.5,4,1,2026-01-02\n,,,,,,3,2026-01-03\n",
+        "CC": "Date,Open,High,Low,Close,Adj Close\n2026-01-02,1,4,0.5,2,2.5\n",
+    }
+    for symbol, text in files.items():
+        folder = tmp_path / "in" / f"symbol={symbol}" / "loaded_at=2026-01-05T10:00:00Z" / "source_file=f.csv"
+        folder.mkdir(parents=True)
+        (folder / "part.csv").write_text(text)
+    paths = run_folder_cleaning(spark, f"file://{tmp_path}/in", f"file://{tmp_path}/out")
+    bars = sorted((r.symbol, r.bar_date.day, *r[2:]) for r in spark.read.parquet(paths["bars"]).collect())
+    first = (1.0, 4.0, 0.5, 2.0, 2.5, 100.0)
+    assert bars == [("AA", 2, *first), ("BB", 2, *first), ("BB", 3, 3.0, *first[1:])]
+    assert [(r.file.split("/")[-4], r.missing) for r in spark.read.parquet(paths["rejected_files"]).collect()] == [("symbol=CC", ["volume"])]
+    assert [tuple(r) for r in spark.read.parquet(paths["dropped_lines"]).collect() if r.n_lines] == [("header_text", 1)]
