@@ -177,6 +177,29 @@ def fit_linear(
     return models, out
 
 
+def fit_all_rows(
+    rows: DataFrame, features: Sequence[str], label: str = "close", min_train: int = 30, rcond: float = 1e-10
+) -> DataFrame:
+    """Least squares per symbol on all its rows that hold every input, without a test part.
+
+    Returns ``symbol, features, coefficients, intercept, n_train``; features
+    whose sum is 0 are left out, and symbols with fewer rows than ``min_train``.
+    """
+    ship_package(rows.sparkSession)
+    feats = list(features)
+    complete = rows.select("symbol", F.lit("train").alias("split"), label, *feats).dropna(subset=[label, *feats])
+    moments = _moments(complete, feats, label).filter(F.col("n_train") >= min_train)
+    schema = "symbol string, n_train long, kept array<boolean>, coefficients array<double>, intercept double"
+    fitted = moments.mapInPandas(lambda it: _solve(it, len(feats), rcond, ("symbol", "n_train")), schema)
+    used = F.filter(
+        F.arrays_zip(F.array(*[F.lit(f) for f in feats]).alias("feature"), F.col("coefficients").alias("value"), F.col("kept").alias("kept")),
+        lambda z: z["kept"],
+    )
+    return fitted.withColumn("used", used).select(
+        "symbol", F.col("used.feature").alias("features"), F.col("used.value").alias("coefficients"), "intercept", "n_train"
+    )
+
+
 def walk_forward(
     rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES, min_train: int = 60, rcond: float = 1e-10
 ) -> DataFrame:

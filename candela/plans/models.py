@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import modeling as mdl
-from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars, feature_rows, model_rows
-from candela.sources.served_models import save_models, select_model
-from candela.sources.sinks import run_folder
+from candela.operators.indicators import MODEL_INPUTS
+from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars, feature_rows, live_rows, model_rows
+from candela.sources.served_models import load_models, publish_models, save_models, score_by_symbol, select_model, validate_models
+from candela.sources.sinks import checkpointed, run_folder, write_table
 from candela.sources.tables import read_table
 
 
@@ -81,3 +82,36 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
     return mdl.sequence_windows(mdl.with_time_split(model_rows(spark, root)))
+
+
+def run_live_refresh(spark: SparkSession, rows: DataFrame, served: DataFrame, out_dir: str) -> dict[str, str]:
+    """Refit each symbol's live model on all sessions before the newest, publish it, and score the newest session.
+
+    ``rows`` are live feature rows.  The served table with the new models is
+    written first, and scoring uses what was written, after its validation.
+    """
+    paths = {n: f"{out_dir}/{n}" for n in ("served_models", "predictions")}
+    newest = rows.agg(F.max("session_date")).first()[0]
+    history = rows.filter(F.col("session_date") < F.lit(newest))
+    name = F.concat(F.lit("linear_live_"), F.lower("symbol"))
+    trained = history.groupBy("symbol").agg(F.min("session_date").alias("train_start"), F.max("session_date").alias("train_end"))
+    fitted = checkpointed(
+        mdl.fit_all_rows(history, MODEL_INPUTS).join(trained, "symbol").withColumns(
+            {
+                "model_id": F.xxhash64(name, F.current_timestamp()), "model_name": name,
+                "dialect": F.lit("live"), "trained_at": F.current_timestamp(),
+            }
+        )
+    )
+    save_models(publish_models(served, fitted), paths["served_models"])
+    usable = validate_models(load_models(spark, paths["served_models"])).filter("usable and dialect = 'live'")
+    current = usable.join(fitted.select("model_id", "n_train"), "model_id")
+    scored = score_by_symbol(rows.filter(F.col("session_date") == F.lit(newest)), current).join(current.select("symbol", "n_train"), "symbol")
+    write_table(scored.select("symbol", "bar_ts", "session_date", "close", "predicted_price", "n_train"), paths["predictions"])
+    return paths
+
+
+def live_model_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of the newest session's bars, predicted by models refitted on all earlier sessions."""
+    paths = run_live_refresh(spark, live_rows(spark, root), read_table(spark, root, "served_models"), run_folder(spark, "live_refresh"))
+    return spark.read.parquet(paths["predictions"])

@@ -147,3 +147,26 @@ def save_models(models: DataFrame, path: str) -> None:
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored model table; fails if the path holds none."""
     return spark.read.schema(SCHEMAS["served_models"]).parquet(path)
+
+
+def publish_models(served: DataFrame, new: DataFrame) -> DataFrame:
+    """The served table with ``new`` models added as active ones and their active predecessors of the same name retired."""
+    columns = SCHEMAS["served_models"].fieldNames()
+    replaced = new.select("model_name", F.lit(True).alias("replaced")).distinct()
+    status = F.when(F.col("replaced") & (F.col("status") == "active"), "retired").otherwise(F.col("status"))
+    kept = served.join(replaced, "model_name", "left").withColumn("status", status)
+    return kept.select(*columns).union(new.withColumn("status", F.lit("active")).select(*columns))
+
+
+def score_by_symbol(rows: DataFrame, models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Rows of symbols that have a model of their own, with its ``predicted_price``.
+
+    ``models`` holds one valid model per symbol.  The prediction is NULL where a
+    feature that the model uses is.
+    """
+    weights = models.select("symbol", "intercept", F.map_from_arrays("features", "coefficients").alias("weights"))
+    predicted = F.col("intercept")
+    for name in inputs:
+        weight = F.try_element_at("weights", F.lit(name))
+        predicted = predicted + F.when(weight.isNull(), 0.0).otherwise(weight * F.col(name))
+    return rows.join(weights, "symbol").withColumn("predicted_price", predicted).drop("weights", "intercept")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from candela.operators import modeling as mdl
 from candela.plans import daily, intraday, models
-from candela.plans.common import model_rows
-from candela.sources.served_models import ModelError
+from candela.operators.indicators import MODEL_INPUTS
+from candela.plans.common import live_rows, model_rows
+from candela.sources.served_models import ModelError, load_models
 from candela.sources.tables import read_table
 
 
@@ -120,3 +121,23 @@ def test_walk_forward_equals_least_squares_on_earlier_targets(spark, sf0001):
             trained += [before.sum()] * now.sum()
     assert own["n_train"].tolist() == trained
     np.testing.assert_allclose(own["predicted"], expected, rtol=1e-6)
+
+
+def test_live_refresh_publishes_and_scores_with_the_published_models(spark, sf0001, tmp_path):
+    rows = live_rows(spark, sf0001)
+    first = models.run_live_refresh(spark, rows, read_table(spark, sf0001, "served_models"), f"file://{tmp_path}/1")
+    again = models.run_live_refresh(spark, rows, load_models(spark, first["served_models"]), f"file://{tmp_path}/2")
+    active = load_models(spark, again["served_models"]).filter("status = 'active'")
+    assert active.groupBy("model_name").count().filter("count > 1").isEmpty()
+
+    got = spark.read.parquet(again["predictions"]).toPandas()
+    symbol = got["symbol"].min()
+    own = rows.filter(F.col("symbol") == symbol).orderBy("bar_ts").toPandas()
+    new = (own["session_date"] == rows.agg(F.max("session_date")).first()[0]).to_numpy()
+    x, y = own[list(MODEL_INPUTS)].to_numpy(float), own["close"].to_numpy()
+    x = x[:, x[~new].std(0) > 0]
+    z = (x - x[~new].mean(0)) / x[~new].std(0)
+    fit = np.linalg.lstsq(z[~new], y[~new] - y[~new].mean(), rcond=1e-7)[0]
+    mine = got[got["symbol"] == symbol].sort_values("bar_ts")
+    assert set(mine["n_train"]) == {(~new).sum()} and len(mine) == new.sum()
+    np.testing.assert_allclose(mine["predicted_price"], z[new] @ fit + y[~new].mean(), rtol=1e-6)
