@@ -44,6 +44,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 SKETCH_BITS = 2048
 #: Sets of one signature compared at a time where they are not yet connected.
 BLOCK_SETS = 500
+#: Groups with more than this share (one in so many) of all documents are named by broadcast.
+LARGE_GROUPS = 10_000
 #: Wanted documents up to which their ids are sent to all executors instead of shuffling texts.
 SENT_IDS = 500_000
 
@@ -315,9 +317,15 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
         labels = components(links.union(late))
 
     grouped = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = grouped.filter("n > 0").groupBy("component").agg(F.min("key").alias("smallest"))
-    named = grouped.join(smallest, "component", "left")
+    # Groups of more than one in LARGE_GROUPS documents are fewer than that, so their
+    # names go to every executor; no task of the join below gets a whole large group.
+    groups = grouped.filter("n > 0").groupBy("component").agg(F.min("key").alias("smallest"), F.count(F.lit(1)).alias("n_docs"))
+    groups = checkpointed(groups)
+    large = groups.filter(F.col("n_docs") * LARGE_GROUPS > documents).select("component", F.col("smallest").alias("of_large"))
+    named = grouped.join(F.broadcast(large), "component", "left")
+    open_name = F.when((F.col("n") > 0) & F.col("of_large").isNull(), F.col("component")).otherwise(F.xxhash64("key", F.lit("named")))
+    named = named.select("key", "n", "of_large", open_name.alias("component")).join(groups.select("component", "smallest"), "component", "left")
     return named.select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("key")).alias("component_id"),
+        F.when(F.col("n") > 0, F.coalesce("of_large", "smallest")).otherwise(F.col("key")).alias("component_id"),
     )
