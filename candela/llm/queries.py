@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import encode_documents
+from candela.llm.divergence import audit_sources
 from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
+from candela.llm.manifest import merkle_manifest, record_digest
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
 from candela.llm.neighbours import find_neighbours
 from candela.llm.quality import judge_quality, measure_quality, quality_thresholds
+from candela.llm.simhash import group_by_fingerprint
 from candela.llm.token_store import read_tokens, write_tokens
 from candela.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, score_toxicity
 from candela.llm.urls import ALLOW, BLOCK, judge_urls
@@ -123,3 +126,22 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = table(spark, root, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and the group of those that differ from another one in two bits at most."""
+    return group_by_fingerprint(table(spark, root, "documents"), words=3, bits=2)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which some documents claim one character more."""
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 0
+    before, size, text = [F.col("doc_id"), F.col("source"), F.col("lang")], F.col("n_chars"), F.col("text")
+    leaf = record_digest(*before, size, text)
+    claim = F.when(changed, record_digest(*before, size + 1, text)).otherwise(leaf)
+    return merkle_manifest(table(spark, root, "documents"), "lang", "doc_id", leaf, claim)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources, and the terms that set it apart."""
+    return audit_sources(table(spark, root, "documents"))
