@@ -8,12 +8,14 @@ the query then returns the table the stream published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.plans.intraday import PREDICTION_COLUMNS
-from candela.sources.sinks import run_folder
+from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_table, stream_source
 from candela.streaming import minute_feed as mf
 from candela.streaming import trade_bars as tb
+from candela.streaming.retention import Retention
 
 LIVE_STREAM_COLUMNS = (
     "symbol", "bar_ts", "session_date", "close", "returns", "log_returns", "price_range",
@@ -75,3 +77,21 @@ def tick_stream_snapshot(spark: SparkSession, root: str) -> DataFrame:
     q = mf.start_bar_sessions(spark, bars_path, f"{out}/sessions", f"{out}/sessions_checkpoint", models)
     q.awaitTermination()
     return mf.read_feed(spark, f"{out}/sessions", "snapshots").select(*STREAM_SNAPSHOT_COLUMNS)
+
+
+def bars_table_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Content of the bars table after hourly ingests and one clean-up, with the versions that it removed, by date."""
+    out = run_folder(spark, "bars_table_cleanup")
+    hour = F.floor(F.unix_seconds("fetched_at") / 3600)
+    write_table(read_table(spark, root, "minute_bars").withColumn("hour", hour), f"{out}/arrived", partition_by=["hour"])
+    arrived, retention = spark.read.parquet(f"{out}/arrived"), Retention(spark, out)
+    for r in arrived.select("hour").distinct().orderBy("hour").collect():
+        polls = arrived.filter(F.col("hour") == r["hour"]).drop("hour")
+        if mf.process_polls(spark, polls, out, None, "", (), r["hour"]):
+            retention.own.add(r["hour"])
+    removed = spark.createDataFrame(list(retention.clean().items()), "session_date date, n long")
+    bars = mf.read_feed(spark, out, "bars").groupBy("session_date").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.count_distinct("symbol").alias("n_symbols"), F.sum("volume").alias("volume"),
+        F.max("fetched_at").alias("latest_fetched_at"),
+    )
+    return bars.join(removed, "session_date", "left").select(*bars.columns, F.coalesce("n", F.lit(0)).alias("versions_removed"))

@@ -8,6 +8,7 @@ that want one per run, which is the shared folder a cluster names in
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
@@ -61,11 +62,15 @@ def write_table(
     w.parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(files, place)``: the file system that holds ``path`` and the path on it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    files, place = hadoop_path(spark, path)
+    return files.exists(place)
 
 
 def write_version(df: DataFrame, path: str, date: str, batch: int) -> None:
@@ -73,10 +78,12 @@ def write_version(df: DataFrame, path: str, date: str, batch: int) -> None:
     write_table(df.withColumn("batch", F.lit(batch).cast("long")), path, partition_by=[date, "batch"])
 
 
-def read_version(spark: SparkSession, path: str, versions: DataFrame, date: str) -> DataFrame:
-    """The rows of the batch that ``versions`` (``date`` and ``batch``) names for each date.
+def read_version(spark: SparkSession, path: str, latest: dict[dt.date, int], date: str, schema: str | None = None) -> DataFrame:
+    """The rows that the batch in ``latest`` wrote for each date; only the folders of these are read.
 
-    A date whose latest batch left no rows has none, whatever earlier batches wrote.
+    A date whose latest batch left no rows has none, whatever earlier batches
+    wrote.  A table that may have no rows at all needs its ``schema``.
     """
-    latest = versions.groupBy(date).agg(F.max("batch").alias("batch"))
-    return spark.read.parquet(path).join(latest, [date, "batch"], "left_semi").drop("batch")
+    named = F.concat_ws("/", F.col(date).cast("string"), F.col("batch").cast("string"))
+    reader = spark.read.schema(f"{schema}, batch long") if schema else spark.read
+    return reader.parquet(path).filter(named.isin([f"{day}/{batch}" for day, batch in latest.items()])).drop("batch")

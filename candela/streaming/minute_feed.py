@@ -1,31 +1,35 @@
 """The polled minute feed as a stream: bars, live features, predictions, snapshots.
 
-Polled rows are kept as they came, each micro-batch in a partition of its own.
-For the session dates that a batch touches, the bars are derived anew from the
-latest fetch of every bar, and live features, predictions of the served model
-(re-read every batch) and session snapshots from the bars.  These are added as
-the batch's version of the dates, and one last small write makes the version
-current.  So a stopped or retried batch loses and repeats nothing, a late
-fetch never undoes a later one, and a date without bars left shows none.
-Superseded versions stay in the folders until their owner removes them.
+The current version of a session date holds the latest fetch of each of its
+bars, accepted or halted.  A micro-batch merges its own polls into the versions
+of the dates that it touches, and derives live features, predictions of the
+served model (re-read every batch) and session snapshots from their bars.
+These are added as the batch's version of the dates, and one last small write
+makes the version current.  So a stopped or retried batch loses and repeats
+nothing, a late fetch never undoes a later one, and a date without bars left
+shows none.  ``Retention`` removes superseded versions.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candela.operators.cleaning import halted
+from candela.operators.cleaning import MINUTE_BAR_COLUMNS, halted
 from candela.operators.indicators import MODEL_INPUTS, live_features
 from candela.operators.scoring import score, with_prediction_errors
 from candela.operators.sessions import market_snapshot
 from candela.plans.intraday import PREDICTION_COLUMNS, polled_rows
 from candela.sources.served_models import select_model
-from candela.sources.sinks import checkpointed, read_version, write_table, write_version
+from candela.sources.sinks import checkpointed, read_version, table_exists, write_table, write_version
 from candela.sources.tables import read_stream
+from candela.streaming.feed_tables import SCHEMAS, current_versions, feed_paths, read_feed, read_versions
+from candela.streaming.retention import Retention
 
 LIVE_TABLE_COLUMNS = (
     "symbol", "bar_ts", "session_date", "open", "high", "low", "close", "volume", "returns",
@@ -33,17 +37,6 @@ LIVE_TABLE_COLUMNS = (
 )
 
 
-def feed_paths(out_dir: str) -> dict[str, str]:
-    names = ("polls", "bars", "quarantine", "features", "predictions", "snapshots", "versions")
-    return {n: f"{out_dir}/{n}" for n in names}
-
-
-def read_feed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The current rows of one of the feed's tables: bars, quarantine, features, predictions or snapshots."""
-    paths = feed_paths(out_dir)
-    return read_version(spark, paths[name], spark.read.parquet(paths["versions"]), "session_date")
-
-
 def refresh_sessions(
     spark: SparkSession,
     bars: DataFrame,
@@ -69,36 +62,52 @@ def refresh_sessions(
         write_version(market_snapshot(scored), paths["snapshots"], "session_date", batch_id)
 
 
-def publish(dates: DataFrame, paths: dict[str, str], batch_id: int) -> None:
+def publish(spark: SparkSession, dates: list[dt.date], paths: dict[str, str], batch_id: int) -> None:
     """Make the batch's version of ``dates`` the current one."""
-    write_table(dates.select("session_date", F.lit(batch_id).cast("long").alias("batch")), paths["versions"], partition_by=["batch"])
+    rows = spark.createDataFrame([(day, batch_id) for day in dates], "session_date date, batch long")
+    write_table(rows.coalesce(1), paths["versions"], partition_by=["batch"])
+
+
+def stored_fetches(spark: SparkSession, out_dir: str, dates: list[dt.date]) -> list[DataFrame]:
+    """The latest fetch of every bar that the current versions of ``dates`` hold, halted ones included."""
+    paths = feed_paths(out_dir)
+    if not table_exists(spark, paths["versions"]):
+        return []
+    latest = current_versions(read_versions(spark, out_dir).filter(F.col("session_date").isin(dates)))
+    tables = [read_version(spark, paths[name], latest, "session_date", SCHEMAS[name]) for name in ("bars", "quarantine") if latest]
+    return [rows.select(*MINUTE_BAR_COLUMNS) for rows in tables]
 
 
 def process_polls(
     spark: SparkSession,
     polls: DataFrame,
-    paths: dict[str, str],
+    out_dir: str,
     models: Callable[[], DataFrame] | None,
     model_name: str,
     stages: Sequence[str],
     batch_id: int = 0,
-) -> None:
-    """One micro-batch: keep the polls, then derive everything anew for their dates."""
+) -> bool:
+    """One micro-batch: merge the polls into the current versions of their dates.
+
+    Returns whether it published them; a batch that was published before is left as it is.
+    """
+    paths = feed_paths(out_dir)
+    if table_exists(spark, f"{paths['versions']}/batch={batch_id}"):
+        return False
     rows = polled_rows(polls)
-    write_version(rows, paths["polls"], "session_date", batch_id)
-    schema = rows.schema.add("batch", "long")
-    kept = spark.read.schema(schema).parquet(paths["polls"])
-    dates = checkpointed(kept.filter(F.col("batch") == batch_id).select("session_date").distinct())
-    known = kept.filter(F.col("batch") <= batch_id).join(dates, "session_date", "left_semi")
+    dates = [r["session_date"] for r in rows.select("session_date").distinct().collect()]
+    known = reduce(DataFrame.union, stored_fetches(spark, out_dir, dates), rows)
     rest = [c for c in rows.columns if c not in ("symbol", "bar_ts")]
     latest = known.groupBy("symbol", "bar_ts").agg(F.max_by(F.struct(*rest), "fetched_at").alias("l"))
-    latest = checkpointed(latest.select("symbol", "bar_ts", *[F.col(f"l.{c}").alias(c) for c in rest]).select(*rows.columns))
+    latest = latest.select("symbol", "bar_ts", *[F.col(f"l.{c}").alias(c) for c in rest]).select(*rows.columns)
+    latest = checkpointed(latest.hint("rebalance", "session_date"))  # one file per date, more for a large one
     bars = latest.filter(~halted(latest))
     write_version(bars, paths["bars"], "session_date", batch_id)
     set_aside = latest.filter(halted(latest)).withColumn("reason", F.lit("null_price"))
     write_version(set_aside, paths["quarantine"], "session_date", batch_id)
     refresh_sessions(spark, bars, paths, models, model_name, stages, batch_id)
-    publish(dates, paths, batch_id)
+    publish(spark, dates, paths, batch_id)
+    return True
 
 
 def start_minute_feed(
@@ -112,18 +121,24 @@ def start_minute_feed(
     available_now: bool = True,
     processing_time: str = "60 seconds",
     max_files: int | None = None,
+    clean_every: int = 60,
 ) -> StreamingQuery:
     """Start the minute-feed stream from poll files at ``source``.
 
     ``models`` returns the served model table when called; it is called once
-    per batch.  ``read_feed`` reads the outputs.
+    per batch.  ``read_feed`` reads the outputs.  After every ``clean_every``
+    batches the versions that this stream wrote and later ones superseded are removed.
     """
-    paths = feed_paths(out_dir)
+    retention = Retention(spark, out_dir)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        if process_polls(spark, df, out_dir, models, model_name, stages, batch_id):
+            retention.own.add(batch_id)
+            if len(retention.own) % clean_every == 0:
+                retention.clean()
+
     polls = read_stream(spark, source, "minute_bars", max_files)
-    writer = (
-        polls.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: process_polls(spark, df, paths, models, model_name, stages, batch_id))
-    )
+    writer = polls.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
@@ -156,15 +171,14 @@ def start_bar_sessions(
         return df.withColumn("session_date", wall.cast("date")).filter((minutes >= 570) & (minutes < 960))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        touched = checkpointed(regular(df).select("session_date").distinct())
-        dates = [r.session_date for r in touched.collect()]
+        dates = [r.session_date for r in regular(df).select("session_date").distinct().collect()]
         if not dates:
             return
         from candela.streaming.trade_bars import read_trade_bars
 
         bars = regular(read_trade_bars(spark, bars_source, dates)).select(*BAR_COLUMNS[:7], "session_date")
         refresh_sessions(spark, bars, paths, models, model_name, ("snapshots",), batch_id)
-        publish(touched, paths, batch_id)
+        publish(spark, dates, paths, batch_id)
 
     stream = spark.readStream.schema(schema).parquet(bars_source)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(batch)

@@ -15,6 +15,7 @@ from candela.sources.tables import SCHEMAS, read_table
 from candela.streaming import minute_feed as mf
 from candela.streaming import trade_bars as tb
 from candela.streaming.minute_feed import LIVE_TABLE_COLUMNS
+from candela.streaming.retention import Retention, pinned_feed
 from compare import assert_same
 
 
@@ -103,10 +104,9 @@ def _poll(spark, rows):
 def test_latest_fetch_wins_in_any_order(spark):
     # Made-up polls of one bar on each of two dates.
     out = tempfile.mkdtemp(prefix="polls-order-")
-    paths = mf.feed_paths(out)
 
     def batch(number, rows):
-        mf.process_polls(spark, _poll(spark, rows), paths, None, "", ("features",), number)
+        mf.process_polls(spark, _poll(spark, rows), out, None, "", ("features",), number)
         return [
             sorted((r.session_date.day, r.close) for r in mf.read_feed(spark, out, name).collect()) for name in ("bars", "features")
         ]
@@ -133,3 +133,31 @@ def test_trade_bar_sessions_do_not_depend_on_time_zone(spark, sf0001):
         spark.conf.set("spark.sql.session.timeZone", zone)
     columns = [c for c in want.columns if c != "bar_ts"]
     assert_same(got[columns], want[columns])
+
+
+def test_clean_up_goes_unnoticed_by_readers(spark):
+    # Made-up polls: three versions of the first date, one of the second.
+    out = tempfile.mkdtemp(prefix="polls-clean-")
+    retention = Retention(spark, out)
+
+    def ingest(number, rows):
+        assert mf.process_polls(spark, _poll(spark, rows), out, None, "", (), number)
+        retention.own.add(number)
+
+    def closes(rows):
+        return sorted((r.session_date.day, r.close) for r in rows.collect())
+
+    ingest(0, [(3, 10.0, 1), (4, 20.0, 1)])
+    with pinned_feed(spark, out) as read:
+        early = read("bars")  # reads its files only when collected
+        ingest(1, [(3, 11.0, 2)])
+        ingest(2, [(3, 12.0, 3)])
+        assert retention.clean() == {}
+        assert closes(early) == [(3, 10.0), (4, 20.0)]
+    assert Retention(spark, out).clean() == {}  # versions of another process
+    assert retention.clean() == {dt.date(2026, 3, 3): 2}
+    assert retention.clean() == {}
+    assert closes(mf.read_feed(spark, out, "bars")) == [(3, 12.0), (4, 20.0)]
+    assert len(os.listdir(out + "/bars/session_date=2026-03-03")) == 1
+    ingest(3, [(3, 9.0, 2), (4, 21.0, 4)])  # an older fetch that arrives late, and a newer one
+    assert closes(mf.read_feed(spark, out, "bars")) == [(3, 12.0), (4, 21.0)]
