@@ -166,7 +166,8 @@ def latest_daily_lines(raw: DataFrame) -> DataFrame:
     """
     valid = valid_daily_lines(raw)
     order = F.struct("loaded_at", "trade_date")
-    return valid.groupBy("symbol", "bar_date").agg(*[F.max_by(c, order).alias(c) for c in BAR_MEASURES])
+    latest = F.max("loaded_at").alias("loaded_at")
+    return valid.groupBy("symbol", "bar_date").agg(*[F.max_by(c, order).alias(c) for c in BAR_MEASURES], latest)
 
 
 def restatements(raw: DataFrame) -> DataFrame:

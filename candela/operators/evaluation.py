@@ -209,3 +209,37 @@ def horizon_report(pairs: DataFrame, bars: DataFrame) -> DataFrame:
         F.avg(F.when(limits, inside.cast("double"))).alias("interval_coverage"),
         (F.lit(1.0) - safe_div(own, unchanged)).alias("skill"),
     ).drop("mse")
+
+
+def error_intervals(pairs: DataFrame, replicates: int = 1000, seed: int = 42, level: float = 0.95) -> DataFrame:
+    """Mean absolute and root mean squared error of each run, with intervals from a block bootstrap by week.
+
+    Errors of one week go together: a replicate draws as many weeks as there
+    are, with replacement.  Draws follow from a hash of the seed, the replicate
+    and the draw, so reruns agree.  Pairs are summed by week first, and a run's
+    replicates are dealt out over tasks.
+    """
+    run = ["run_id", "model_name"]
+    r = _r()
+    weekly = pairs.groupBy(*run, F.date_trunc("week", "target_date").alias("week")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.abs(r)).alias("absolute"), F.sum(r * r).alias("squared")
+    )
+    weeks = F.sort_array(F.collect_list(F.struct("week", "n", "absolute", "squared")))
+    runs = weekly.groupBy(*run).agg(weeks.alias("weeks"), F.sum("n").alias("n"), F.sum("absolute").alias("absolute"), F.sum("squared").alias("squared"))
+    spread = runs.select(*run, "weeks", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b")).repartition(*run, "b")
+    m = F.size("weeks")
+    text = lambda i: F.concat_ws("|", F.lit(str(seed)), F.col("b").cast("string"), i.cast("string"))
+    share = lambda i: F.conv(F.substring(F.md5(text(i)), 1, 8), 16, 10).cast("double") / F.lit(2.0**32)
+    drawn = F.transform(F.sequence(F.lit(0), m - 1), lambda i: F.get("weeks", F.floor(m * share(i)).cast("int")))
+    spread = spread.select(*run, drawn.alias("drawn"))
+    total = lambda field: F.aggregate("drawn", F.lit(0.0), lambda sum_, week: sum_ + week[field])
+    measures = {"mae": lambda n, a, s: a / n, "rmse": lambda n, a, s: F.sqrt(s / n)}
+    tails = [(1 - level) / 2, (1 + level) / 2]
+    limits = spread.groupBy(*run).agg(
+        *[F.percentile(of(total("n"), total("absolute"), total("squared")), tails).alias(f"{name}_limits") for name, of in measures.items()]
+    )
+    columns = []
+    for name, of in measures.items():
+        columns += [of(F.col("n"), F.col("absolute"), F.col("squared")).alias(name)]
+        columns += [F.col(f"{name}_limits")[i].alias(f"{name}_{side}") for i, side in enumerate(("lower", "upper"))]
+    return runs.join(limits, run).select(*run, F.col("n").cast("long").alias("n_pairs"), m.cast("long").alias("n_weeks"), *columns)

@@ -200,6 +200,20 @@ def fit_all_rows(
     )
 
 
+def next_close_steps(rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES) -> DataFrame:
+    """Each bar's features with the next bar's date and close as ``target_date`` and ``actual``, and its own close as ``naive``.
+
+    Rows that miss an input take no part, unless the symbol has no value of it at all.
+    """
+    order, whole = Window.partitionBy("symbol").orderBy("bar_date"), Window.partitionBy("symbol")
+    feats = list(features)
+    inputs = [F.when(F.count(f).over(whole) == 0, 0.0).otherwise(F.col(f).cast("double")).alias(f) for f in feats if f != "close"]
+    return rows.select(
+        "symbol", "bar_date", F.col("close").alias("naive"), *inputs,
+        F.lead("bar_date").over(order).alias("target_date"), F.lead("close").over(order).alias("actual"),
+    ).dropna(subset=["target_date", "actual", *feats])
+
+
 def walk_forward(
     rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES, min_train: int = 60, rcond: float = 1e-10
 ) -> DataFrame:
@@ -212,13 +226,8 @@ def walk_forward(
     """
     ship_package(rows.sparkSession)
     checkpoint_root(rows.sparkSession)
-    order, whole = Window.partitionBy("symbol").orderBy("bar_date"), Window.partitionBy("symbol")
-    feats = list(features)
-    inputs = [F.when(F.count(f).over(whole) == 0, 0.0).otherwise(F.col(f).cast("double")).alias(f) for f in feats if f != "close"]
-    steps = rows.select(
-        "symbol", "bar_date", F.col("close").alias("naive"), *inputs,
-        F.lead("bar_date").over(order).alias("target_date"), F.lead("close").over(order).alias("actual"),
-    ).dropna(subset=["target_date", "actual", *feats])
+    order, feats = Window.partitionBy("symbol").orderBy("bar_date"), list(features)
+    steps = next_close_steps(rows, feats)
     steps = steps.withColumn("month", F.year("target_date") * 12 + F.month("target_date")).checkpoint(eager=True)
 
     earlier = Window.partitionBy("symbol").orderBy("month").rangeBetween(Window.unboundedPreceding, -1)

@@ -68,3 +68,8 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def forecast_horizon_report(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each model run by horizon, its skill against an unchanged price, and how often its interval holds."""
     return ev.horizon_report(pairs(spark, root), clean_bars(spark, root))
+
+
+def forecast_error_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each model run with 95% intervals that allow for errors shared within a week."""
+    return ev.error_intervals(pairs(spark, root))

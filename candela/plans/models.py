@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import modeling as mdl
+from candela.operators.cross_validation import cross_validate
 from candela.operators.indicators import MODEL_INPUTS
+from candela.operators.replay import replay_scores
 from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars, feature_rows, live_rows, model_rows
-from candela.sources.served_models import load_models, publish_models, save_models, score_by_symbol, select_model, validate_models
+from candela.sources.served_models import (
+    RELEASES,
+    load_models,
+    model_problem,
+    publish_models,
+    save_models,
+    score_by_symbol,
+    select_model,
+    validate_models,
+)
 from candela.sources.sinks import checkpointed, run_folder, write_table
-from candela.sources.tables import read_table
+from candela.sources.tables import read_table, table_path
 
 
 def random_split(spark: SparkSession, root: str) -> DataFrame:
@@ -115,3 +126,22 @@ def live_model_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Prices of the newest session's bars, predicted by models refitted on all earlier sessions."""
     paths = run_live_refresh(spark, live_rows(spark, root), read_table(spark, root, "served_models"), run_folder(spark, "live_refresh"))
     return spark.read.parquet(paths["predictions"])
+
+
+def next_close_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Error of next-close models by strength of regularisation on held-out stretches of each symbol's history."""
+    return cross_validate(model_rows(spark, root))
+
+
+def run_scoring_replay(spark: SparkSession, rows: DataFrame, releases: DataFrame, out_dir: str) -> DataFrame:
+    """Score live feature rows with the release in service at each; write the rejected releases with their problem."""
+    checked = releases.withColumn("problem", model_problem())
+    write_table(checked.filter("problem is not null"), f"{out_dir}/rejected_releases")
+    scored = replay_scores(checkpointed(rows), checked.filter("problem is null"))
+    return scored.select("symbol", "bar_ts", "session_date", "close", "release_id", "predicted_price", "prediction_error", "prediction_error_pct")
+
+
+def scoring_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every past minute bar, scored by the model that was in service at that moment."""
+    releases = spark.read.schema(RELEASES).parquet(table_path(root, "model_releases"))
+    return run_scoring_replay(spark, live_rows(spark, root), releases, run_folder(spark, "scoring_replay"))

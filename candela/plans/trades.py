@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as tb
 from candela.operators import indicators as ind
+from candela.operators import price_fences as pf
 from candela.operators.profiling import tick_quality_report as quality
 from candela.operators.sessions import rsi_signal_label, rsi_status_columns
-from candela.sources.sinks import run_folder, write_table
+from candela.sources.sinks import checkpointed, run_folder, write_table
 from candela.sources.tables import read_table
 
 HOURLY_FEATURE_COLUMNS = ("symbol", "bar_ts", "open", "high", "low", "close", "volume") + ind.OFFLINE_FEATURES
@@ -62,3 +63,19 @@ def tick_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def session_vwap(spark: SparkSession, root: str) -> DataFrame:
     """VWAP of every symbol's New York regular session, from the trade feed."""
     return tb.session_vwap(_trades(spark, root))
+
+
+def run_price_fences(spark: SparkSession, ticks: DataFrame, out_dir: str) -> DataFrame:
+    """Store a price summary per symbol and date and the flagged trades; return the fences with both counts."""
+    trades = checkpointed(pf.dated(tb.usable_trades(ticks)))
+    write_table(pf.price_summaries(trades), f"{out_dir}/summaries")
+    fences = checkpointed(pf.price_fences(spark.read.parquet(f"{out_dir}/summaries")))
+    write_table(pf.outside_fences(trades, fences), f"{out_dir}/flagged", partition_by=["session_date"])
+    flagged = spark.read.schema("symbol string, session_date date").parquet(f"{out_dir}/flagged")
+    counts = flagged.groupBy("symbol", "session_date").agg(F.count(F.lit(1)).alias("n"))
+    return fences.join(counts, ["symbol", "session_date"], "left").select(*fences.columns, F.coalesce("n", F.lit(0)).alias("n_outliers"))
+
+
+def trade_price_fences(spark: SparkSession, root: str) -> DataFrame:
+    """Fences of each day's trade prices from the five trading days before, and how many trades lie outside."""
+    return run_price_fences(spark, _trades(spark, root), run_folder(spark, "trade_price_fences"))

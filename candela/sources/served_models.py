@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from candela.operators.indicators import MODEL_INPUTS
 from candela.sources.tables import SCHEMAS
 
+#: Models put into service for a time, with the columns that scoring needs.
+RELEASES = (
+    "release_id long, symbol string, features array<string>, coefficients array<double>, intercept double, "
+    "trained_at timestamp, released_at timestamp, withdrawn_at timestamp"
+)
+
 # Validation labels, in the order the checks run.
 PROBLEMS = ("empty", "length_mismatch", "repeated_feature", "unknown_feature", "not_finite")
 
@@ -30,17 +36,12 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def validate_models(models: DataFrame, allowed: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """One row per model with ``n_features``, ``valid``, ``problem`` and ``usable``.
-
-    Names are compared exactly.  A model is usable when it is valid, active,
-    and no other active valid model of the same name was trained later (ties:
-    the larger model_id wins).
-    """
+def model_problem(allowed: Sequence[str] = MODEL_INPUTS) -> Column:
+    """Why a row's features, coefficients and intercept are no usable model, or null."""
     allowed_arr = F.array(*[F.lit(a) for a in allowed])
     feats, coefs = F.col("features"), F.col("coefficients")
     n = F.size(feats)
-    problem = (
+    return (
         F.when(feats.isNull() | (n == 0), "empty")
         .when(coefs.isNull() | (F.size(coefs) != n), "length_mismatch")
         .when(F.size(F.array_distinct(feats)) != n, "repeated_feature")
@@ -52,8 +53,18 @@ def validate_models(models: DataFrame, allowed: Sequence[str] = MODEL_INPUTS) ->
             "not_finite",
         )
     )
+
+
+def validate_models(models: DataFrame, allowed: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """One row per model with ``n_features``, ``valid``, ``problem`` and ``usable``.
+
+    Names are compared exactly.  A model is usable when it is valid, active,
+    and no other active valid model of the same name was trained later (ties:
+    the larger model_id wins).
+    """
+    n = F.size("features")
     checked = models.withColumns(
-        {"n_features": F.coalesce(n, F.lit(0)).cast("int"), "problem": problem}
+        {"n_features": F.coalesce(n, F.lit(0)).cast("int"), "problem": model_problem(allowed)}
     ).withColumn("valid", F.col("problem").isNull())
     candidate = F.col("valid") & (F.col("status") == "active")
     w = Window.partitionBy("model_name", F.when(candidate, 1)).orderBy(

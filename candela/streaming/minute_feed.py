@@ -64,8 +64,8 @@ def refresh_sessions(
 
 def publish(spark: SparkSession, dates: list[dt.date], paths: dict[str, str], batch_id: int) -> None:
     """Make the batch's version of ``dates`` the current one."""
-    rows = spark.createDataFrame([(day, batch_id) for day in dates], "session_date date, batch long")
-    write_table(rows.coalesce(1), paths["versions"], partition_by=["batch"])
+    days = F.explode(F.array(*[F.lit(day) for day in dates]).cast("array<date>")).alias("session_date")
+    write_table(spark.range(0, 1, 1, 1).select(days, F.lit(batch_id).alias("batch")), paths["versions"], partition_by=["batch"])
 
 
 def stored_fetches(spark: SparkSession, out_dir: str, dates: list[dt.date]) -> list[DataFrame]:
