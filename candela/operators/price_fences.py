@@ -1,19 +1,19 @@
 """Suspicious trade prices, judged by the days before.
 
-Each symbol and day leaves one quantile sketch of its prices.  Fences of a day
-come from the merged sketches of the days before it, so old trades are never
-read again.
+Each symbol and day leaves a summary of its prices: ``POINTS`` of them at even
+ranks.  Merged by weight, the summaries of several days give quantiles of all
+their trades, so old trades are never read again and earlier fences never change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.columns import instant_to_wall
 
-#: Accuracy of the sketches: a quantile's rank is off by about 0.3 % of the values at most.
-SKETCH_K = 1000
+#: Prices in a summary.  The rank of a merged quantile is off by one in so many trades, and the summary's own error.
+POINTS = 400
 
 
 def dated(trades: DataFrame) -> DataFrame:
@@ -21,23 +21,35 @@ def dated(trades: DataFrame) -> DataFrame:
     return trades.withColumn("session_date", instant_to_wall("trade_ts").cast("date"))
 
 
-def price_summaries(trades: DataFrame, k: int = SKETCH_K) -> DataFrame:
-    """One row per symbol and date: ``n_trades`` and the sketch ``prices``."""
-    sketch = F.kll_sketch_agg_double("price", F.lit(k)).alias("prices")
-    return trades.groupBy("symbol", "session_date").agg(F.count(F.lit(1)).alias("n_trades"), sketch)
+def price_summaries(trades: DataFrame) -> DataFrame:
+    """One row per symbol and date: ``n_trades`` and ``prices``, the observed prices at even ranks."""
+    ranks = [(i + 0.5) / POINTS for i in range(POINTS)]
+    return trades.groupBy("symbol", "session_date").agg(F.count(F.lit(1)).alias("n_trades"), F.percentile_approx("price", ranks, 5000).alias("prices"))
+
+
+def merged_quantile(summaries: str, n: str, q: float) -> Column:
+    """The price at which the weights of all summaries' prices, in ascending order, reach the share ``q`` of ``n``."""
+    points = F.flatten(F.transform(
+        summaries, lambda day: F.transform(day["prices"], lambda price: F.struct(price.alias("price"), (day["n_trades"] / POINTS).alias("weight")))
+    ))
+    start = F.struct(F.lit(0.0).alias("reached"), F.lit(None).cast("double").alias("price"))
+
+    def step(state: Column, point: Column) -> Column:
+        reached = state["reached"] + point["weight"]
+        here = F.when(reached >= F.lit(q) * F.col(n), point["price"])
+        return F.struct(reached.alias("reached"), F.coalesce(state["price"], here).alias("price"))
+
+    return F.aggregate(F.sort_array(points), start, step, lambda state: state["price"])
 
 
 def price_fences(summaries: DataFrame, days: int = 5, width: float = 1.5) -> DataFrame:
     """Fences of every date from the ``days`` latest earlier dates on which the symbol traded; none for its first date."""
     before = Window.partitionBy("symbol").orderBy("session_date").rowsBetween(-days, -1)
     known = summaries.select(
-        "symbol", "session_date", "n_trades", F.sum("n_trades").over(before).alias("n_reference"), F.collect_list("prices").over(before).alias("earlier")
+        "symbol", "session_date", "n_trades", F.sum("n_trades").over(before).alias("n_reference"),
+        F.collect_list(F.struct("n_trades", "prices")).over(before).alias("earlier"),
     ).filter("n_reference > 0")
-    rest = F.slice("earlier", 2, days)
-    merged = F.aggregate(rest, F.col("earlier")[0], lambda all_, one: F.kll_sketch_merge_double(all_, one))
-    quartiles = known.withColumn("reference", merged).withColumns(
-        {n: F.kll_sketch_get_quantile_double("reference", F.lit(q)) for n, q in (("q1", 0.25), ("q3", 0.75))}
-    )
+    quartiles = known.withColumns({n: merged_quantile("earlier", "n_reference", q) for n, q in (("q1", 0.25), ("q3", 0.75))})
     reach = F.lit(width) * (F.col("q3") - F.col("q1"))
     return quartiles.select(
         "symbol", "session_date", "n_reference", "q1", "q3", (F.col("q1") - reach).alias("lower"), (F.col("q3") + reach).alias("upper"), "n_trades"

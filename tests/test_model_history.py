@@ -133,7 +133,6 @@ def test_price_fences_follow_the_days_before(spark, sf001):
 
 
 def test_later_days_leave_earlier_fences(spark, sf001):
-    # summaries are read back, as sketches differ a little between runs
     summaries = price_summaries(dated(usable_trades(read_table(spark, sf001, "ticks")))).checkpoint()
     days = sorted(r.session_date for r in summaries.select("session_date").distinct().collect())
     early = summaries.filter(F.col("session_date") <= F.lit(days[6]))
