@@ -236,6 +236,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     ``words`` words) and ``component_id``, the smallest key reachable by links.
     Null and empty texts, and texts without words, have no n-grams and link
     with nothing.  ``key`` is an integer; every row of a repeated key is grouped by its own text.
+    ``text_hash`` tells such rows apart, and ``component_text_hash`` is the one of the row that
+    ``component_id`` stands for: of several the smallest.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -245,11 +247,12 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
         for batch in batches:
             for part in text_slices(batch, "text"):
                 starts, codes = shingle_sets(part.column("text"), words)
-                columns = [part.column("key"), pa.array(np.diff(starts)), pa.array(set_ids(starts, codes))]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "n", "node"])
+                columns = [part.column("key"), part.column("text_hash"), pa.array(np.diff(starts)), pa.array(set_ids(starts, codes))]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "text_hash", "n", "node"])
             release_memory()
 
-    described = checkpointed(texts.mapInArrow(describe, "key long, n long, node long"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    described = checkpointed(hashed.mapInArrow(describe, "key long, text_hash long, n long, node long"))
     documents = described.count()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,13 +322,14 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, key: str =
     grouped = described.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Groups of more than one in LARGE_GROUPS documents are fewer than that, so their
     # names go to every executor; no task of the join below gets a whole large group.
-    groups = grouped.filter("n > 0").groupBy("component").agg(F.min("key").alias("smallest"), F.count(F.lit(1)).alias("n_docs"))
+    groups = grouped.filter("n > 0").groupBy("component").agg(F.min(F.struct("key", "text_hash")).alias("smallest"), F.count(F.lit(1)).alias("n_docs"))
     groups = checkpointed(groups)
     large = groups.filter(F.col("n_docs") * LARGE_GROUPS > documents).select("component", F.col("smallest").alias("of_large"))
     named = grouped.join(F.broadcast(large), "component", "left")
     open_name = F.when((F.col("n") > 0) & F.col("of_large").isNull(), F.col("component")).otherwise(F.xxhash64("key", F.lit("named")))
-    named = named.select("key", "n", "of_large", open_name.alias("component")).join(groups.select("component", "smallest"), "component", "left")
+    named = named.select("key", "text_hash", "n", "of_large", open_name.alias("component")).join(groups.select("component", "smallest"), "component", "left")
+    first = F.when(F.col("n") > 0, F.coalesce("of_large", "smallest")).otherwise(F.struct("key", "text_hash"))
     return named.select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.coalesce("of_large", "smallest")).otherwise(F.col("key")).alias("component_id"),
+        F.col("key").alias(key), F.col("n").alias("n_shingles"), first["key"].alias("component_id"),
+        "text_hash", first["text_hash"].alias("component_text_hash"),
     )

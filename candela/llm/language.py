@@ -42,11 +42,11 @@ def ngram_counts(texts: pa.Array) -> np.ndarray:
     counts = np.zeros(len(texts) * BUCKETS, np.int64)
     code = np.zeros(len(points), np.uint32)
     for n in (1, 2, 3):
-        # each text ends with a space, so an n-gram across two texts says no more than a word's end
         code = (code[: len(points) - n + 1] + points[n - 1 :] * np.uint32(2 * n + 1)) * np.uint32(0x9E3779B1)
         code ^= code >> np.uint32(15)
         bucket = (code * np.uint32(0x85EBCA77)) >> np.uint32(20)
-        counts += np.bincount(row[: len(code)] + bucket, minlength=len(counts))
+        own = row[: len(code)] == row[n - 1 :]  # not across two texts
+        counts += np.bincount((row[: len(code)] + bucket)[own], minlength=len(counts))
     return counts.reshape(len(texts), BUCKETS)
 
 
@@ -111,7 +111,12 @@ def fit_languages(
     ship_package(docs.sparkSession)
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
     known = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
-    ids = known.select(F.col(language).alias("language"), F.col(key).alias("key")).withColumn("n", F.row_number().over(by_hash))
+    ids = known.select(F.col(language).alias("language"), F.col(key).alias("key"))
+    # A frequent language is thinned out by hash first: about four times the rows wanted
+    # are left, those of smallest hash, so no task ranks a whole language.
+    sizes = ids.groupBy("language").agg(F.count(F.lit(1)).alias("size"))
+    low_enough = F.xxhash64("key").cast("double") <= 2.0**64 * F.least(F.lit(1.0), 4 * rows_per_language / F.col("size")) - 2.0**63
+    ids = ids.join(sizes, "language").filter(low_enough).withColumn("n", F.row_number().over(by_hash))
     ids = ids.filter(F.col("n") <= rows_per_language).select("key").distinct()
     sample = known.join(F.broadcast(ids), known[key] == ids["key"]).select(
         F.col(language).alias("language"), F.col(text).alias("text"), F.col(key).alias("key")

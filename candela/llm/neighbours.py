@@ -61,12 +61,30 @@ def cells_in_order(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wa
     return cells
 
 
+def needed_share(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float, queries: int = 200) -> float:
+    """Share of all vectors that queries must visit to meet ``recall`` of their ``k`` nearest, as measured on a sample."""
+    half, width = books[0].shape[1], len(books[1])
+    cell = nearest(sample[:, :half], books[0]) * width + nearest(sample[:, half:], books[1])
+    counts = np.bincount(cell, minlength=len(books[0]) * width)
+    needed = []
+    for at in np.unique(np.linspace(0, len(sample) - 1, queries).astype(int)):
+        own = sample[at]
+        score = sample @ own
+        score[at] = -np.inf
+        near = np.argsort(-score, kind="stable")[: min(k, len(sample) - 1)]
+        cells = np.array(cells_in_order(books[0] @ own[:half], books[1] @ own[half:], counts, len(sample)))
+        visited = np.zeros(len(counts))
+        visited[cells] = np.cumsum(counts[cells]) / len(sample)
+        needed.extend(visited[cell[near]])
+    return float(np.quantile(needed, recall)) if needed and recall < 1 else 1.0
+
+
 def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
 def find_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, visited: float = 0.5, least: int = 10_000, centroids: int = 40, sample_rows: int = 20_000,
+    vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.92, sample_rows: int = 20_000,
     key: str = "vec_id", vector: str = "embedding",
 ) -> DataFrame:
     """The ``k`` nearest rows to every query row, itself excepted, by largest inner product.
@@ -75,10 +93,10 @@ def find_neighbours(
     the smaller key.  Vectors that are null, zero, of unusual length or hold
     null or non-finite components take no part.  The codebooks are fitted on
     about ``sample_rows`` vectors chosen by hash; every vector is indexed.
-    Each half has at most ``centroids`` centroids.  A query visits cells until
-    they hold the share ``visited`` of all vectors, and ``least`` at any rate.  The default finds nine in
-    ten neighbours even among vectors without any clusters; clustered ones
-    need far less.
+    The number of cells grows with the square root of that of the vectors.  A
+    query visits cells until they hold the share of all vectors that gave
+    ``recall`` within the sample: about half among vectors without any
+    clusters, far less where there are some, and all with a ``recall`` of 1.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -101,7 +119,7 @@ def find_neighbours(
     if not len(sample):
         sample = np.array([valid.first()["v"]])
     half = size // 2
-    most = min(centroids, max(2, int((total / 16) ** 0.5)))
+    most = max(2, round(3 * total**0.25))
     books = codebook(sample[:, :half], most), codebook(sample[:, half:], most)
     width = len(books[1])
 
@@ -116,7 +134,7 @@ def find_neighbours(
     held = index.groupBy("cell").count().collect()  # at most one row per cell
     counts = np.zeros(len(books[0]) * width, np.int64)
     counts[[r["cell"] for r in held]] = [r["count"] for r in held]
-    wanted = max(least, int(visited * counts.sum()))
+    wanted = max(k + 1, int(np.ceil(needed_share(sample, books, k, recall) * counts.sum())))
     # neighbouring cells share a part of the index, and a crowded cell spreads over several
     ends = np.cumsum(counts)
     first, last = (ends - counts) // BLOCK_VECTORS, np.maximum(ends - 1, 0) // BLOCK_VECTORS

@@ -4,7 +4,7 @@ Every document gets a few counts over its whole text.  Fixed base rules catch
 texts that are too short or mostly repetition.  For the rest, quantile
 sketches of each language and source show what is usual there; a document
 whose measures lie far above that is rejected.  Sketches merge, so a source
-with few documents is judged by the sketches of its whole language.
+is judged by its whole language too, the more so the fewer documents it has.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def _repeated_words(starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
     doc = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     first = np.flatnonzero(doc[: -WINDOW + 1] == doc[WINDOW - 1 :]) if len(codes) >= WINDOW else doc[:0]
     if len(first):
-        code = doc[first].astype(np.uint64)
+        code = (doc[first].astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        code = (code ^ code >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)  # a text's number must not cancel out with a word's
         for k in range(WINDOW):
             code = (code ^ codes[first + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             code ^= code >> np.uint64(29)
@@ -84,7 +85,7 @@ def count_text(texts: pa.Array) -> list[pa.Array]:
 
 
 def measure_quality(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """Documents with the counts that the rules use."""
+    """Documents with the counts that the rules use, all 0 for null and empty texts."""
     return add_text_columns(docs, text, COUNTS, count_text, keep_text)
 
 
@@ -104,13 +105,13 @@ MEASURES = {
 SPREADS = 5.0
 
 
-def quality_thresholds(measured: DataFrame, language: str = "lang", source: str = "source", min_rows: int = 200) -> DataFrame:
+def quality_thresholds(measured: DataFrame, language: str = "lang", source: str = "source", language_rows: int = 200) -> DataFrame:
     """Upper bound of every measure for each language and source, null ones included.
 
     A bound lies ``SPREADS`` times the distance from first quartile to median
     above the median, so up to half of a source's documents may be junk
-    without moving it.  Groups of fewer than ``min_rows`` documents use the
-    merged sketches of their language.
+    without moving it.  The bound of the language, from merged sketches, counts
+    as much as ``language_rows`` documents of the source.
     """
     sketches = [F.kll_sketch_agg_double(F.expr(m).cast("double")).alias(n) for n, (m, _) in MEASURES.items()]
     groups = measured.groupBy(F.col(language).alias("of_lang"), F.col(source).alias("of_source")).agg(
@@ -121,16 +122,18 @@ def quality_thresholds(measured: DataFrame, language: str = "lang", source: str
     )
 
     def bound(name: str, floor: float) -> Column:
-        sketch = F.when(F.col("n_rows") >= min_rows, F.col(name)).otherwise(F.col(f"wide_{name}"))
-        low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
-        return (middle + SPREADS * F.greatest(middle - low, F.lit(floor))).alias(f"max_{name}")
+        bounds = []
+        for sketch in (name, f"wide_{name}"):
+            low, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5))
+            bounds.append(middle + SPREADS * F.greatest(middle - low, F.lit(floor)))
+        return ((F.col("n_rows") * bounds[0] + language_rows * bounds[1]) / (F.col("n_rows") + language_rows)).alias(f"max_{name}")
 
     joined = groups.join(wide, F.col("of_lang").eqNullSafe(F.col("wide_lang")))
     return joined.select("of_lang", "of_source", *[bound(n, floor) for n, (_, floor) in MEASURES.items()])
 
 
 def judge_quality(measured: DataFrame, thresholds: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
-    """Measured documents with ``base_failed`` and ``kept``."""
+    """Measured documents with ``base_failed`` and ``kept``; null and empty texts fail.  Null languages and sources are groups like others."""
     own = measured.drop("base_failed", "kept")
     joined = own.join(
         thresholds, own[language].eqNullSafe(thresholds["of_lang"]) & own[source].eqNullSafe(thresholds["of_source"]), "left"

@@ -109,7 +109,7 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word sequences."""
-    return join_similar(table(spark, root, "documents"), words=3, percent=90)
+    return join_similar(table(spark, root, "documents"), words=3, percent=90).select("doc_id", "n_shingles", "component_id")
 
 
 URL_RULES = {

@@ -21,7 +21,7 @@ WORD = np.uint64(32)
 
 
 class CorruptBlock(ValueError):
-    """A stream does not match its checksum."""
+    """Decoded tokens do not match their checksum."""
 
 
 @dataclass(frozen=True)
@@ -75,19 +75,19 @@ def pack(tokens: np.ndarray) -> Packed:
     owner = np.concatenate(owners)
     streams = np.concatenate(words)[np.argsort(owner, kind="stable")]
     ends = np.cumsum(np.bincount(owner, minlength=blocks))
-    return Packed(len(tokens), symbols, frequencies, streams, ends, state, _checksums(streams, ends))
+    return Packed(len(tokens), symbols, frequencies, streams, ends, state, _checksums(symbols[padded].reshape(blocks, -1)))
 
 
-def _checksums(streams: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.array([zlib.crc32(s.tobytes()) for s in np.split(streams, ends[:-1])], np.int64)
+def _checksums(tokens: np.ndarray) -> np.ndarray:
+    """Checksum of every block's tokens, the padding at the end included."""
+    return np.array([zlib.crc32(block.astype("<u4").tobytes()) for block in tokens], np.int64)
 
 
 def unpack(packed: Packed) -> np.ndarray:
-    """The token ids of ``packed``; raises ``CorruptBlock`` if a stream was damaged."""
-    wrong = np.flatnonzero(_checksums(packed.streams, packed.ends) != packed.checksums)
-    if len(wrong):
-        raise CorruptBlock(f"blocks {wrong.tolist()} do not match their checksums")
+    """The token ids of ``packed``; raises ``CorruptBlock`` if any part of it was damaged."""
     blocks = len(packed.ends)
+    if packed.frequencies.sum() != 1 << SCALE or packed.frequencies.min() < 1 or len(packed.symbols) != len(packed.frequencies):
+        raise CorruptBlock("the frequency table is damaged")
     steps = -(-packed.n_tokens // (blocks * LANES))
     f_table = packed.frequencies.astype(np.uint64)
     c_table = np.cumsum(f_table) - f_table
@@ -103,5 +103,11 @@ def unpack(packed: Packed) -> np.ndarray:
         order = np.cumsum(empty, axis=1)
         at -= order[:, -1]
         from_word = (at[:, None] + order - 1)[empty]
+        if len(from_word) and not 0 <= from_word.min() <= from_word.max() < len(packed.streams):
+            raise CorruptBlock("a block reads beyond its stream")
         state[empty] = state[empty] << WORD | packed.streams[from_word]
-    return packed.symbols[out.transpose(1, 0, 2).reshape(-1)[: packed.n_tokens]]
+    tokens = packed.symbols[out.transpose(1, 0, 2).reshape(blocks, -1)]
+    wrong = np.flatnonzero(_checksums(tokens) != packed.checksums)
+    if len(wrong):
+        raise CorruptBlock(f"blocks {wrong.tolist()} do not match their checksums")
+    return tokens.reshape(-1)[: packed.n_tokens]

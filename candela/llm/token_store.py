@@ -7,24 +7,26 @@ numbered within their file, and files follow the order of the keys.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.batches import binary_array, buffer_of, text_slices
 from candela.llm.bpe import codec
-from candela.llm.rans import Packed, pack, unpack
+from candela.llm.rans import CorruptBlock, Packed, pack, unpack
 from candela.runtime import ship_package
 
 #: Tokens after which a row is closed; a longer document has a row of its own.
 ROW_TOKENS = 4 << 20
 SCHEMA = (
     "part int, offset long, keys array<long>, lengths array<long>, n_tokens long, symbols binary, frequencies binary, "
-    "streams binary, ends array<long>, states binary, checksums array<long>"
+    "streams binary, ends array<long>, states binary, checksums array<long>, documents_checksum long"
 )
 
 
@@ -46,12 +48,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, k
 
         def row() -> pa.RecordBatch:
             nonlocal offset, keys, lengths, tokens
-            flat = np.concatenate(tokens)
+            flat, ids, sizes = np.concatenate(tokens), pa.concat_arrays(keys), np.concatenate(lengths)
             p = pack(flat)
             values = [
-                part, offset, pa.concat_arrays(keys).to_pylist(), np.concatenate(lengths).tolist(), len(flat),
+                part, offset, ids.to_pylist(), sizes.tolist(), len(flat),
                 p.symbols.astype("<u4").tobytes(), p.frequencies.astype("<u4").tobytes(), p.streams.astype("<u4").tobytes(),
-                p.ends.tolist(), p.states.astype("<u8").tobytes(), p.checksums.tolist(),
+                p.ends.tolist(), p.states.astype("<u8").tobytes(), p.checksums.tolist(), documents_checksum(ids, sizes, len(flat)),
             ]
             offset += len(flat)
             keys, lengths, tokens = [], [], []
@@ -72,6 +74,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, k
     ordered.mapInArrow(run, SCHEMA).write.parquet(path)
 
 
+def documents_checksum(keys: pa.Array, lengths: np.ndarray, n_tokens: int) -> int:
+    """Checksum of the documents' keys (null as 0) and lengths and the number of all tokens."""
+    known = pc.fill_null(keys, 0).to_numpy(zero_copy_only=False)
+    return zlib.crc32(np.concatenate((known, lengths, [n_tokens])).astype("<i8").tobytes())
+
+
 _KINDS = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
 ARROW = pa.schema([(name, _KINDS[kind]) for name, kind in (field.split(" ") for field in SCHEMA.split(", "))])
 
@@ -103,6 +111,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     frequencies=words["frequencies"].astype(np.int64), streams=words["streams"],
                 )
                 lengths = of["lengths"].values.to_numpy()
+                if documents_checksum(of["keys"].values, lengths, packed.n_tokens) != of["documents_checksum"].as_py():
+                    raise CorruptBlock("the list of documents is damaged")
                 ends = np.concatenate(([0], np.cumsum(lengths)))
                 ids = binary_array(unpack(packed).astype("<u4").view(np.uint8), ends * 4)
                 first = starts[of["part"].as_py()] + of["offset"].as_py()

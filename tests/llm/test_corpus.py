@@ -18,7 +18,7 @@ from candela.llm.components import components
 from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
-from candela.llm.neighbours import find_neighbours
+from candela.llm.neighbours import codebook, find_neighbours, needed_share
 from candela.llm.quality import count_text, judge_quality, measure_quality, quality_thresholds
 from candela.llm.queries import WORD_TOKENIZER, tokenizer_json
 from candela.llm.rans import CorruptBlock, Packed, pack, unpack
@@ -166,7 +166,7 @@ def test_neighbours_equal_brute_force(spark):
     vectors[40:80] = vectors[40]  # copies tie
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, None), (320, [0.0] * 8), (340, [float("nan")] * 8), (360, [None] * 8)]
     found = defaultdict(list)
-    for r in find_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect():
+    for r in find_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, k=5, recall=1.0).orderBy("query_id", "rank").collect():
         found[r.query_id].append(r.vec_id)
     exact = vectors.astype(np.float32).astype(float)
     for q in range(0, 300, 20):
@@ -177,6 +177,17 @@ def test_neighbours_equal_brute_force(spark):
     assert set(found) == set(range(0, 300, 20))
 
 
+def test_neighbours_reach_recall_without_visiting_all(spark):
+    vectors = np.random.default_rng(6).normal(size=(3000, 16)).astype(np.float32).astype(float)
+    assert needed_share(vectors, (codebook(vectors[:, :8], 22), codebook(vectors[:, 8:], 22)), 20, 0.92) < 0.9
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = find_neighbours(rows, F.col("vec_id") % 20 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    assert len(found) == 150
+    exact = {q: set([i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]) for q in found.index}
+    assert np.mean([len(found[q] & exact[q]) / 20 for q in found.index]) >= 0.9
+    assert find_neighbours(rows.limit(0), F.lit(True)).count() == 0
+
+
 def test_url_rules_and_templates(spark):
     rules = {"org/": "allow", "a.org/x/": "block", "com/de/": "block"}
     urls = ["http://A.org/x/1?q", "https://b.a.org/x", "http://aorg/x/", None, "no scheme", "http://z.org", *[f"http://s.com/de/{i}" for i in range(40)], "http://s.com/es/1"]
