@@ -44,15 +44,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of every group that shares four fifths of its five-word sequences."""
-    extra = checkpointed(join_similar(docs).filter("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(F.broadcast(extra) if extra.count() <= SENT_IDS else extra, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that of the smallest id, of every group that shares four fifths of its five-word sequences.
+
+    Where ids repeat, every row is judged by its own text, and of equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    first = F.struct("component_id", "component_text_hash") == F.struct("doc_id", "text_hash")
+    groups = join_similar(docs).filter("n_shingles > 0").groupBy("doc_id", "text_hash").agg(F.bool_or(first).alias("first"), F.count(F.lit(1)).alias("n"))
+    groups = checkpointed(groups.filter("not first or n > 1").select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).alias("row"), "first"))
+    few = groups.count() <= SENT_IDS
+    folded = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    kept = folded.join(F.broadcast(groups) if few else groups, "row", "left_anti")
+    repeated = groups.filter("first").select("row")
+    if not repeated.isEmpty():
+        again = folded.join(F.broadcast(repeated) if few else repeated, "row").groupBy("row").agg(F.first("doc").alias("doc"))
+        kept = kept.select("doc").union(again.select("doc"))
+    return kept.select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources at their target weights; a document of a repeated source occurs once per epoch."""
     plan = mixing_plan(docs, cycled_weights(docs, queries.MIX_WEIGHTS), word_count())
-    return mix_documents(docs, plan)
+    return _unfolded(mix_documents(_folded(docs, "doc_id", "source"), plan), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
