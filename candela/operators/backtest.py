@@ -53,3 +53,30 @@ def backtest_signals(bars: DataFrame, key: str = "symbol", ts: str = "bar_date")
         for s in STRATEGIES
     ]
     return rows.groupBy(key).agg(F.array(*results).alias("results")).select(key, F.inline("results"))
+
+
+def backtest_forecasts(pairs: DataFrame, bars: DataFrame, share: int = 10) -> DataFrame:
+    """What holding the most promising ``1/share`` of each day's forecasts would have earned, per model run.
+
+    Forecasts are for a later bar than the last known one; a day's return runs
+    from the close before it.  ``wealth`` and ``market_wealth`` compound the
+    held and all forecast symbols.  Trading costs are left out.
+    """
+    run, day = ["run_id", "model_name"], ["run_id", "model_name", "target_date"]
+    base = bars.select("symbol", F.col("bar_date").alias("target_date"), F.lag("close").over(series_window(["symbol"], "bar_date")).alias("base"))
+    rows = pairs.filter("horizon >= 1").join(base.filter("base > 0"), ["symbol", "target_date"]).withColumns(
+        {"expected": F.col("predicted") / F.col("base") - 1, "realised": F.col("actual") / F.col("base") - 1}
+    ).filter(F.col("realised").between(LEAST_RETURN, MOST_RETURN))
+    every = Window.partitionBy(*day)
+    place = F.row_number().over(every.orderBy(F.col("expected").desc(), "symbol"))
+    rows = rows.withColumns({"place": place, "n_held": F.ceil(F.count(F.lit(1)).over(every) / share)})
+    days = rows.groupBy(*day).agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.first("n_held").alias("n_held"),
+        F.avg(F.when(F.col("place") <= F.col("n_held"), F.col("realised"))).alias("portfolio_return"),
+        F.avg("realised").alias("market_return"),
+    )
+    so_far = series_window(run, "target_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumns({
+        wealth: F.exp(F.sum(F.log1p(c)).over(so_far)) for wealth, c in (("wealth", "portfolio_return"), ("market_wealth", "market_return"))
+    })

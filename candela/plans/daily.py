@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators import profiling as prof
+from candela.operators.adjustments import ACTIONS, misadjusted_closes
 from candela.operators.backtest import backtest_signals
 from candela.operators.cleaning import (
     BAR_MEASURES,
@@ -16,9 +17,10 @@ from candela.operators.cleaning import (
     dropped_line_counts,
     restatements,
 )
+from candela.operators.related import related_series
 from candela.plans.common import FEATURE_TABLE_COLUMNS, clean_bars
 from candela.sources.sinks import checkpointed, run_folder, write_table
-from candela.sources.tables import read_stored, read_table
+from candela.sources.tables import nan_as_null, read_stored, read_table, table_path
 from candela.sources.vendor import read_daily_folder
 
 KEY = ["symbol"]
@@ -225,3 +227,14 @@ def price_range(spark: SparkSession, root: str, base: str = "close") -> DataFram
 def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
     """What following the EMA and RSI signals would have earned, against simply holding."""
     return backtest_signals(clean_bars(spark, root))
+
+
+def adj_close_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars whose adjusted close is not explained by the symbol's dividends and splits."""
+    actions = nan_as_null(spark.read.schema(ACTIONS).parquet(table_path(root, "corporate_actions")))
+    return misadjusted_closes(read_table(spark, root, "daily_bars"), actions)
+
+
+def related_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The ten symbols whose daily returns move most closely with each symbol's."""
+    return related_series(bar_returns(spark, root))

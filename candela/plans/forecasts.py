@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import evaluation as ev
+from candela.operators.backtest import backtest_forecasts
 from candela.plans.common import clean_bars
 from candela.sources.sinks import run_folder, write_table
 from candela.sources.tables import read_table
@@ -73,3 +74,8 @@ def forecast_horizon_report(spark: SparkSession, root: str) -> DataFrame:
 def forecast_error_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of each model run with 95% intervals that allow for errors shared within a week."""
     return ev.error_intervals(pairs(spark, root))
+
+
+def forecast_portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following each model run's most promising forecasts across all symbols would have earned."""
+    return backtest_forecasts(pairs(spark, root), clean_bars(spark, root))

@@ -15,6 +15,7 @@ from candela.operators.cleaning import (
     localize_bars,
     polled_minute_bars,
 )
+from candela.operators.drift import feature_drift
 from candela.operators.indicators import (
     MODEL_INPUTS,
     SESSION_KEYS,
@@ -101,6 +102,11 @@ def rsi_partial(spark: SparkSession, root: str) -> DataFrame:
     return out.select("symbol", "bar_ts", "session_date", "close", "rsi")
 
 
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Drift of each session's live features against the symbol's earlier sessions."""
+    return feature_drift(live_rows(spark, root))
+
+
 # ------------------------------------------------------------------ scoring
 
 PREDICTION_COLUMNS = (

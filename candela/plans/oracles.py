@@ -629,3 +629,81 @@ SELECT run_id, model_name, horizon, count(*) AS n, avg(abs(residual)) AS mae, sq
   1 - sqrt(avg(residual * residual) FILTER (naive IS NOT NULL)) / NULLIF(sqrt(avg((actual - naive) * (actual - naive))), 0) AS skill
 FROM known GROUP BY 1, 2, 3
 """
+
+# ------------------------------------------------------------------ comparisons across tables and symbols
+
+ADJ_CLOSE_AUDIT = _with(P.CLEAN_DAILY) + """,
+acts AS (
+  SELECT * FROM (SELECT DISTINCT * FROM corporate_actions QUALIFY row_number() OVER (PARTITION BY action_id ORDER BY updated_at DESC) = 1)
+  WHERE status = 'confirmed' AND CASE action_type WHEN 'dividend' THEN amount > 0 WHEN 'split' THEN ratio > 0 END
+),
+divs AS (
+  SELECT d.action_id, d.symbol, d.ex_date,
+    any_value(d.amount) / coalesce(product(s.ratio), 1) AS amount,
+    (SELECT arg_max(b.close, b.bar_date) FROM d_latest b WHERE b.symbol = d.symbol AND b.bar_date < d.ex_date AND b.close IS NOT NULL) AS p
+  FROM acts d LEFT JOIN acts s ON s.symbol = d.symbol AND s.action_type = 'split' AND s.ex_date > d.ex_date
+  WHERE d.action_type = 'dividend' GROUP BY 1, 2, 3
+),
+expected AS (
+  SELECT b.symbol, b.bar_date, b.loaded_at, b.close, b.adj_close, b.close * coalesce(product(1 - d.amount / d.p), 1) AS expected_adj_close
+  FROM d_latest b LEFT JOIN divs d ON d.symbol = b.symbol AND d.ex_date > b.bar_date AND d.amount < d.p
+  WHERE b.close IS NOT NULL AND b.adj_close IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+)
+SELECT *, 100 * (adj_close - expected_adj_close) / NULLIF(expected_adj_close, 0) AS difference_pct
+FROM expected WHERE abs(adj_close - expected_adj_close) > 0.001 * abs(expected_adj_close)
+"""
+
+RELATED_SYMBOLS = _with(P.CLEAN_DAILY) + """,
+r AS (SELECT symbol, bar_date, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY bar_date), 0) - 1 AS r FROM clean),
+usable AS (SELECT * FROM r WHERE r BETWEEN -0.8 AND 4),
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, corr(a.r, b.r) AS correlation, count(*) AS n_dates
+  FROM usable a JOIN usable b ON a.bar_date = b.bar_date AND a.symbol <> b.symbol
+  GROUP BY 1, 2 HAVING count(*) >= 30 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r)
+)
+SELECT symbol, peer, CAST(row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 12) DESC, peer) AS INTEGER) AS rank, correlation, n_dates
+FROM pairs QUALIFY rank <= 10
+"""
+
+FORECAST_PORTFOLIO_BACKTEST = _with(_PAIRS_CTE) + """,
+based AS (SELECT symbol, bar_date AS target_date, lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS base FROM clean),
+ranked AS (
+  SELECT run_id, model_name, target_date, actual / base - 1 AS realised,
+    row_number() OVER (PARTITION BY run_id, model_name, target_date ORDER BY predicted / base - 1 DESC, symbol) AS k,
+    CAST(ceil(count(*) OVER (PARTITION BY run_id, model_name, target_date) / 10) AS BIGINT) AS n_held
+  FROM pairs JOIN based USING (symbol, target_date) WHERE horizon >= 1 AND base > 0 AND actual / base - 1 BETWEEN -0.8 AND 4
+),
+days AS (
+  SELECT run_id, model_name, target_date, count(*) AS n_symbols, any_value(n_held) AS n_held,
+    avg(realised) FILTER (k <= n_held) AS portfolio_return, avg(realised) AS market_return
+  FROM ranked GROUP BY 1, 2, 3
+)
+SELECT *, product(1 + portfolio_return) OVER w AS wealth, product(1 + market_return) OVER w AS market_wealth
+FROM days WINDOW w AS (PARTITION BY run_id, model_name ORDER BY target_date)
+"""
+
+FEED_RECONCILIATION = _with(P.ACCEPTED_MINUTE, P.trade_bars(60_000_000)) + """,
+v AS (SELECT symbol, bar_ts, close, volume FROM accepted WHERE volume > 0),
+minutes AS (
+  SELECT symbol, CAST(timezone('America/New_York', bar_ts) AS DATE) AS session_date, timezone('America/New_York', bar_ts) AS wall,
+    v.close AS vc, t.close AS tc, v.volume AS vv, t.volume AS tv
+  FROM v FULL JOIN tbars t USING (symbol, bar_ts)
+)
+SELECT symbol, session_date, count(*) FILTER (vc IS NOT NULL AND tc IS NOT NULL) AS n_both, count(*) FILTER (tc IS NULL) AS n_vendor_only,
+  count(*) FILTER (vc IS NULL) AS n_trades_only, coalesce(sum(vv), 0) AS vendor_volume, coalesce(sum(tv), 0) AS trade_volume,
+  avg(100 * abs(vc - tc) / tc) AS mean_close_diff_pct, max(100 * abs(vc - tc) / tc) AS max_close_diff_pct
+FROM minutes WHERE CAST(wall AS TIME) >= TIME '09:30:00' AND CAST(wall AS TIME) < TIME '16:00:00' GROUP BY 1, 2
+"""
+
+SIGNAL_ALERTS = _with(P.ACCEPTED_MINUTE, P.live_features("accepted", "live")) + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {W_SES}) AS n FROM live),
+signals AS (
+  SELECT symbol, bar_ts, session_date, close, 'ema' AS indicator, CASE WHEN ema_5 - ema_20 > 1e-9 THEN 'Buy' ELSE 'Sell' END AS signal
+  FROM numbered WHERE n > 19
+  UNION ALL SELECT symbol, bar_ts, session_date, close, 'rsi',
+    CASE WHEN 30 - rsi > 1e-9 THEN 'Buy' WHEN rsi - 70 > 1e-9 THEN 'Sell' ELSE 'Hold' END
+  FROM numbered WHERE n > 13
+)
+SELECT symbol, bar_ts, session_date, indicator, lag(signal) OVER w AS previous_signal, signal AS new_signal, close
+FROM signals WINDOW w AS (PARTITION BY symbol, session_date, indicator ORDER BY bar_ts) QUALIFY previous_signal <> new_signal
+"""

@@ -16,6 +16,7 @@ from candela.sources.tables import read_table, stream_source
 from candela.streaming import minute_feed as mf
 from candela.streaming import trade_bars as tb
 from candela.streaming.retention import Retention
+from candela.streaming.signal_alerts import read_alerts, start_signal_alerts
 
 LIVE_STREAM_COLUMNS = (
     "symbol", "bar_ts", "session_date", "close", "returns", "log_returns", "price_range",
@@ -95,3 +96,10 @@ def bars_table_cleanup(spark: SparkSession, root: str) -> DataFrame:
         F.max("fetched_at").alias("latest_fetched_at"),
     )
     return bars.join(removed, "session_date", "left").select(*bars.columns, F.coalesce("n", F.lit(0)).alias("versions_removed"))
+
+
+def signal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of the EMA and RSI signals within each session, after all polls."""
+    out = run_folder(spark, "signal_alerts")
+    start_signal_alerts(spark, stream_source(spark, root, "minute_bars"), f"{out}/alerts", f"{out}/checkpoint").awaitTermination()
+    return read_alerts(spark, f"{out}/alerts")

@@ -9,7 +9,9 @@ from candela.operators import bars as tb
 from candela.operators import indicators as ind
 from candela.operators import price_fences as pf
 from candela.operators.profiling import tick_quality_report as quality
+from candela.operators.reconciliation import reconcile_feeds
 from candela.operators.sessions import rsi_signal_label, rsi_status_columns
+from candela.plans.common import accepted_bars
 from candela.sources.sinks import checkpointed, run_folder, write_table
 from candela.sources.tables import read_table
 
@@ -79,3 +81,8 @@ def run_price_fences(spark: SparkSession, ticks: DataFrame, out_dir: str) -> Dat
 def trade_price_fences(spark: SparkSession, root: str) -> DataFrame:
     """Fences of each day's trade prices from the five trading days before, and how many trades lie outside."""
     return run_price_fences(spark, _trades(spark, root), run_folder(spark, "trade_price_fences"))
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vendor's minute bars and those built from trades disagree, per session."""
+    return reconcile_feeds(accepted_bars(spark, root), tick_bars(spark, root))

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("instruments", "daily_bars", "minute_bars", "ticks", "served_models", "forecast_log")
+TABLES = ("instruments", "daily_bars", "minute_bars", "ticks", "served_models", "forecast_log", "corporate_actions")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -89,6 +89,11 @@ CASES = {
     "signal_backtest": (daily.signal_backtest, oracles.SIGNAL_BACKTEST),
     "forecast_horizon_report": (forecasts.forecast_horizon_report, oracles.FORECAST_HORIZON_REPORT),
     "session_vwap": (trades.session_vwap, oracles.SESSION_VWAP),
+    "adj_close_audit": (daily.adj_close_audit, oracles.ADJ_CLOSE_AUDIT),
+    "related_symbols": (daily.related_symbols, oracles.RELATED_SYMBOLS),
+    "forecast_portfolio_backtest": (forecasts.forecast_portfolio_backtest, oracles.FORECAST_PORTFOLIO_BACKTEST),
+    "feed_reconciliation": (trades.feed_reconciliation, oracles.FEED_RECONCILIATION),
+    "signal_alerts": (streams.signal_alerts, oracles.SIGNAL_ALERTS),
 }
 
 
