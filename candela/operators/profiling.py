@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela.functions.columns import NEW_YORK, instant_to_wall, safe_div
+from candela.operators.quantiles import exact_quantiles
 
 
 def _unpivot(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], stats: Sequence[str]) -> DataFrame:
@@ -129,22 +130,23 @@ def describe(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFra
     )
 
 
-def quartile_table(values: DataFrame, keys: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def quartile_table(
+    values: DataFrame, keys: Sequence[str], exact: bool = True, accuracy: int = 10000, large_groups: bool = False
+) -> DataFrame:
     """Per group of long values: n_lines (rows, NULLs included), n_values, q1, median, q3.
 
     ``exact`` uses interpolated quantiles; otherwise a quantile sketch whose
     answers are observed values within a rank error of ``n/accuracy``.
+    Exact quartiles hold a group's distinct values in one task, which suits
+    bars; ``large_groups`` finds the same ones in two passes without that.
     """
-    v = F.col("value")
-    if exact:
-        q = F.percentile(v, [0.25, 0.5, 0.75])
+    v, quartiles = F.col("value"), [0.25, 0.5, 0.75]
+    if exact and large_groups:
+        found = exact_quantiles(values, keys, quartiles)
     else:
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-    return (
-        values.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count(v).alias("n_values"), q.alias("q"))
-        .select(*keys, "n_lines", "n_values", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    )
+        q = F.percentile(v, quartiles) if exact else F.percentile_approx(v, quartiles, accuracy)
+        found = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"), F.count(v).alias("n_values"), q.alias("q"))
+    return found.select(*keys, "n_lines", "n_values", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
 def with_fences(quartiles: DataFrame, k: float = 1.5) -> DataFrame:
@@ -161,6 +163,7 @@ def iqr_outliers(
     k: float = 1.5,
     exact: bool = True,
     accuracy: int = 10000,
+    large_groups: bool = False,
 ) -> DataFrame:
     """Fences ``q1 - k*iqr`` and ``q3 + k*iqr`` and the values strictly outside them.
 
@@ -168,7 +171,7 @@ def iqr_outliers(
     """
     gk = [*keys, "column_name"]
     vals = long_values(df, keys, cols)
-    fences = with_fences(quartile_table(vals, gk, exact, accuracy), k)
+    fences = with_fences(quartile_table(vals, gk, exact, accuracy, large_groups), k)
     outside = (
         vals.join(fences.select(*gk, "lower", "upper"), gk)
         .groupBy(*gk)
@@ -282,13 +285,18 @@ def histogram(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFr
     return out.select(*gk, "bin", "bins", "lower", "upper", "count")
 
 
+#: The Gaussian kernel is 0 in double precision beyond so many bandwidths.
+KERNEL_REACH = 39
+
+
 def density(df: DataFrame, keys: Sequence[str], cols: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from ``min - 3h`` to ``max + 3h``.
 
     Scott's bandwidth ``h = s * n^(-1/5)`` with the sample deviation ``s``.
-    Each distinct value meets the fixed grid of ``points`` positions once,
-    weighted by how often it occurs, and the kernel sums are one aggregation by grid
-    point, combined map-side so each task keeps groups x points partial sums.
+    Each distinct value, weighted by how often it occurs, meets only the grid
+    points that its kernel reaches; so a misprint far away, which widens the
+    grid, doesn't multiply the work.  The kernel sums are one aggregation by
+    grid point, combined map-side.
     """
     gk = [*keys, "column_name"]
     vals = long_values(df, keys, cols).filter(F.col("value").isNotNull())
@@ -298,20 +306,19 @@ def density(df: DataFrame, keys: Sequence[str], cols: Sequence[str], points: int
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     st = st.withColumns({"x0": F.col("vmin") - 3 * F.col("h"), "step": (F.col("vmax") - F.col("vmin") + 6 * F.col("h")) / (points - 1)})
     distinct = vals.groupBy(*gk, "value").agg(F.count(F.lit(1)).alias("copies"))
-    grid = distinct.join(st.select(*gk, "n", "h", "x0", "step"), gk).select(
-        *gk, "value", "copies", "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")
-    )
+    near, reach = distinct.join(st.select(*gk, "h", "x0", "step"), gk), KERNEL_REACH * F.col("h")
+    first = F.greatest(F.lit(0), F.floor((F.col("value") - reach - F.col("x0")) / F.col("step")))
+    last = F.least(F.lit(points - 1), F.ceil((F.col("value") + reach - F.col("x0")) / F.col("step")))
+    near = near.select(*gk, "value", "copies", "h", "x0", "step", F.explode(F.sequence(first, last)).alias("i"))
     z = (F.col("x0") + F.col("i") * F.col("step") - F.col("value")) / F.col("h")
-    sums = grid.groupBy(*gk, "i").agg(
-        F.sum(F.col("copies") * F.exp(F.lit(-0.5) * z * z)).alias("ksum"),
-        F.first("n").alias("n"), F.first("h").alias("h"), F.first("x0").alias("x0"), F.first("step").alias("step"),
-    )
+    sums = near.groupBy(*gk, "i").agg(F.sum(F.col("copies") * F.exp(F.lit(-0.5) * z * z)).alias("ksum"))
+    grid = st.select(*gk, "n", "h", "x0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1)).cast("array<long>")).alias("i"))
     norm = 1.0 / math.sqrt(2.0 * math.pi)
-    return sums.select(
+    return grid.join(sums, [*gk, "i"], "left").select(
         *gk,
         (F.col("i") + 1).cast("int").alias("point"),
         (F.col("x0") + F.col("i") * F.col("step")).alias("x"),
-        (F.col("ksum") * F.lit(norm) / (F.col("n") * F.col("h"))).alias("density"),
+        (F.coalesce("ksum", F.lit(0.0)) * F.lit(norm) / (F.col("n") * F.col("h"))).alias("density"),
     )
 
 

@@ -45,6 +45,7 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_linear_fit(spark: SparkSession, rows: DataFrame, model_path: str, name: str) -> DataFrame:
     """Fit per symbol, save the models as served ones of dialect offline and return the metrics."""
+    rows = checkpointed(rows)
     models, metrics = mdl.fit_linear(rows)
     trained = rows.filter("split = 'train'").groupBy("symbol").agg(
         F.min("bar_date").alias("train_start"), F.max("bar_date").alias("train_end")
@@ -101,7 +102,7 @@ def run_live_refresh(spark: SparkSession, rows: DataFrame, served: DataFrame, ou
     ``rows`` are live feature rows.  The served table with the new models is
     written first, and scoring uses what was written, after its validation.
     """
-    paths = {n: f"{out_dir}/{n}" for n in ("served_models", "predictions")}
+    paths, rows = {n: f"{out_dir}/{n}" for n in ("served_models", "predictions")}, checkpointed(rows)
     newest = rows.agg(F.max("session_date")).first()[0]
     history = rows.filter(F.col("session_date") < F.lit(newest))
     name = F.concat(F.lit("linear_live_"), F.lower("symbol"))

@@ -707,3 +707,14 @@ signals AS (
 SELECT symbol, bar_ts, session_date, indicator, lag(signal) OVER w AS previous_signal, signal AS new_signal, close
 FROM signals WINDOW w AS (PARTITION BY symbol, session_date, indicator ORDER BY bar_ts) QUALIFY previous_signal <> new_signal
 """
+
+TRADE_OUTLIER_REPORT = _with(P.trade_bars(60_000_000)) + """,
+vals AS (
+  SELECT symbol, 'price' AS column_name, price AS value FROM t_usable UNION ALL SELECT symbol, 'size', CAST(size AS DOUBLE) FROM t_usable
+),
+q AS (SELECT symbol, column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM vals GROUP BY 1, 2),
+fences AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT symbol, column_name, q1, q3, iqr, lower, upper, count(*) FILTER (value < lower OR value > upper) AS n_outliers,
+  100.0 * n_outliers / count(*) AS pct_outliers
+FROM vals JOIN fences USING (symbol, column_name) GROUP BY ALL
+"""

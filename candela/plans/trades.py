@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candela.operators import bars as tb
 from candela.operators import indicators as ind
 from candela.operators import price_fences as pf
-from candela.operators.profiling import tick_quality_report as quality
+from candela.operators.profiling import iqr_outliers, tick_quality_report as quality
 from candela.operators.reconciliation import reconcile_feeds
 from candela.operators.sessions import rsi_signal_label, rsi_status_columns
 from candela.plans.common import accepted_bars
@@ -86,3 +86,11 @@ def trade_price_fences(spark: SparkSession, root: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """How far the vendor's minute bars and those built from trades disagree, per session."""
     return reconcile_feeds(accepted_bars(spark, root), tick_bars(spark, root))
+
+
+def trade_outlier_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact outlier fences of each symbol's trade prices and sizes, and how many trades lie outside.
+
+    A symbol's trades outgrow a task, unlike its bars.
+    """
+    return iqr_outliers(tb.usable_trades(_trades(spark, root)), ["symbol"], ["price", "size"], large_groups=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from candela.operators.adjustments import ACTIONS, misadjusted_closes
+from candela.operators.quantiles import exact_quantiles
 from candela.operators.related import related_series
 from candela.plans import intraday
 from candela.plans.common import live_rows
@@ -25,7 +27,7 @@ def _polls(spark, closes, fetched, first=0):
 
 
 def test_alerts_follow_late_and_revised_bars(spark, tmp_path):
-    closes = [100.0 + 3 * np.sin(i / 4) for i in range(60)]
+    closes = [100.0 + 3 * math.sin(i / 4) for i in range(60)]
     source, out, checkpoint = (str(tmp_path / n) for n in ("polls", "alerts", "checkpoint"))
     at = lambda minute: dt.datetime(2026, 3, 10, 15) + dt.timedelta(minutes=minute)
     current = {}
@@ -132,3 +134,20 @@ def test_audit_knows_splits_corrections_and_dividends_after_the_last_bar(spark):
     got = misadjusted_closes(spark.createDataFrame(lines, SCHEMAS["daily_bars"]), actions.union(actions)).orderBy("bar_date").collect()
     assert [r.bar_date.day for r in got] == [4, 6]
     assert np.allclose([r.expected_adj_close for r in got], [88.2, 90.0])
+
+
+def test_quantiles_are_exact_whatever_the_bracket(spark):
+    # Made-up groups: smooth, mostly one value, few values, one value, none; narrow and wide brackets.
+    rng = np.random.default_rng(6)
+    groups = {
+        "smooth": rng.normal(size=5000), "ties": np.where(rng.random(4000) < 0.7, 3.0, rng.normal(size=4000)),
+        "few": rng.integers(0, 4, 3001).astype(float), "pair": np.array([1.0, 4.0]), "one": np.array([7.0]), "none": np.array([]),
+    }
+    rows = [(k, float(v)) for k, of in groups.items() for v in of] + [(k, None) for k in groups for _ in range(3)]
+    values, wanted = spark.createDataFrame(rows, "g string, value double").repartition(7), [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    for accuracy in (100, 1000, 10_000):
+        got = {r.g: r for r in exact_quantiles(values, ["g"], wanted, accuracy).collect()}
+        assert set(got) == set(groups) and got["none"].q is None
+        for k, of in groups.items():
+            assert (got[k].n_lines, got[k].n_values) == (len(of) + 3, len(of))
+            assert not len(of) or np.allclose(got[k].q, np.quantile(of, wanted), rtol=1e-14, atol=1e-14)

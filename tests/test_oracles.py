@@ -93,6 +93,7 @@ CASES = {
     "related_symbols": (daily.related_symbols, oracles.RELATED_SYMBOLS),
     "forecast_portfolio_backtest": (forecasts.forecast_portfolio_backtest, oracles.FORECAST_PORTFOLIO_BACKTEST),
     "feed_reconciliation": (trades.feed_reconciliation, oracles.FEED_RECONCILIATION),
+    "trade_outlier_report": (trades.trade_outlier_report, oracles.TRADE_OUTLIER_REPORT),
     "signal_alerts": (streams.signal_alerts, oracles.SIGNAL_ALERTS),
 }
 
