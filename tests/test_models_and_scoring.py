@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from candela.operators import modeling as mdl
-from candela.plans import daily, intraday, models
+from candela.plans import daily, intraday, models, streams
 from candela.operators.indicators import MODEL_INPUTS
 from candela.plans.common import live_rows, model_rows
 from candela.sources.served_models import ModelError, load_models
 from candela.sources.tables import read_table
+from compare import assert_same
 
 
 def test_sketched_quartiles_within_rank_error(spark, sf001):
@@ -44,6 +45,24 @@ def test_live_scoring_matches_pandas(spark, sf001):
     assert got.prediction_time.notna().all()
 
 
+def test_partial_scoring_matches_pandas(spark, sf0001):
+    got = intraday.live_scoring_partial(spark, sf0001).toPandas().set_index(["symbol", "bar_ts"]).sort_index()
+    feats = intraday.live_features_partial(spark, sf0001).toPandas().set_index(["symbol", "bar_ts"]).sort_index()
+    served = read_table(spark, sf0001, "served_models").filter("model_name = 'linear_live_partial_pooled' AND status = 'active'")
+    m = served.toPandas().iloc[0]
+    want = m.intercept + sum(c * feats[f] for f, c in zip(m.features, m.coefficients))
+    assert len(got) == len(feats) > 0 and np.allclose(got.actual_price, feats.close)
+    assert np.allclose(got.predicted_price, want, rtol=1e-9)
+    assert np.allclose(got.prediction_error, (want - feats.close).abs(), atol=1e-9)
+    assert np.allclose(got.prediction_error_pct, 100 * (want - feats.close).abs() / feats.close, atol=1e-9)
+
+
+def test_streamed_predictions_equal_the_batch(spark, sf0001):
+    rows = [query(spark, sf0001).drop("prediction_time").toPandas() for query in (streams.stream_predictions, intraday.live_scoring)]
+    assert len(rows[0]) > 0
+    assert_same(*rows)
+
+
 def test_partial_scoring_checks_dialect(spark, sf001):
     out = intraday.live_scoring_partial(spark, sf001)
     assert out.columns == ["symbol", "bar_ts", "predicted_price", "actual_price", "prediction_error", "prediction_error_pct"]
@@ -53,9 +72,12 @@ def test_partial_scoring_checks_dialect(spark, sf001):
         intraday.live_scoring(spark, sf001, model_name="linear_live_vwap")
 
 
-def test_time_split_linear_model_matches_lstsq(spark, sf001):
-    got = {r.symbol: r for r in models.linear_price_model_time_split(spark, sf001).collect()}
-    rows = mdl.with_time_split(model_rows(spark, sf001)).toPandas()
+@pytest.mark.parametrize(
+    "query, split", [(models.linear_price_model, mdl.with_random_split), (models.linear_price_model_time_split, mdl.with_time_split)]
+)
+def test_linear_model_matches_lstsq(spark, sf001, query, split):
+    got = {r.symbol: r for r in query(spark, sf001).collect()}
+    rows = split(model_rows(spark, sf001)).toPandas()
     feats = list(mdl.LINEAR_FEATURES)
     checked = 0
     for sym, g in rows.groupby("symbol"):
