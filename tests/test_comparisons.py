@@ -65,6 +65,7 @@ def test_finished_sessions_leave_the_state(spark, tmp_path):
     query = start_signal_alerts(spark, source, out, checkpoint)
     query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert read_alerts(spark, out).isEmpty()  # too few bars for a signal
 
 
 def test_drift_equals_a_direct_calculation(spark, sf0001):
