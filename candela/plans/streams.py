@@ -16,6 +16,7 @@ from candela.sources.tables import read_table, stream_source
 from candela.streaming import minute_feed as mf
 from candela.streaming import trade_bars as tb
 from candela.streaming.retention import Retention
+from candela.streaming.session_features import read_session_features, start_session_features
 from candela.streaming.signal_alerts import read_alerts, start_signal_alerts
 
 LIVE_STREAM_COLUMNS = (
@@ -57,8 +58,10 @@ def _minute_feed(spark: SparkSession, root: str, name: str, stages) -> str:
 
 
 def stream_live_features(spark: SparkSession, root: str) -> DataFrame:
-    out = _minute_feed(spark, root, "stream_live_features", ("features",))
-    return mf.read_feed(spark, out, "features").select(*LIVE_STREAM_COLUMNS)
+    """Live features of every session after all polls, each batch resumed from the sessions' state."""
+    out = run_folder(spark, "stream_live_features")
+    start_session_features(spark, stream_source(spark, root, "minute_bars"), f"{out}/features", f"{out}/checkpoint").awaitTermination()
+    return read_session_features(spark, f"{out}/features").select(*LIVE_STREAM_COLUMNS)
 
 
 def stream_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candela.operators.cleaning import halted
-from candela.plans.intraday import polled_rows
 from candela.runtime import ship_package
 from candela.sources.sinks import write_table
 from candela.sources.tables import read_stream
+from candela.streaming.session_state import awaited_polls, keep_session, session_over
 
 ALERT = "indicator string, previous_signal string, new_signal string, close double"
 CHANGES = f"symbol string, bar_ts timestamp, session_date date, {ALERT}, withdrawn boolean"
@@ -73,11 +72,7 @@ def session_alerts(fetches: dict[int, tuple[int, float]]) -> dict[tuple[int, str
 
 def update_session(key: tuple[str, dt.date], polls: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a session's new polls into its state and give the alerts that this adds, changes or withdraws."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    end = int(pd.Timestamp(key[1] + dt.timedelta(days=1)).timestamp() * 1000)
-    if not state.exists and state.getCurrentWatermarkMs() >= end:
+    if session_over(key[1], state):
         return
     stored = state.get if state.exists else ([], [], [])
     fetches = {bar: (fetched, close) for bar, fetched, close in zip(*stored)}
@@ -87,8 +82,7 @@ def update_session(key: tuple[str, dt.date], polls: Iterator[pd.DataFrame], stat
             if bar not in fetches or fetched >= fetches[bar][0]:
                 fetches[bar] = (fetched, close)
     now = session_alerts(fetches)
-    state.update(([*fetches], [int(f) for f, _ in fetches.values()], [float(c) for _, c in fetches.values()]))
-    state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
+    keep_session(key[1], state, ([*fetches], [int(f) for f, _ in fetches.values()], [float(c) for _, c in fetches.values()]))
     changed = [(at, alert, False) for at, alert in now.items() if before.get(at) != alert]
     changed += [(at, alert, True) for at, alert in before.items() if at not in now]
     if changed:
@@ -105,11 +99,7 @@ def alert_changes(polls: DataFrame, awaited: str = "7 days") -> DataFrame:
     the session's date (UTC); what comes later for it is ignored.
     """
     ship_package(polls.sparkSession)
-    rows = polled_rows(polls).withWatermark("fetched_at", awaited)
-    close = F.when(halted(rows), F.lit(float("nan"))).otherwise(F.col("close"))
-    rows = rows.select(
-        "symbol", "session_date", "fetched_at", F.unix_micros("bar_ts").alias("bar"), F.unix_micros("fetched_at").alias("fetched"), close.alias("close")
-    )
+    rows = awaited_polls(polls, awaited).select("symbol", "session_date", "fetched_at", "bar", "fetched", "close")
     return rows.groupBy("symbol", "session_date").applyInPandasWithState(
         update_session, CHANGES, SESSION, "update", GroupStateTimeout.EventTimeTimeout
     )
