@@ -10,6 +10,7 @@ and not the length of the day.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,12 +47,15 @@ def merge_polls(session: pd.DataFrame, polls: pd.DataFrame) -> tuple[pd.DataFram
 
 def resume_averages(closes: np.ndarray, stored: np.ndarray, start: int) -> np.ndarray:
     """Exponential averages of every bar, those before ``start`` as stored; halted bars keep the last ones."""
-    weights, averages = 2.0 / (np.array([*SPANS.values()]) + 1), stored.copy()
-    last = averages[start - 1] if start else np.full(len(SPANS), np.nan)
-    for i in range(start, len(closes)):
-        if not np.isnan(closes[i]):
-            last = np.where(np.isnan(last), closes[i], weights * closes[i] + (1 - weights) * last)
-        averages[i] = last
+    averages = stored.copy()
+    for column, span in enumerate(SPANS.values()):
+        weight, reached = 2.0 / (span + 1), []
+        last = float(stored[start - 1, column]) if start else math.nan
+        for close in closes[start:].tolist():
+            if not math.isnan(close):
+                last = close if math.isnan(last) else weight * close + (1 - weight) * last
+            reached.append(last)
+        averages[start:, column] = reached
     return averages
 
 
