@@ -2,13 +2,13 @@
 
 Vectors are cut in two halves, each quantised by a codebook of its own, so a
 few hundred centroids give many thousand cells.  A query visits cells in order
-of the summed similarity of their two centroids, found with a heap, until they
-hold enough vectors, and those are ranked by their exact inner product.
+of the summed similarity of their two centroids until they hold enough
+vectors, and those are ranked by their exact inner product.  A query carries
+only the least similarity of the cells that it visits, never a list of them.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from candela.runtime import ship_package
 from candela.sources.sinks import checkpointed
 
-#: Vectors and queries that meet in one step, about.
-BLOCK_VECTORS, BLOCK_QUERIES = 8000, 1000
+#: Parts of a small index, and vectors that a part holds at least and at most, about.
+PARTS, LEAST_VECTORS, MOST_VECTORS = 24, 2000, 32_000
+#: Scores held at a time.
+SCORES = 1 << 20
 
 
 def codebook(sample: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
@@ -39,26 +41,14 @@ def nearest(rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return ((centroids**2).sum(1) - 2 * rows @ centroids.T).argmin(1)
 
 
-def cells_in_order(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: int) -> list[int]:
+def cells_in_order(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wanted: int) -> np.ndarray:
     """Non-empty cells by falling summed similarity until they hold ``wanted`` vectors.
 
     ``first`` and ``second`` are a query half's similarities to each codebook.
-    The next best pair of ranks always borders on one already visited.
     """
-    by_first, by_second = np.argsort(-first, kind="stable"), np.argsort(-second, kind="stable")
-    heap, seen = [(-(first[by_first[0]] + second[by_second[0]]), 0, 0)], {(0, 0)}
-    cells, held = [], 0
-    while heap and held < wanted:
-        _, i, j = heapq.heappop(heap)
-        cell = int(by_first[i]) * len(second) + int(by_second[j])
-        if counts[cell]:
-            cells.append(cell)
-            held += counts[cell]
-        for a, b in ((i + 1, j), (i, j + 1)):
-            if a < len(first) and b < len(second) and (a, b) not in seen:
-                seen.add((a, b))
-                heapq.heappush(heap, (-(first[by_first[a]] + second[by_second[b]]), a, b))
-    return cells
+    filled = np.flatnonzero(counts)
+    cells = filled[np.argsort(-(first[filled // len(second)] + second[filled % len(second)]), kind="stable")]
+    return cells[: np.searchsorted(np.cumsum(counts[cells]), wanted) + 1]
 
 
 def needed_share(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: int, recall: float, queries: int = 200) -> float:
@@ -72,13 +62,27 @@ def needed_share(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], k: in
         score = sample @ own
         score[at] = -np.inf
         near = np.argsort(-score, kind="stable")[: min(k, len(sample) - 1)]
-        cells = np.array(cells_in_order(books[0] @ own[:half], books[1] @ own[half:], counts, len(sample)))
+        cells = cells_in_order(books[0] @ own[:half], books[1] @ own[half:], counts, len(sample))
         visited = np.zeros(len(counts))
         visited[cells] = np.cumsum(counts[cells]) / len(sample)
         needed.extend(visited[cell[near]])
     return float(np.quantile(needed, recall)) if needed and recall < 1 else 1.0
 
 
+def least_of_best(score: np.ndarray, most: int) -> np.ndarray:
+    """For every row a finite bound that its ``most`` best finite scores reach, and few others.
+
+    The best scores of separate runs of columns are ``most`` scores or more, so
+    the row's own best ones are no worse than those.
+    """
+    runs = 6 * most
+    bound = np.full(len(score), -np.inf)
+    if score.shape[1] >= 2 * runs:
+        best = score[:, : score.shape[1] // runs * runs].reshape(len(score), runs, -1).max(2)
+        bound = np.partition(best, -most, axis=1)[:, -most] - 1e-9
+    return np.maximum(bound, np.finfo(np.float64).min)
+
+
 def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
@@ -137,60 +141,68 @@ def find_neighbours(
     wanted = max(k + 1, int(np.ceil(needed_share(sample, books, k, recall) * counts.sum())))
     # neighbouring cells share a part of the index, and a crowded cell spreads over several
     ends = np.cumsum(counts)
-    first, last = (ends - counts) // BLOCK_VECTORS, np.maximum(ends - 1, 0) // BLOCK_VECTORS
+    block = min(MOST_VECTORS, max(LEAST_VECTORS, int(ends[-1]) // PARTS))
+    first, last = (ends - counts) // block, np.maximum(ends - 1, 0) // block
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell, deal = batch.column("cell").to_numpy(), batch.column("deal").to_numpy()
             part = first[cell] + deal % (last[cell] - first[cell] + 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(part)], names=["id", "v", "cell", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns[:3]], names=["part", "id", "v", "cell"])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = matrix(batch.column("v"))
-                near = rows[:, :half] @ books[0].T, rows[:, half:] @ books[1].T
-                cells = [np.array(cells_in_order(a, b, counts, wanted)) for a, b in zip(*near)]
-                parts = [np.unique(np.concatenate((first[c], last[c], *(np.arange(first[x], last[x]) for x in c[last[c] > first[c] + 1])))) for c in cells]
-                lists = [pa.array([v.tolist() for v in values], pa.list_(pa.int64())) for values in (cells, parts)]
-                yield pa.RecordBatch.from_arrays([batch.column("asker"), batch.column("v"), *lists], names=["asker", "v", "cells", "parts"])
-
-    dealt = index.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(1 << 20))).mapInArrow(place, "id long, v array<double>, cell long, part long")
-    parts = dealt.groupBy("part").agg(F.collect_list(F.struct("id", "v", "cell")).alias("vectors"))
-    probes = asked.select("asker", "v").mapInArrow(visit, "asker long, v array<double>, cells array<long>, parts array<long>")
-    groups = max(1, round(asked.count() / BLOCK_QUERIES))
-    asking = probes.select("asker", "v", "cells", F.explode("parts").alias("part")).groupBy(
-        "part", F.pmod(F.xxhash64("asker"), F.lit(groups)).alias("of")
-    ).agg(F.collect_list(F.struct(F.col("asker").alias("id"), "v", "cells")).alias("queries"))
-    met = parts.join(asking, "part")
+                rows, parts, least = matrix(batch.column("v")), [], []
+                for a, b in zip(rows[:, :half] @ books[0].T, rows[:, half:] @ books[1].T):
+                    cells = cells_in_order(a, b, counts, wanted)
+                    wide = cells[last[cells] > first[cells] + 1]
+                    parts.append(np.unique(np.concatenate((first[cells], last[cells], *(np.arange(first[c], last[c]) for c in wide)))))
+                    # a little less, as sums may be rounded otherwise where they are compared
+                    least.append(a[cells[-1] // width] + b[cells[-1] % width] - 1e-12 * (np.abs(a).max() + np.abs(b).max()))
+                lists = pa.array(parts, pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column("asker"), batch.column("v"), pa.array(least), lists], names=["id", "v", "least", "parts"])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
         for batch in batches:
-            for i in range(batch.num_rows):
-                there, here = (batch.column(n)[i].values for n in ("vectors", "queries"))
-                ids, rows, cell = there.field("id").to_numpy(), matrix(there.field("v")), there.field("cell").to_numpy()
-                askers, queries, cells = here.field("id").to_numpy(), matrix(here.field("v")), here.field("cells")
-                order = np.argsort(cell, kind="stable")
-                ids, rows, cell = ids[order], rows[order], cell[order]
-                visits = np.zeros((len(counts), len(queries)), bool)
-                sizes = np.diff(cells.offsets.to_numpy())
-                visits[cells.flatten().to_numpy(), np.repeat(np.arange(len(queries)), sizes)] = True
-                score = np.full((len(queries), len(rows)), -np.inf)
-                bounds = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-                for lo, hi in zip(bounds, np.append(bounds[1:], len(cell))):
-                    visitors = np.flatnonzero(visits[cell[lo]])
-                    score[visitors, lo:hi] = queries[visitors] @ rows[lo:hi].T
-                last_in = np.partition(score, -min(k + 1, len(rows)), axis=1)[:, -min(k + 1, len(rows))]
-                query, at = np.nonzero((score >= last_in[:, None] - 1e-9) & (score > -np.inf))
-                exact = np.zeros(len(at))
-                for d in range(size):  # one order of summing everywhere, so that copies tie exactly
-                    exact += queries[query, d] * rows[at, d]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(askers[query]), pa.array(ids[at]), pa.array(exact)], names=["asker", "vec_id", "score"]
-                )
+            numbers, asks = batch.column("part").to_numpy(), batch.column("least").is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if lo == hi:
+                    continue
+                if numbers[lo] != part:
+                    part, held = numbers[lo], []
+                run = batch.slice(lo, hi - lo)
+                ids, rows = run.column("id").to_numpy(), matrix(run.column("v"))
+                if not asks[lo]:
+                    held.append((ids, rows, run.column("cell").to_numpy()))
+                    continue
+                if len(held) > 1:
+                    held = [tuple(np.concatenate(c) for c in zip(*held))]
+                there, vectors, cell = held[0]
+                cells, of = np.unique(cell, return_inverse=True)
+                least, step = run.column("least").to_numpy(), max(1, SCORES // len(there))
+                for at in range(0, len(ids), step):
+                    queries = rows[at : at + step]
+                    near = (queries[:, :half] @ books[0].T)[:, cells // width] + (queries[:, half:] @ books[1].T)[:, cells % width]
+                    score = queries @ vectors.T
+                    score[(near < least[at : at + step, None])[:, of]] = -np.inf
+                    query, found = np.divmod(np.flatnonzero(score >= least_of_best(score, k + 1)[:, None]), len(there))
+                    exact = np.zeros(len(found))
+                    for d in range(size):  # one order of summing everywhere, so that copies tie exactly
+                        exact += queries[query, d] * vectors[found, d]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[at + query]), pa.array(there[found]), pa.array(exact)], names=["asker", "vec_id", "score"])
+
+    # in every part the vectors come first, then the queries that visit it
+    dealt = index.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(1 << 20))).mapInArrow(place, "part long, id long, v array<double>, cell long")
+    probes = asked.select("asker", "v").mapInArrow(visit, "id long, v array<double>, least double, parts array<long>")
+    asking = probes.select(F.explode("parts").alias("part"), "id", "v", F.lit(None).cast("long").alias("cell"), "least")
+    met = dealt.withColumn("least", F.lit(None).cast("double")).union(asking)
+    met = met.repartition("part").sortWithinPartitions("part", F.col("least").isNotNull())
 
     best = Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id")
-    found = met.select("vectors", "queries").mapInArrow(rank, "asker long, vec_id long, score double")
+    found = met.mapInArrow(rank, "asker long, vec_id long, score double")
     found = found.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k + 1).drop("n")
     # every query with the same vector has these neighbours, but for itself
     same = valid.filter("asks").join(asked, "v").select("asker", F.col("id").alias("query_id"))

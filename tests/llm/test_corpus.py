@@ -18,7 +18,7 @@ from candela.llm.components import components
 from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
-from candela.llm.neighbours import codebook, find_neighbours, needed_share
+from candela.llm.neighbours import cells_in_order, codebook, find_neighbours, least_of_best, needed_share
 from candela.llm.quality import count_text, judge_quality, measure_quality, quality_thresholds
 from candela.llm.queries import WORD_TOKENIZER, tokenizer_json
 from candela.llm.rans import CorruptBlock, Packed, pack, unpack
@@ -188,6 +188,25 @@ def test_neighbours_reach_recall_without_visiting_all(spark):
     assert find_neighbours(rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_sends_no_cell_lists_to_the_index(spark):
+    rng = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 8)))], "vec_id long, embedding array<double>")
+    plan = find_neighbours(rows, F.col("vec_id") % 20 == 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "cells" not in plan and "collect_list" not in plan
+    cells = cells_in_order(np.array([3.0, 1.0]), np.array([0.0, 1.5]), np.array([4, 0, 5, 6]), 7)
+    assert cells.tolist() == [0, 3]  # sums 3, 4.5 (empty), 1 and 2.5
+
+
+def test_bound_of_the_best_scores_loses_none():
+    score = np.random.default_rng(4).normal(size=(50, 1000))
+    score[:, ::3] = -np.inf
+    score[0, 5:] = -np.inf
+    taken = score >= least_of_best(score, 5)[:, None]
+    for row, own in zip(score, taken):
+        assert set(np.argsort(-row)[: min(5, np.isfinite(row).sum())]) <= set(np.flatnonzero(own))
+        assert np.isfinite(row[own]).all()
+
+
 def test_url_rules_and_templates(spark):
     rules = {"org/": "allow", "a.org/x/": "block", "com/de/": "block"}
     urls = ["http://A.org/x/1?q", "https://b.a.org/x", "http://aorg/x/", None, "no scheme", "http://z.org", *[f"http://s.com/de/{i}" for i in range(40)], "http://s.com/es/1"]
