@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from candela.functions.columns import NEW_YORK, instant_to_wall, safe_div
 from candela.operators.quantiles import exact_quantiles
+from candela.sources.sinks import checkpointed
 
 
 def _unpivot(wide: DataFrame, keys: Sequence[str], cols: Sequence[str], stats: Sequence[str]) -> DataFrame:
@@ -172,8 +173,12 @@ def iqr_outliers(
     gk = [*keys, "column_name"]
     vals = long_values(df, keys, cols)
     fences = with_fences(quartile_table(vals, gk, exact, accuracy, large_groups), k)
+    limits = fences.select(*gk, "lower", "upper")
+    if large_groups:  # the fences go to the values, so that no task gets all of a group
+        fences = checkpointed(fences)
+        limits = F.broadcast(fences.select(*gk, "lower", "upper"))
     outside = (
-        vals.join(fences.select(*gk, "lower", "upper"), gk)
+        vals.join(limits, gk)
         .groupBy(*gk)
         .agg(F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("n_outliers"))
     )

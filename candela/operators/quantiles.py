@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.sources.sinks import checkpointed
+
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:
     """``keys``, ``n_lines``, ``n_values`` and ``q``: interpolated quantiles of ``value``, NULLs left out.
@@ -20,6 +22,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seque
     most ``n / accuracy``, and brackets reach three times as far; a group of up
     to ``accuracy`` values is its own bracket.  So about ``6 n / accuracy``
     values of a group are sorted for each quantile, or all of a small group.
+    The brackets, one row for each group, go to the values, which stay where they are.
     """
     margin = 3.0 / accuracy
     ends = [min(1.0, max(0.0, p + d)) for p in probabilities for d in (-margin, margin)]
@@ -27,6 +30,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seque
         F.count(F.lit(1)).alias("n_lines"), F.count("value").alias("n_values"), F.min("value").alias("least"),
         F.max("value").alias("most"), F.percentile_approx("value", ends, accuracy).alias("ends"),
     )
+    sketched = checkpointed(sketched)
     small = F.col("n_values") <= accuracy
     brackets = F.array(*[
         F.struct(
@@ -36,7 +40,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seque
         )
         for i, p in enumerate(probabilities)
     ])
-    bracketed = values.join(sketched.filter("n_values > 0").select(*keys, "n_values", brackets.alias("brackets")), keys)
+    bracketed = values.join(F.broadcast(sketched.filter("n_values > 0").select(*keys, "n_values", brackets.alias("brackets"))), keys)
     near = bracketed.select(*keys, "n_values", "value", F.inline("brackets")).filter("value <= high")
     counts = near.groupBy(*keys, "i", "p", "n_values", F.when(F.col("value") >= F.col("low"), F.col("value")).alias("v")).agg(
         F.count(F.lit(1)).alias("copies")

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from candela.operators.adjustments import ACTIONS, misadjusted_closes
+from candela.operators.profiling import iqr_outliers
 from candela.operators.quantiles import exact_quantiles
 from candela.operators.related import related_series
 from candela.plans import intraday
@@ -137,6 +138,16 @@ def test_audit_knows_splits_corrections_and_dividends_after_the_last_bar(spark):
     assert np.allclose([r.expected_adj_close for r in got], [88.2, 90.0])
 
 
+def test_values_of_a_large_group_stay_apart(spark):
+    # one group has nearly all values
+    rows = spark.range(20_000).select(F.when(F.col("id") < 19_990, "hot").otherwise("cold").alias("g"), F.col("id").cast("double").alias("x"))
+    found = iqr_outliers(rows.repartition(8), ["g"], ["x"], large_groups=True)
+    for frame in (found, exact_quantiles(rows.withColumnRenamed("x", "value"), ["g"], [0.5])):
+        joins = [line for line in frame._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+        assert joins and all("strategy=broadcast" in line for line in joins)
+    assert {r.g: (r.q1, r.q3, r.n_outliers) for r in found.collect()} == {"hot": (4997.25, 14991.75, 0), "cold": (19992.25, 19996.75, 0)}
+
+
 def test_quantiles_are_exact_whatever_the_bracket(spark):
     # Made-up groups: smooth, mostly one value, few values, one value, none; narrow and wide brackets.
     rng = np.random.default_rng(6)
