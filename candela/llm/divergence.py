@@ -169,6 +169,12 @@ def best_terms(rows: np.ndarray, most: int) -> np.ndarray:
     return rows[:, np.arange(rows.shape[1]) - first < most]
 
 
+def foremost(found: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows of largest ``value`` of every ``group`` with their ``rank``; every task may have found as many."""
+    ranked = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("value"), "item"))
+    return found.withColumn("rank", ranked).filter(F.col("rank") <= most)
+
+
 def compare_shares(starts: np.ndarray, totals: np.ndarray, kept: np.ndarray, most_terms: int):
     """Differences between sources, summed over the terms of a task, and each source's foremost terms.
 
@@ -257,7 +263,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, most_terms: int = 200, tex
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "name", F.coalesce("value", F.lit(0)).alias("value"), "item")
     # sources and terms are numbered in the order that settles ties
     ranked = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
-    apart = compared.filter("part = 'term'").join(F.broadcast(named), "group").withColumn("rank", ranked).filter(F.col("rank") <= most_terms)
+    apart = foremost(compared.filter("part = 'term'"), most_terms).join(F.broadcast(named), "group")
     terms = apart.join(kept.select("term").mapInArrow(number, "name string, item long"), "item")
     columns = ["lang", "source", "part", F.col("name").alias("item"), "value", "rank"]
     return pairs.withColumn("rank", ranked).select(*columns).union(terms.select(*columns))

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from candela.llm.bpe import codec, encode_documents
 from candela.llm.components import components
+from candela.llm.divergence import foremost
 from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
@@ -207,6 +208,13 @@ def test_bound_of_the_best_scores_loses_none():
         assert np.isfinite(row[own]).all()
 
 
+def test_only_the_foremost_terms_of_a_source_are_named(spark):
+    # three tasks found their own best terms of two sources
+    found = spark.createDataFrame([(g, t * 10 + i, i) for t in range(3) for g in (0, 1) for i in range(4)], "group long, item long, value long")
+    rows = sorted(tuple(r) for r in foremost(found, 4).select("group", "rank", "item").collect())
+    assert rows == [(g, rank, item) for g in (0, 1) for rank, item in enumerate((3, 13, 23, 2), 1)]
+
+
 def test_url_rules_and_templates(spark):
     rules = {"org/": "allow", "a.org/x/": "block", "com/de/": "block"}
     urls = ["http://A.org/x/1?q", "https://b.a.org/x", "http://aorg/x/", None, "no scheme", "http://z.org", *[f"http://s.com/de/{i}" for i in range(40)], "http://s.com/es/1"]
