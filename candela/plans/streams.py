@@ -87,7 +87,8 @@ def bars_table_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Content of the bars table after hourly ingests and one clean-up, with the versions that it removed, by date."""
     out = run_folder(spark, "bars_table_cleanup")
     hour = F.floor(F.unix_seconds("fetched_at") / 3600)
-    write_table(read_table(spark, root, "minute_bars").withColumn("hour", hour), f"{out}/arrived", partition_by=["hour"])
+    polls = read_table(spark, root, "minute_bars").withColumn("hour", hour).hint("rebalance", "hour")  # few files an hour
+    write_table(polls, f"{out}/arrived", partition_by=["hour"])
     arrived, retention = spark.read.parquet(f"{out}/arrived"), Retention(spark, out)
     for r in arrived.select("hour").distinct().orderBy("hour").collect():
         polls = arrived.filter(F.col("hour") == r["hour"]).drop("hour")

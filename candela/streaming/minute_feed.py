@@ -100,7 +100,7 @@ def process_polls(
     rest = [c for c in rows.columns if c not in ("symbol", "bar_ts")]
     latest = known.groupBy("symbol", "bar_ts").agg(F.max_by(F.struct(*rest), "fetched_at").alias("l"))
     latest = latest.select("symbol", "bar_ts", *[F.col(f"l.{c}").alias(c) for c in rest]).select(*rows.columns)
-    latest = checkpointed(latest.hint("rebalance", "session_date"))  # one file per date, more for a large one
+    latest = checkpointed(latest)  # as many parts, and files, as its size deserves
     bars = latest.filter(~halted(latest))
     write_version(bars, paths["bars"], "session_date", batch_id)
     set_aside = latest.filter(halted(latest)).withColumn("reason", F.lit("null_price"))

@@ -135,6 +135,21 @@ def test_trade_bar_sessions_do_not_depend_on_time_zone(spark, sf0001):
     assert_same(got[columns], want[columns])
 
 
+def test_several_tasks_share_a_large_date(spark):
+    # Made-up polls of one date, dealt over parts as those of a large date are.
+    out, setting = tempfile.mkdtemp(prefix="polls-large-"), "spark.sql.adaptive.coalescePartitions.enabled"
+    start = dt.datetime(2026, 3, 3, 10, 0)
+    rows = [("AAA", start + dt.timedelta(minutes=i), 1.0, 1.0, 1.0, 1.0, 5, 0.0, 0.0, dt.datetime(2026, 3, 3, 17)) for i in range(200)]
+    try:
+        spark.conf.set(setting, "false")
+        assert mf.process_polls(spark, spark.createDataFrame(rows, SCHEMAS["minute_bars"]), out, None, "", ())
+    finally:
+        spark.conf.unset(setting)
+    folder = out + "/bars/session_date=2026-03-03/batch=0"
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) > 1
+    assert mf.read_feed(spark, out, "bars").count() == 200
+
+
 def test_clean_up_goes_unnoticed_by_readers(spark):
     # Made-up polls: three versions of the first date, one of the second.
     out = tempfile.mkdtemp(prefix="polls-clean-")
