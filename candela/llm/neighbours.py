@@ -5,11 +5,17 @@ few hundred centroids give many thousand cells.  A query visits cells in order
 of the summed similarity of their two centroids until they hold enough
 vectors, and those are ranked by their exact inner product.  A query carries
 only the least similarity of the cells that it visits, never a list of them.
+
+The index has the same number of parts whatever its size.  A task holds queries
+and lets a part's vectors pass by, so it keeps and returns no more than each
+query's best ones, however many vectors there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +25,8 @@ from pyspark.sql import functions as F
 from candela.runtime import ship_package
 from candela.sources.sinks import checkpointed
 
-#: Parts of a small index, and vectors that a part holds at least and at most, about.
-PARTS, LEAST_VECTORS, MOST_VECTORS = 24, 2000, 32_000
+#: Parts of an index, and queries that a task holds at most, about.
+PARTS, MOST_QUERIES = 24, 100_000
 #: Scores held at a time.
 SCORES = 1 << 20
 
@@ -75,14 +81,31 @@ def least_of_best(score: np.ndarray, most: int) -> np.ndarray:
     The best scores of separate runs of columns are ``most`` scores or more, so
     the row's own best ones are no worse than those.
     """
-    runs = 6 * most
+    runs, best = 6 * most, score
     bound = np.full(len(score), -np.inf)
     if score.shape[1] >= 2 * runs:
         best = score[:, : score.shape[1] // runs * runs].reshape(len(score), runs, -1).max(2)
+    if best.shape[1] > most:
         bound = np.partition(best, -most, axis=1)[:, -most] - 1e-9
     return np.maximum(bound, np.finfo(np.float64).min)
 
 
+def best_of_each(query: np.ndarray, key: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The rows with every query's ``most`` best scores, and their ranks from 0; ties go to the smaller key."""
+    order = np.lexsort((key, -score, query))
+    starts = np.flatnonzero(np.diff(query[order], prepend=-1))
+    rank = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    order, rank = order[rank < most], rank[rank < most]
+    return query[order], key[order], score[order], rank
+
+
+def part_bounds(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last part of every cell: neighbouring cells share a part, and a crowded cell spreads over several."""
+    ends = np.cumsum(counts)
+    block = -(-int(ends[-1]) // PARTS)
+    return (ends - counts) // block, np.maximum(ends - 1, 0) // block
+
+
 def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
@@ -139,10 +162,8 @@ def find_neighbours(
     counts = np.zeros(len(books[0]) * width, np.int64)
     counts[[r["cell"] for r in held]] = [r["count"] for r in held]
     wanted = max(k + 1, int(np.ceil(needed_share(sample, books, k, recall) * counts.sum())))
-    # neighbouring cells share a part of the index, and a crowded cell spreads over several
-    ends = np.cumsum(counts)
-    block = min(MOST_VECTORS, max(LEAST_VECTORS, int(ends[-1]) // PARTS))
-    first, last = (ends - counts) // block, np.maximum(ends - 1, 0) // block
+    first, last = part_bounds(counts)
+    groups = -(-valid.filter("asks").count() // MOST_QUERIES) or 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,43 +184,54 @@ def find_neighbours(
                 lists = pa.array(parts, pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column("asker"), batch.column("v"), pa.array(least), lists], names=["id", "v", "least", "parts"])
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, []
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
         for batch in batches:
             numbers, asks = batch.column("part").to_numpy(), batch.column("least").is_valid().to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
             for lo, hi in zip([0, *cuts], [*cuts, batch.num_rows]):
-                if lo == hi:
-                    continue
-                if numbers[lo] != part:
-                    part, held = numbers[lo], []
-                run = batch.slice(lo, hi - lo)
+                if lo < hi:
+                    yield numbers[lo], asks[lo], batch.slice(lo, hi - lo)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in groupby(runs(batches), itemgetter(0)):
+            asking, best = [], None
+            for _, asks, run in part:
                 ids, rows = run.column("id").to_numpy(), matrix(run.column("v"))
-                if not asks[lo]:
-                    held.append((ids, rows, run.column("cell").to_numpy()))
+                if asks:
+                    asking.append((ids, rows, run.column("least").to_numpy()))
+                    continue
+                if not asking:
                     continue
-                if len(held) > 1:
-                    held = [tuple(np.concatenate(c) for c in zip(*held))]
-                there, vectors, cell = held[0]
-                cells, of = np.unique(cell, return_inverse=True)
-                least, step = run.column("least").to_numpy(), max(1, SCORES // len(there))
-                for at in range(0, len(ids), step):
-                    queries = rows[at : at + step]
+                if best is None:
+                    askers, asked_rows, least = (np.concatenate(c) for c in zip(*asking))
+                    best, bound = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), np.full(len(askers), -np.inf)
+                cells, of = np.unique(run.column("cell").to_numpy(), return_inverse=True)
+                met, step = [best], max(1, SCORES // len(ids))
+                for at in range(0, len(askers), step):
+                    queries = asked_rows[at : at + step]
                     near = (queries[:, :half] @ books[0].T)[:, cells // width] + (queries[:, half:] @ books[1].T)[:, cells % width]
-                    score = queries @ vectors.T
+                    score = queries @ rows.T
                     score[(near < least[at : at + step, None])[:, of]] = -np.inf
-                    query, found = np.divmod(np.flatnonzero(score >= least_of_best(score, k + 1)[:, None]), len(there))
+                    enough = np.maximum(least_of_best(score, k + 1), bound[at : at + step])
+                    query, found = np.divmod(np.flatnonzero(score >= enough[:, None]), len(ids))
                     exact = np.zeros(len(found))
                     for d in range(size):  # one order of summing everywhere, so that copies tie exactly
-                        exact += queries[query, d] * vectors[found, d]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[at + query]), pa.array(there[found]), pa.array(exact)], names=["asker", "vec_id", "score"])
-
-    # in every part the vectors come first, then the queries that visit it
+                        exact += queries[query, d] * rows[found, d]
+                    met.append(best_of_each(at + query, ids[found], exact, k + 1)[:3])
+                *best, nth = best_of_each(*(np.concatenate(c) for c in zip(*met)), k + 1)
+                full = nth == k
+                bound[best[0][full]] = best[2][full] - 1e-9
+            if best is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(askers[best[0]]), *map(pa.array, best[1:])], names=["asker", "vec_id", "score"])
+
+    # in every part the queries that visit it come first, then its vectors, which meet each group of queries
     dealt = index.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(1 << 20))).mapInArrow(place, "part long, id long, v array<double>, cell long")
+    dealt = dealt.withColumn("least", F.lit(None).cast("double")).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     probes = asked.select("asker", "v").mapInArrow(visit, "id long, v array<double>, least double, parts array<long>")
     asking = probes.select(F.explode("parts").alias("part"), "id", "v", F.lit(None).cast("long").alias("cell"), "least")
-    met = dealt.withColumn("least", F.lit(None).cast("double")).union(asking)
-    met = met.repartition("part").sortWithinPartitions("part", F.col("least").isNotNull())
+    met = dealt.union(asking.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")))
+    met = met.withColumn("part", F.col("part") * groups + F.col("group")).drop("group")
+    met = met.repartition("part").sortWithinPartitions("part", F.col("least").isNull())
 
     best = Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id")
     found = met.mapInArrow(rank, "asker long, vec_id long, score double")

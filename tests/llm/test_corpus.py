@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from candela.llm import neighbours
 from candela.llm.bpe import codec, encode_documents
 from candela.llm.components import components
 from candela.llm.divergence import foremost
 from candela.llm.jaccard_join import join_similar
 from candela.llm.language import fit_languages, predict_language
 from candela.llm.mixing import cycled_weights, mixing_plan, taken_size, with_plan, word_count
-from candela.llm.neighbours import cells_in_order, codebook, find_neighbours, least_of_best, needed_share
+from candela.llm.neighbours import PARTS, best_of_each, cells_in_order, codebook, find_neighbours, least_of_best, needed_share, part_bounds
 from candela.llm.quality import count_text, judge_quality, measure_quality, quality_thresholds
 from candela.llm.queries import WORD_TOKENIZER, tokenizer_json
 from candela.llm.rans import CorruptBlock, Packed, pack, unpack
@@ -208,6 +209,28 @@ def test_bound_of_the_best_scores_loses_none():
         assert np.isfinite(row[own]).all()
 
 
+def test_larger_index_has_no_more_parts():
+    # every part returns some vectors for each query
+    for held in (1, 100, 10_000):
+        first, last = part_bounds(np.array([3, 0, 5, 40, 1, 1]) * held)
+        assert first[0] == 0 and last.max() < PARTS and (first <= last)[[0, 2, 3, 4, 5]].all()
+    assert part_bounds(np.full(1000, 50_000))[1].max() == PARTS - 1
+
+
+def test_queries_held_in_groups_find_the_same(spark, monkeypatch):
+    vectors = np.random.default_rng(8).normal(size=(700, 6)).round(1)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, find_neighbours(rows, F.col("vec_id") % 20 == 0, k=4).collect()))
+    monkeypatch.setattr(neighbours, "MOST_QUERIES", 10)
+    assert len(whole) == 35 * 4 and sorted(map(tuple, find_neighbours(rows, F.col("vec_id") % 20 == 0, k=4).collect())) == whole
+
+
+def test_each_query_keeps_its_best_scores():
+    query, key, score = np.array([1, 0, 1, 1, 0]), np.array([7, 3, 5, 6, 9]), np.array([2.0, 1.0, 2.0, 3.0, 4.0])
+    assert [c.tolist() for c in best_of_each(query, key, score, 2)] == [[0, 0, 1, 1], [9, 3, 6, 5], [4.0, 1.0, 3.0, 2.0], [0, 1, 0, 1]]
+    assert not len(best_of_each(query[:0], key[:0], score[:0], 2)[0])
+
+
 def test_only_the_foremost_terms_of_a_source_are_named(spark):
     # three tasks found their own best terms of two sources
     found = spark.createDataFrame([(g, t * 10 + i, i) for t in range(3) for g in (0, 1) for i in range(4)], "group long, item long, value long")
