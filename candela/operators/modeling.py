@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.columns import seeded_split
 from candela.runtime import ship_package
-from candela.sources.sinks import checkpoint_root
+from candela.sources.sinks import checkpoint_root, checkpointed
 
 # Candidate inputs of the same-bar linear close model, in model order.
 LINEAR_FEATURES = (
@@ -288,6 +288,10 @@ def scaler_table(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("sym
     return wide.select(*keys, F.inline(rows))
 
 
+#: Windows that one task returns, about.
+TASK_WINDOWS = 3000
+
+
 def sequence_windows(
     rows: DataFrame,
     features: Sequence[str] = SEQUENCE_FEATURES,
@@ -303,7 +307,13 @@ def sequence_windows(
     scalers are fitted on its training rows).  Windows are numbered
     ``seq_index = 1..n-length``; the first ``floor(f*(n-length))`` train, the
     rest validate.  Each window is an array of per-row arrays, oldest first.
+
+    Every value is in ``length`` windows, so the result is far larger than the
+    rows.  Many tasks return it, each with so few series that a file written
+    from them keeps each value once in its dictionary.
     """
+    rows = checkpointed(rows)
+    rows = rows.repartition(rows.count() // TASK_WINDOWS + 1, *keys).sortWithinPartitions(*keys, ts)
     scaled = with_scalers(rows, [*features, target], keys)
     z = {c: (F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__scale") for c in [*features, target]}
     w = Window.partitionBy(*keys).orderBy(ts)

@@ -166,6 +166,16 @@ def test_short_sequences(spark):
     assert len(s65.window.iloc[0]) == 60 and len(s65.window.iloc[0][0]) == 18
 
 
+def test_written_windows_keep_each_value_once(spark, tmp_path):
+    # 120 made-up series of 100 rows: 4,800 windows of 1,080 values, all different within a series
+    values = [(F.rand(i) * 100).alias(c) for i, c in enumerate(mdl.SEQUENCE_FEATURES)]
+    names = [F.concat(F.lit("S"), (F.col("id") % 120).cast("string")).alias("symbol"), F.date_add(F.lit(D0), (F.col("id") / 120).cast("int")).alias("bar_date")]
+    rows = spark.range(12_000).select(*names, *values, F.rand(99).alias("close"), F.lit("train").alias("split"))
+    mdl.sequence_windows(rows).write.parquet(f"{tmp_path}/windows")
+    assert spark.read.parquet(f"{tmp_path}/windows").count() == 4800
+    assert sum(f.stat().st_size for f in (tmp_path / "windows").glob("*.parquet")) < 4800 * 1080 * 8 / 3
+
+
 def test_two_series_independent(spark):
     both = rising(spark).unionByName(flat(spark)).repartition(7)
     alone = by_row(ind.offline_features(rising(spark), ["symbol"], "bar_date"))
