@@ -117,13 +117,15 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def _line_reason(df: DataFrame) -> Column:
+def _line_reason(date: Column) -> Column:
+    """Why a line has no ``date``; NULL where it has one, without another look at its text."""
     text = strip_text("trade_date")
-    return (
+    return F.when(
+        date.isNull(),
         F.when(F.col("trade_date").isNull(), "missing_date")
         .when(F.lower(text) == "date", "header_text")
         .when(~text.rlike(DATE_LAYOUTS[0][1]), "other_layout")
-        .when(iso_trade_date("trade_date").isNull(), "not_a_date")
+        .otherwise("not_a_date"),
     )
 
 
@@ -137,11 +139,11 @@ def dropped_line_counts(raw: DataFrame) -> DataFrame:
 
     The lines are read once and counted by load; the rest works on those counts.
     """
-    reason = _line_reason(raw)
-    keys = {"symbol": F.col("symbol"), "bar_date": iso_trade_date("trade_date"), "loaded_at": F.col("loaded_at")}
-    loads = raw.groupBy(reason.alias("reason"), *[F.when(reason.isNull(), c).alias(n) for n, c in keys.items()]).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    dated = raw.withColumn("bar_date", iso_trade_date("trade_date"))
+    valid = F.col("bar_date").isNotNull()
+    loads = dated.groupBy(
+        _line_reason(F.col("bar_date")).alias("reason"), "bar_date", *[F.when(valid, F.col(c)).alias(c) for c in ("symbol", "loaded_at")]
+    ).agg(F.count(F.lit(1)).alias("n"))
     bars = loads.groupBy("reason", "symbol", "bar_date").agg(
         F.sum("n").alias("n"), F.max_by("n", F.struct("loaded_at")).alias("newest")
     )

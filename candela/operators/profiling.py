@@ -172,11 +172,11 @@ def iqr_outliers(
     """
     gk = [*keys, "column_name"]
     vals = long_values(df, keys, cols)
-    fences = with_fences(quartile_table(vals, gk, exact, accuracy, large_groups), k)
+    # both the count and the result need the quartiles, which are found once
+    fences = checkpointed(with_fences(quartile_table(vals, gk, exact, accuracy, large_groups), k))
     limits = fences.select(*gk, "lower", "upper")
     if large_groups:  # the fences go to the values, so that no task gets all of a group
-        fences = checkpointed(fences)
-        limits = F.broadcast(fences.select(*gk, "lower", "upper"))
+        limits = F.broadcast(limits)
     outside = (
         vals.join(limits, gk)
         .groupBy(*gk)
@@ -234,12 +234,9 @@ def correlation_matrix(df: DataFrame, keys: Sequence[str], cols: Sequence[str])
     corr = F.when(F.col("a") == F.col("b"), F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(
         F.when((n >= 2) & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     )
-    agg = agg.withColumn("corr", corr)
-    forward = agg.select(*keys, F.col("a").alias("col_x"), F.col("b").alias("col_y"), n.alias("n_pairs"), "corr")
-    mirror = agg.filter(F.col("a") != F.col("b")).select(
-        *keys, F.col("b").alias("col_x"), F.col("a").alias("col_y"), n.alias("n_pairs"), "corr"
-    )
-    return forward.unionByName(mirror)
+    orders = F.array(*[F.struct(F.col(x).alias("col_x"), F.col(y).alias("col_y")) for x, y in ("ab", "ba")])
+    both = agg.select(*keys, n.alias("n_pairs"), corr.alias("corr"), F.inline(F.array_distinct(orders)))
+    return both.select(*keys, "col_x", "col_y", "n_pairs", "corr")
 
 
 def histogram(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:

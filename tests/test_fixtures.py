@@ -15,7 +15,7 @@ from candela.operators import modeling as mdl
 from candela.operators import profiling as prof
 from candela.operators import sessions as ses
 from candela.operators.bars import tick_bars
-from candela.operators.cleaning import clean_daily_bars, coerce_dates, forward_fill, interpolate, localize_bars
+from candela.operators.cleaning import clean_daily_bars, coerce_dates, dropped_line_counts, forward_fill, interpolate, localize_bars
 from candela.sources.served_models import ModelError, select_model, validate_models
 
 BAR_SCHEMA = "symbol string, bar_date date, open double, high double, low double, close double, volume double"
@@ -166,6 +166,25 @@ def test_short_sequences(spark):
     assert len(s65.window.iloc[0]) == 60 and len(s65.window.iloc[0][0]) == 18
 
 
+def test_profiles_aggregate_their_values_once(spark):
+    bars = spark.createDataFrame([("A", float(i), float(i * i)) for i in range(9)], "symbol string, x double, y double")
+    matrix = prof.correlation_matrix(bars, ["symbol"], ["x", "y"])
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    assert sorted((r.col_x, r.col_y) for r in matrix.collect()) == [("x", "x"), ("x", "y"), ("y", "x"), ("y", "y")]
+    for exact in (True, False):
+        assert "percentile" not in prof.iqr_outliers(bars, ["symbol"], ["x"], exact=exact)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dropped_lines_are_counted_by_reason(spark):
+    # made-up vendor lines: two loads of a date, a copy, and four kinds of lines without a valid date
+    early, late = dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 4)
+    dates = [("2024-01-02", early), (" 2024-01-02", late), ("2024-01-02", late), (None, early), ("Date ", early), ("01/02/2024", early), ("2024-02-30", late)]
+    lines = spark.createDataFrame([("A", d, t) for d, t in dates], "symbol string, trade_date string, loaded_at timestamp")
+    assert {r.reason: r.n_lines for r in dropped_line_counts(lines).collect()} == {
+        "superseded_load": 1, "repeated_line": 1, "missing_date": 1, "header_text": 1, "other_layout": 1, "not_a_date": 1,
+    }
+
+
 def test_written_windows_keep_each_value_once(spark, tmp_path):
     # 120 made-up series of 100 rows: 4,800 windows of 1,080 values, all different within a series
     values = [(F.rand(i) * 100).alias(c) for i, c in enumerate(mdl.SEQUENCE_FEATURES)]
